@@ -65,25 +65,26 @@ def filter_airdate(feed: DataFrame, day: str | None = None) -> DataFrame:
     return feed.where(airs_on_snapshot).select("dt", "feed_pos", "id", "name", "airdate")
 
 
-# Feed fields every downstream daily dataset needs, kept through de-duplication.
-_BROADCAST_FIELDS = [
-    "feed_pos",
-    "name",
-    "season",
-    "number",
-    "type",
-    "airdate",
-    "airtime",
-    "airstamp",
-    "runtime",
-    F.col("_links.self.href").alias("src_url"),
-    F.col(SHOW).alias("show"),
-]
+def _broadcast_fields() -> list:
+    """Feed fields every downstream daily dataset needs, kept through de-duplication."""
+    return [
+        "feed_pos",
+        "name",
+        "season",
+        "number",
+        "type",
+        "airdate",
+        "airtime",
+        "airstamp",
+        "runtime",
+        F.col("_links.self.href").alias("src_url"),
+        F.col(SHOW).alias("show"),
+    ]
 
 
 def feed_broadcasts(feed: DataFrame) -> DataFrame:
     """Per (dt, id), the feed row with the lowest ``feed_pos`` of that snapshot."""
-    return first_by(feed, ["dt", "id"], ["feed_pos"], _BROADCAST_FIELDS)
+    return first_by(feed, ["dt", "id"], ["feed_pos"], _broadcast_fields())
 
 
 def dedup_episodes(feed: DataFrame) -> DataFrame:
@@ -166,7 +167,7 @@ def normalize_shows(broadcasts: DataFrame) -> DataFrame:
 
 def all_days_broadcasts(feed: DataFrame) -> DataFrame:
     """One row per broadcast id across every snapshot: earliest dt, then lowest feed_pos."""
-    return first_by(feed, ["id"], ["dt", "feed_pos"], ["dt", *_BROADCAST_FIELDS])
+    return first_by(feed, ["id"], ["dt", "feed_pos"], ["dt", *_broadcast_fields()])
 
 
 def all_days_episodes(broadcasts: DataFrame) -> DataFrame:

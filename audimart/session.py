@@ -25,16 +25,20 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     The same folder is registered as the checkpoint directory of the context so
-    that ``DataFrame.checkpoint()`` writes there.
+    that ``DataFrame.checkpoint()`` writes there. A checkpoint directory set on
+    the context alone (``setCheckpointDir``) is accepted too.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
+    if path:
+        path = path.rstrip("/")
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(path)
+        return path
+    path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
-    path = path.rstrip("/")
-    spark.sparkContext.setCheckpointDir(path + "/rdd")
-    return path
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+    # The context appends a folder of its own to the configured directory.
+    return path.rstrip("/").rsplit("/", 1)[0]
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
