@@ -139,7 +139,7 @@ def regional_hits(daily_views: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def _weeks_present(df: DataFrame) -> list:
+def weeks_present(df: DataFrame) -> list:
     """The distinct Monday dates of ``df``: a calendar-bounded list (one per week)."""
     return [r[0] for r in df.select("week_start").distinct().orderBy("week_start").collect()]
 
@@ -151,7 +151,7 @@ def _every_week(df: DataFrame, ids: DataFrame, id_col: str, weeks: list) -> Data
 
 def cancellation_impact(show_viewers: DataFrame, weekly: DataFrame, shows: DataFrame) -> DataFrame:
     """Per week and catalogue show: hours, reach and sole viewers; unwatched shows get zeros."""
-    weeks = _weeks_present(show_viewers)
+    weeks = weeks_present(show_viewers)
     grid = _every_week(show_viewers, shows.select(F.col("id").alias("show_id")).distinct(), "show_id", weeks)
     hours = weekly.groupBy("week_start", "show_id").agg(_hours("view_time").alias("hours"))
     reach = show_viewers.groupBy("week_start", "show_id").agg(
@@ -224,7 +224,7 @@ def catch_up_share(plays_with_show: DataFrame, episodes: DataFrame) -> DataFrame
 
 def show_weekly_trend(weekly: DataFrame) -> DataFrame:
     """Week-over-week change of each show's hours, every show against every week."""
-    weeks = _weeks_present(weekly)
+    weeks = weeks_present(weekly)
     hours = weekly.groupBy("show_id", "week_start").agg(_hours("view_time").alias("hours"))
     grid = _every_week(weekly, weekly.select("show_id").distinct(), "show_id", weeks)
     filled = grid.join(hours, ["show_id", "week_start"], "left").withColumn(

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audimart.operators import dimensions, insights, plays, rollups, schedule
+from audimart.operators import dimensions, forecast, insights, overlap, plays, rollups, schedule, segments, sketches
 from audimart.plans.model import Viewership
 
 
@@ -229,3 +229,39 @@ def show_retention(spark: SparkSession, root: str) -> DataFrame:
 
 def viewer_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
     return insights.viewer_retention_cohorts(_m(spark, root).valid_plays)
+
+
+# -- sketches, shared audiences, segments and forecasts ----------------------
+
+
+def approx_show_reach(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_show_reach(_m(spark, root).plays_with_show)
+
+
+def approx_daily_active_viewers(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_daily_active_viewers(_m(spark, root).valid_plays)
+
+
+def approx_viewer_hours_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_viewer_hours_quantiles(_m(spark, root).plays_with_show)
+
+
+def show_audience_overlap(spark: SparkSession, root: str) -> DataFrame:
+    return overlap.show_audience_overlap(_m(spark, root).user_show_weekly)
+
+
+def show_overlap_components(spark: SparkSession, root: str) -> DataFrame:
+    return overlap.show_overlap_components(_m(spark, root).plays_with_show)
+
+
+def catalog_reach_greedy(spark: SparkSession, root: str) -> DataFrame:
+    return overlap.catalog_reach_greedy(_m(spark, root).plays_with_show)
+
+
+def viewer_segments(spark: SparkSession, root: str) -> DataFrame:
+    return segments.viewer_segments(_m(spark, root).viewer_profiles)
+
+
+def show_hours_forecast(spark: SparkSession, root: str) -> DataFrame:
+    weekly = _m(spark, root).user_show_weekly
+    return forecast.show_hours_forecast(weekly, insights.weeks_present(weekly))
