@@ -34,10 +34,10 @@ def parse_hours(text: Column | str) -> Column:
     text is cut after three decimals before the exact decimal cast. This avoids
     rounding twice on long inputs such as ``1.2349999``.
     """
-    t = F.trim(_c(text))
-    cut = F.regexp_extract(t, r"^([0-9]+(\.[0-9]{0,3})?)", 1)
-    value = F.round(cut.try_cast("decimal(38,3)"), 2).try_cast(HOURS)
-    return F.when(hours_text_ok(text), value)
+    # One regular expression both validates and cuts: it matches exactly the
+    # unsigned decimal numbers, and its group keeps at most three decimals.
+    cut = F.regexp_extract(F.trim(_c(text)), r"^([0-9]+(?:\.[0-9]{1,3})?)[0-9]*$", 1)
+    return F.round(cut.try_cast("decimal(38,3)"), 2).try_cast(HOURS)
 
 
 def date_text(text: Column | str) -> Column:

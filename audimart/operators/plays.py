@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from audimart.functions.columns import hours_text_ok, parse_hours, week_start
+from audimart.functions.columns import parse_hours, week_start
 
 PLAY_COLUMNS = ["episode_id", "view_date", "country", "view_hours", "viewer_id", "dt", "hour", "received_ts"]
 
@@ -25,16 +25,16 @@ def reject_reason(df: DataFrame) -> DataFrame:
         "reason",
         F.when(F.col("episode_id").isNull(), F.lit("no_episode"))
         .when(F.col("country").isNull(), F.lit("no_country"))
-        .when(~hours_text_ok("view_hours"), F.lit("bad_hours")),
+        .when(parse_hours("view_hours").isNull(), F.lit("bad_hours")),
     )
 
 
 def valid_plays(events: DataFrame) -> DataFrame:
     """Valid plays, typed: ``view_hours`` becomes ``decimal(8,2)`` rounded half up."""
-    hours = parse_hours("view_hours")
     return (
-        events.where(F.col("episode_id").isNotNull() & F.col("country").isNotNull() & hours.isNotNull())
-        .withColumn("view_hours", hours)
+        events.where(F.col("episode_id").isNotNull() & F.col("country").isNotNull())
+        .withColumn("view_hours", parse_hours("view_hours"))
+        .where(F.col("view_hours").isNotNull())
         .select(*PLAY_COLUMNS)
     )
 

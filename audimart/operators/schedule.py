@@ -78,10 +78,30 @@ def _broadcast_fields() -> list:
         "airstamp",
         "runtime",
         F.col("_links.self.href").alias("src_url"),
-        F.col(SHOW).alias("show"),
+        show_struct().alias("show"),
     ]
 
 
+def show_struct():
+    """The embedded show's fields the snapshots use.
+
+    Only these nested columns are read from Parquet; long texts such as the
+    show summary are never loaded.
+    """
+    s = SHOW
+    return F.struct(
+        F.col(f"{s}.id").alias("id"),
+        F.col(f"{s}.name").alias("name"),
+        F.col(f"{s}.type").alias("type"),
+        F.col(f"{s}.language").alias("language"),
+        F.col(f"{s}.genres").alias("genres"),
+        F.col(f"{s}.runtime").alias("runtime"),
+        F.col(f"{s}.premiered").alias("premiered"),
+        F.col(f"{s}.ended").alias("ended"),
+        F.col(f"{s}._links.self.href").alias("src_url"),
+    )
+
+
 def feed_broadcasts(feed: DataFrame) -> DataFrame:
     """Per (dt, id), the feed row with the lowest ``feed_pos`` of that snapshot."""
     return first_by(feed, ["dt", "id"], ["feed_pos"], _broadcast_fields())
@@ -145,7 +165,7 @@ def show_columns(shows: DataFrame, keep: list[str]) -> DataFrame:
         date_text("show.premiered").alias("premiered"),
         date_text("show.ended").alias("ended"),
         pack_genres("show.genres").alias("genres"),
-        F.col("show._links.self.href").alias("src_url"),
+        F.col("show.src_url").alias("src_url"),
     )
 
 

@@ -1,9 +1,12 @@
 """The viewership model: every derived dataset of one data folder, defined once.
 
-``Viewership`` holds lazy DataFrame definitions, not data. Each property
-builds its plan from the stored tables through the operators, so a report
-that needs, say, current shows and the episode map composes the same plans
-every other report uses, and Catalyst optimises the whole composition.
+``Viewership`` holds lazy DataFrame definitions. Each property builds its
+plan from the stored tables through the operators, so every report composes
+the same plans and Catalyst optimises the whole composition. The few
+dimension-sized results joined into many reports (episode map, daily lookup,
+show types, current shows) are computed once per model and written to the
+shared checkpoint folder: later joins read them instead of recomputing the
+feed, and their size check is a cheap count of stored rows.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audimart import session
+from audimart.session import materialize
 from audimart.operators import audience, dimensions, plays, rollups, schedule
 from audimart.sources.tables import Tables
 
@@ -53,18 +57,19 @@ class Viewership:
 
     @cached_property
     def show_lookup(self) -> DataFrame:
-        return schedule.show_lookup(self.day_broadcasts)
+        return materialize(schedule.show_lookup(self.day_broadcasts), "show_lookup")
 
     @cached_property
     def episode_map(self) -> DataFrame:
-        return schedule.episode_map(self.feed, self.tables.dim_episode())
+        """One row per known broadcast; written once to the shared folder and reused."""
+        return materialize(schedule.episode_map(self.feed, self.tables.dim_episode()), "episode_map")
 
     # -- dimensions ---------------------------------------------------------
 
     @cached_property
     def show_types(self) -> DataFrame:
         codes = self.feed.select(F.col("_embedded.show.type").alias("code"))
-        return dimensions.extract_show_types(self.tables.dim_show_type(), codes)
+        return materialize(dimensions.extract_show_types(self.tables.dim_show_type(), codes), "show_types")
 
     @cached_property
     def accepted_shows(self) -> DataFrame:
@@ -87,7 +92,10 @@ class Viewership:
 
     @cached_property
     def current_shows(self) -> DataFrame:
-        return dimensions.upsert(self.tables.dim_show(), self.accepted_shows, dimensions.SHOW_COLUMNS)
+        """Shows kept current; written once to the shared folder and reused."""
+        return materialize(
+            dimensions.upsert(self.tables.dim_show(), self.accepted_shows, dimensions.SHOW_COLUMNS), "current_shows"
+        )
 
     # -- facts --------------------------------------------------------------
 

@@ -54,3 +54,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared folder and return it read back.
+
+    Used for dimension-sized results that several joins reuse: they are
+    computed once, later plans start from the stored rows, and counting them
+    reads only file metadata.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
