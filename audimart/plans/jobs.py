@@ -433,3 +433,135 @@ def mart_jdbc_query(spark: SparkSession, root: str) -> DataFrame:
 
     url = f"jdbc:derby:memory:audimart_{uuid.uuid4().hex[:8]};create=true"
     return mart_jdbc_roundtrip(spark, root, url, {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+
+
+# -- stored outputs of the building blocks ------------------------------------
+#
+# Each of these runs one building block the way a scheduled job would: it
+# writes its output (and any quarantine) under a fresh folder of the shared
+# directory and returns what it wrote.
+
+
+def scan_play_events_job(spark: SparkSession, root: str, quarantine: str, day=None, hour=None) -> DataFrame:
+    """Valid plays of the requested partitions (all when not given); rejects go to ``quarantine``.
+
+    Rejected rows keep their raw values, hour and reason, partitioned by
+    receipt date (a rerun replaces the dates it read).
+    """
+    session.configure(spark)
+    events = Tables(spark, root).play_events(day, hour)
+    write_partitions(plays.play_rejects(events), quarantine, ["dt"])
+    return plays.valid_plays(events)
+
+
+def scan_play_events_query(spark: SparkSession, root: str) -> DataFrame:
+    return scan_play_events_job(spark, root, session.run_dir(spark, "play_event_quarantine"))
+
+
+def daily_views_query(spark: SparkSession, root: str) -> DataFrame:
+    return daily_views_job(spark, root, session.run_dir(spark, "daily_views"))
+
+
+def show_lookup_job(spark: SparkSession, root: str, out: str, day=None) -> DataFrame:
+    """Write the daily episode-to-show lookup partitioned by dt (one date, or all)."""
+    lookup = Viewership(spark, root).show_lookup
+    if day is None:
+        write_partitions(lookup, out, ["dt"])
+        return spark.read.parquet(out).select("dt", "id", "show", "lang")
+    replace_partition(lookup.where(F.col("dt") == F.lit(day).cast("date")), out, dt=date.fromisoformat(str(day)))
+    return spark.read.parquet(partition_path(out, dt=day)).select(
+        F.lit(day).cast("date").alias("dt"), "id", "show", "lang"
+    )
+
+
+def show_lookup_query(spark: SparkSession, root: str) -> DataFrame:
+    return show_lookup_job(spark, root, session.run_dir(spark, "show_lookup"))
+
+
+def _weekly_output(spark: SparkSession, root: str, name: str, build) -> DataFrame:
+    out = session.run_dir(spark, name)
+    m = Viewership(spark, root)
+    write_partitions(build(m), out, ["week_start"])
+    return spark.read.parquet(out)
+
+
+def viewer_profiles_query(spark: SparkSession, root: str) -> DataFrame:
+    return _weekly_output(spark, root, "viewer_profiles", lambda m: m.viewer_profiles).select(
+        "week_start", "viewer_id", "country", "views", "hours", "n_shows", "n_languages"
+    )
+
+
+def show_viewers_query(spark: SparkSession, root: str) -> DataFrame:
+    return _weekly_output(spark, root, "show_viewers", lambda m: m.show_viewers).select(
+        "week_start", "show_id", "country", "viewer_count", "mhpv", "vch", "vcl", "vcml", "mnsw", "vss", "vms"
+    )
+
+
+def conform_dimension_job(spark: SparkSession, root: str, quarantine: str) -> DataFrame:
+    """Write the rejected daily show and episode rows, with reasons, to ``quarantine``."""
+    m = Viewership(spark, root)
+    write_partitions(dimensions.conform_report(m.daily_shows, m.daily_episodes), quarantine, ["entity"])
+    return spark.read.parquet(quarantine).select("entity", "dt", "id", "reasons")
+
+
+def conform_dimension_query(spark: SparkSession, root: str) -> DataFrame:
+    return conform_dimension_job(spark, root, session.run_dir(spark, "dimension_quarantine"))
+
+
+def _new_version(spark: SparkSession, root: str, table: str, seed: DataFrame, build) -> DataFrame:
+    """Seed a versioned table, write the built table as its next version, return it.
+
+    A build equal to the stored table (nothing added or changed) writes no
+    new version, so repeating the load adds nothing.
+    """
+    store = VersionedStore(spark, session.run_dir(spark, "mart"))
+    store.write(table, seed)
+    stored = store.read(table)
+    built = build(stored)
+    if built.exceptAll(stored).isEmpty() and stored.exceptAll(built).isEmpty():
+        return stored
+    return store.write(table, built)[1]
+
+
+def extract_show_types_query(spark: SparkSession, root: str) -> DataFrame:
+    m = Viewership(spark, root)
+    codes = m.feed.select(F.col("_embedded.show.type").alias("code"))
+    return _new_version(
+        spark, root, "show_types", m.tables.dim_show_type(), lambda t: dimensions.extract_show_types(t, codes)
+    )
+
+
+def merge_shows_query(spark: SparkSession, root: str) -> DataFrame:
+    m = Viewership(spark, root)
+    return _new_version(
+        spark, root, "shows", m.tables.dim_show(), lambda t: dimensions.merge_shows(t, m.accepted_shows)
+    )
+
+
+def merge_episodes_query(spark: SparkSession, root: str) -> DataFrame:
+    m = Viewership(spark, root)
+    return _new_version(
+        spark, root, "episodes", m.tables.dim_episode(), lambda t: dimensions.merge_episodes(t, m.accepted_episodes)
+    )
+
+
+def upsert_dimension_query(spark: SparkSession, root: str) -> DataFrame:
+    m = Viewership(spark, root)
+    return _new_version(
+        spark,
+        root,
+        "shows",
+        m.tables.dim_show(),
+        lambda t: dimensions.upsert(t, m.accepted_shows, dimensions.SHOW_COLUMNS),
+    )
+
+
+def scan_schedule_json_query(spark: SparkSession, root: str) -> DataFrame:
+    """The flattened feed, converted once to Parquet partitioned by snapshot date."""
+    out = session.run_dir(spark, "schedule")
+    write_partitions(schedule.flatten_feed(Viewership(spark, root).feed), out, ["dt"])
+    return spark.read.parquet(out).select(
+        "dt", "feed_pos", "id", "name", "season", "number", "ep_type", "airdate", "airtime", "airstamp", "runtime",
+        "src_url", "show_id", "show_name", "show_type", "show_language", "show_genres", "show_premiered",
+        "show_ended", "show_src_url",
+    )
