@@ -111,6 +111,46 @@ show_viewers AS (
          CAST(count_if(p.n_shows - 1 >= 3) AS BIGINT) AS vms
   FROM weekly_detail w JOIN profiles p USING (week_start, viewer_id)
   GROUP BY ALL
+),
+daily_episodes AS (
+  SELECT dt, id,
+         CASE WHEN regexp_full_match(airdate, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(airdate AS DATE) END AS airdate,
+         TRY_CAST(airstamp AS TIMESTAMPTZ) AS airstamp,
+         NULLIF(airtime, '') AS airtime, name,
+         TRY_CAST(number AS DECIMAL(6,1)) AS ep_num, TRY_CAST(runtime AS DECIMAL(5,1)) AS runtime,
+         TRY_CAST(season AS INTEGER) AS season, type AS ep_type, _embedded."show".id AS show_id,
+         _links.self.href AS src_url
+  FROM day_broadcasts
+),
+episode_reasons AS (
+  SELECT *, list_sort(list_filter([
+           CASE WHEN airdate IS NULL THEN 'airdate' END,
+           CASE WHEN airstamp IS NULL THEN 'airstamp' END,
+           CASE WHEN name IS NULL OR regexp_full_match(name, '\s*') OR length(name) > 128 THEN 'name' END,
+           CASE WHEN ep_type IS NULL OR length(ep_type) > 32 THEN 'ep_type' END,
+           CASE WHEN season IS NULL OR season < 0 OR season > 65535 THEN 'season' END,
+           CASE WHEN show_id IS NULL THEN 'show_id' END,
+           CASE WHEN src_url IS NULL OR length(src_url) > 255 THEN 'src_url' END], lambda x: x IS NOT NULL)) AS reasons
+  FROM daily_episodes
+),
+show_reasons AS (
+  SELECT *, list_sort(list_filter([
+           CASE WHEN name IS NULL OR regexp_full_match(name, '\s*') OR length(name) > 128 THEN 'name' END,
+           CASE WHEN src_url IS NULL OR length(src_url) > 255 THEN 'src_url' END,
+           CASE WHEN length(language) > 32 THEN 'language' END,
+           CASE WHEN length(genres) > 128 THEN 'genres' END], lambda x: x IS NOT NULL)) AS reasons
+  FROM daily_shows
+),
+accepted_episodes AS (
+  SELECT * EXCLUDE (reasons) FROM episode_reasons WHERE len(reasons) = 0
+),
+daily_views_fact AS (
+  SELECT view_date AS viewdate, episode_id AS episode, show_id, country, CAST(count(*) AS BIGINT) AS views,
+         CAST(round(sum(view_hours), 0) AS BIGINT) AS hours_watched, CAST(sum(view_hours) AS DECIMAL(18,2)) AS view_time
+  FROM known_plays GROUP BY ALL
+),
+show_genres AS (
+  SELECT id AS show_id, unnest(list_filter(string_split(genres, '_'), lambda g: g <> '')) AS genre FROM current_shows
 )
 """
 
@@ -316,6 +356,194 @@ FROM a JOIN c USING (viewer_id) JOIN s USING (cohort_week)
 GROUP BY ALL
 """
 
+
+SCAN_SCHEDULE_JSON = r"""
+SELECT dt, feed_pos, id, name, season, number, type AS ep_type,
+       CASE WHEN regexp_full_match(airdate, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(airdate AS DATE) END AS airdate,
+       NULLIF(airtime, '') AS airtime, TRY_CAST(airstamp AS TIMESTAMPTZ) AS airstamp, runtime,
+       _links.self.href AS src_url, _embedded."show".id AS show_id, _embedded."show".name AS show_name,
+       _embedded."show".type AS show_type, _embedded."show".language AS show_language,
+       _embedded."show".genres AS show_genres,
+       CASE WHEN regexp_full_match(_embedded."show".premiered, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN TRY_CAST(_embedded."show".premiered AS DATE) END AS show_premiered,
+       CASE WHEN regexp_full_match(_embedded."show".ended, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN TRY_CAST(_embedded."show".ended AS DATE) END AS show_ended,
+       _embedded."show"._links.self.href AS show_src_url
+FROM schedule_feed
+"""
+
+NORMALIZE_EPISODES = "SELECT * FROM daily_episodes"
+
+CONFORM_DIMENSION = """
+SELECT 'show' AS entity, dt, id, reasons FROM show_reasons WHERE len(reasons) > 0
+UNION ALL
+SELECT 'episode' AS entity, dt, id, reasons FROM episode_reasons WHERE len(reasons) > 0
+"""
+
+MERGE_EPISODES = """
+SELECT * FROM dim_episode
+UNION ALL
+SELECT id, airdate, airstamp, airtime, name, ep_num, runtime, season, ep_type, show_id, src_url FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY dt) AS rn FROM accepted_episodes) a
+WHERE rn = 1 AND id NOT IN (SELECT id FROM dim_episode)
+"""
+
+GENRE_BY_DAYPART = r"""
+SELECT p.country, g.genre,
+       CASE WHEN h IS NULL THEN 'unknown' WHEN h BETWEEN 5 AND 11 THEN 'morning' WHEN h BETWEEN 12 AND 16 THEN 'afternoon'
+            WHEN h BETWEEN 17 AND 22 THEN 'evening' ELSE 'night' END AS daypart,
+       CAST(count(*) AS BIGINT) AS views, CAST(sum(p.view_hours) AS DECIMAL(18,2)) AS hours
+FROM (SELECT k.*, CASE WHEN regexp_matches(m.airtime, '^[0-9]{1,2}:') THEN TRY_CAST(split_part(m.airtime, ':', 1) AS INTEGER) END AS h
+      FROM known_plays k LEFT JOIN episode_map m ON m.id = k.episode_id) p
+JOIN show_genres g ON g.show_id = p.show_id
+GROUP BY ALL
+"""
+
+POPULARITY_AFTER_END = """
+SELECT show_id, ended, hours_before, hours_after,
+       CASE WHEN hours_before <> 0 THEN CAST(hours_after AS DOUBLE) / CAST(hours_before AS DOUBLE) END AS ratio
+FROM (
+  SELECT c.id AS show_id, c.ended,
+         CAST(coalesce(sum(p.view_hours) FILTER (WHERE p.view_date BETWEEN c.ended - 13 AND c.ended), 0) AS DECIMAL(18,2)) AS hours_before,
+         CAST(coalesce(sum(p.view_hours) FILTER (WHERE p.view_date BETWEEN c.ended + 1 AND c.ended + 14), 0) AS DECIMAL(18,2)) AS hours_after
+  FROM current_shows c LEFT JOIN known_plays p ON p.show_id = c.id
+  WHERE c.ended IS NOT NULL
+  GROUP BY ALL) x
+"""
+
+REGIONAL_HITS = """
+WITH pc AS (SELECT show_id, country, CAST(sum(view_time) AS DECIMAL(18,2)) AS country_hours FROM daily_views_fact GROUP BY ALL),
+ps AS (SELECT show_id, sum(country_hours) AS hours FROM pc GROUP BY ALL),
+g AS (SELECT show_id, row_number() OVER (ORDER BY hours DESC, show_id) AS global_rank FROM ps),
+l AS (SELECT *, row_number() OVER (PARTITION BY country ORDER BY country_hours DESC, show_id) AS country_rank FROM pc)
+SELECT l.show_id, l.country, CAST(l.country_rank AS INTEGER) AS country_rank, CAST(g.global_rank AS INTEGER) AS global_rank,
+       l.country_hours
+FROM l JOIN g USING (show_id) WHERE l.country_rank <= 10 AND g.global_rank > 10
+"""
+
+CANCELLATION_IMPACT = """
+WITH weeks AS (SELECT DISTINCT week_start FROM show_viewers),
+grid AS (SELECT w.week_start, c.id AS show_id FROM weeks w CROSS JOIN (SELECT DISTINCT id FROM current_shows) c),
+h AS (SELECT week_start, show_id, sum(view_time) AS hours FROM weekly_detail GROUP BY ALL),
+r AS (SELECT week_start, show_id, sum(viewer_count) AS viewers, sum(vss) AS sole FROM show_viewers GROUP BY ALL)
+SELECT g.week_start, g.show_id, CAST(coalesce(h.hours, 0) AS DECIMAL(18,2)) AS hours,
+       CAST(coalesce(r.viewers, 0) AS BIGINT) AS viewers, CAST(coalesce(r.sole, 0) AS BIGINT) AS sole_viewers
+FROM grid g LEFT JOIN h USING (week_start, show_id) LEFT JOIN r USING (week_start, show_id)
+"""
+
+SHOW_WEEKLY_TREND = """
+WITH weeks AS (SELECT DISTINCT week_start FROM weekly_detail),
+shows AS (SELECT DISTINCT show_id FROM weekly_detail),
+h AS (SELECT show_id, week_start, sum(view_time) AS hours FROM weekly_detail GROUP BY ALL),
+f AS (SELECT s.show_id, w.week_start, CAST(coalesce(h.hours, 0) AS DECIMAL(18,2)) AS hours
+      FROM shows s CROSS JOIN weeks w LEFT JOIN h USING (show_id, week_start))
+SELECT a.show_id, a.week_start, a.hours, b.hours AS prev_hours,
+       CASE WHEN b.hours <> 0 THEN CAST(a.hours - b.hours AS DOUBLE) / CAST(b.hours AS DOUBLE) END AS change
+FROM f a LEFT JOIN f b ON b.show_id = a.show_id AND b.week_start = a.week_start - 7
+"""
+
+NETWORK_HOURS_BY_COUNTRY = """
+WITH net AS (
+  SELECT show_id, network_id, network_name FROM (
+    SELECT _embedded."show".id AS show_id, _embedded."show".network.id AS network_id,
+           _embedded."show".network.name AS network_name,
+           row_number() OVER (PARTITION BY _embedded."show".id ORDER BY dt DESC, feed_pos) AS rn
+    FROM schedule_feed WHERE _embedded."show".id IS NOT NULL) x
+  WHERE rn = 1)
+SELECT n.network_id, CASE WHEN n.network_id IS NOT NULL THEN n.network_name END AS network_name, p.country,
+       CAST(count(*) AS BIGINT) AS views, CAST(sum(p.view_hours) AS DECIMAL(18,2)) AS hours,
+       CAST(count(DISTINCT p.viewer_id) AS BIGINT) AS viewers
+FROM known_plays p LEFT JOIN net n ON n.show_id = p.show_id
+GROUP BY ALL
+"""
+
+SHOW_HISTORY = """
+WITH per AS (
+  SELECT s.id AS show_id, dt, s.name AS name, s.type AS type, s.language AS language, s.genres AS genres,
+         s.status AS status, s.runtime AS runtime, s.premiered AS premiered, s.ended AS ended
+  FROM (SELECT dt, feed_pos, _embedded."show" AS s FROM schedule_feed WHERE _embedded."show".id IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY _embedded."show".id, dt ORDER BY feed_pos) = 1) x),
+marked AS (
+  SELECT *, {'a': name, 'b': type, 'c': language, 'd': genres, 'e': status, 'f': runtime, 'g': premiered, 'h': ended}
+            IS DISTINCT FROM lag({'a': name, 'b': type, 'c': language, 'd': genres, 'e': status, 'f': runtime,
+                                  'g': premiered, 'h': ended}) OVER (PARTITION BY show_id ORDER BY dt) AS changed,
+         row_number() OVER (PARTITION BY show_id ORDER BY dt) AS n
+  FROM per)
+SELECT show_id, dt AS valid_from, lead(dt) OVER (PARTITION BY show_id ORDER BY dt) AS valid_to,
+       name, type, language, genres, status, runtime, premiered, ended
+FROM marked WHERE changed OR n = 1
+"""
+
+FEED_SNAPSHOT_DIFF = """
+WITH b AS (SELECT dt, id, name, airdate, airtime, airstamp, _embedded."show".id AS show_id FROM feed_first),
+d AS (SELECT dt, lag(dt) OVER (ORDER BY dt) AS prev_dt FROM (SELECT DISTINCT dt FROM b) x),
+cur AS (SELECT b.* FROM b JOIN d USING (dt) WHERE d.prev_dt IS NOT NULL),
+old AS (SELECT d.dt AS dt, b.id, b.name, b.airdate, b.airtime, b.airstamp, b.show_id FROM b JOIN d ON b.dt = d.prev_dt),
+pairs AS (SELECT coalesce(c.dt, o.dt) AS dt, c.id AS cid, o.id AS oid,
+                 (c.name IS DISTINCT FROM o.name OR c.airdate IS DISTINCT FROM o.airdate OR c.airtime IS DISTINCT FROM o.airtime
+                  OR c.airstamp IS DISTINCT FROM o.airstamp OR c.show_id IS DISTINCT FROM o.show_id) AS differs
+          FROM cur c FULL JOIN old o ON c.dt = o.dt AND c.id = o.id)
+SELECT p.dt, d.prev_dt,
+       CAST(count(*) FILTER (WHERE oid IS NULL) AS BIGINT) AS added,
+       CAST(count(*) FILTER (WHERE cid IS NULL) AS BIGINT) AS dropped,
+       CAST(count(*) FILTER (WHERE cid IS NOT NULL AND oid IS NOT NULL AND differs) AS BIGINT) AS changed,
+       CAST(count(*) FILTER (WHERE cid IS NOT NULL AND oid IS NOT NULL) AS BIGINT) AS kept
+FROM pairs p JOIN d USING (dt)
+GROUP BY ALL
+"""
+
+SHOW_AUDIENCE_OVERLAP = """
+WITH a AS (SELECT DISTINCT week_start, show_id, viewer_id FROM weekly_detail),
+n AS (SELECT week_start, show_id, count(*) AS n FROM a GROUP BY ALL),
+s AS (SELECT x.week_start, x.show_id AS show_a, y.show_id AS show_b, count(*) AS shared
+      FROM a x JOIN a y ON x.week_start = y.week_start AND x.viewer_id = y.viewer_id AND x.show_id < y.show_id
+      GROUP BY ALL)
+SELECT s.week_start, s.show_a, s.show_b, CAST(s.shared AS BIGINT) AS shared, CAST(na.n AS BIGINT) AS viewers_a,
+       CAST(nb.n AS BIGINT) AS viewers_b, s.shared / (na.n + nb.n - s.shared) AS jaccard
+FROM s JOIN n na ON na.week_start = s.week_start AND na.show_id = s.show_a
+       JOIN n nb ON nb.week_start = s.week_start AND nb.show_id = s.show_b
+"""
+
+ALL_DAYS_DIMENSION_JOB = r"""
+SELECT id,
+       CASE WHEN regexp_full_match(airdate, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(airdate AS DATE) END AS airdate,
+       TRY_CAST(airstamp AS TIMESTAMPTZ) AS airstamp, NULLIF(airtime, '') AS airtime, name,
+       TRY_CAST(number AS DECIMAL(6,1)) AS ep_num, TRY_CAST(runtime AS DECIMAL(5,1)) AS runtime,
+       TRY_CAST(season AS INTEGER) AS season, type AS ep_type, _embedded."show".id AS show_id, _links.self.href AS src_url
+FROM schedule_feed
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY dt, feed_pos) = 1
+"""
+
+DAILY_DIMENSION_JOB = """
+SELECT 'show_lookup' AS output, dt, CAST(count(*) AS BIGINT) AS rows FROM day_broadcasts GROUP BY ALL
+UNION ALL
+SELECT 'episodes' AS output, dt, CAST(count(*) AS BIGINT) AS rows FROM daily_episodes GROUP BY ALL
+UNION ALL
+SELECT 'shows' AS output, dt, CAST(count(*) AS BIGINT) AS rows FROM daily_shows GROUP BY ALL
+"""
+
+LOAD_DIMENSIONS_JOB = r"""
+WITH ok_shows AS (SELECT * FROM show_reasons WHERE len(reasons) = 0),
+new_types AS (
+  SELECT DISTINCT lower(trim(type)) AS k FROM ok_shows
+  WHERE type IS NOT NULL AND NOT regexp_full_match(type, '\s*')
+    AND lower(trim(type)) NOT IN (SELECT lower(trim(code)) FROM dim_show_type)),
+new_shows AS (SELECT DISTINCT id FROM ok_shows WHERE id NOT IN (SELECT id FROM dim_show)),
+new_eps AS (SELECT DISTINCT id FROM accepted_episodes WHERE id NOT IN (SELECT id FROM dim_episode))
+SELECT 'show_types' AS mart_table, CAST((SELECT count(*) FROM dim_show_type) AS BIGINT) AS rows_before,
+       CAST((SELECT count(*) FROM new_types) AS BIGINT) AS rows_added,
+       CAST((SELECT count(*) FROM dim_show_type) + (SELECT count(*) FROM new_types) AS BIGINT) AS rows_after,
+       CAST(0 AS BIGINT) AS rejected
+UNION ALL
+SELECT 'shows', CAST((SELECT count(*) FROM dim_show) AS BIGINT), CAST((SELECT count(*) FROM new_shows) AS BIGINT),
+       CAST((SELECT count(*) FROM dim_show) + (SELECT count(*) FROM new_shows) AS BIGINT),
+       CAST((SELECT count(*) FROM show_reasons WHERE len(reasons) > 0) AS BIGINT)
+UNION ALL
+SELECT 'episodes', CAST((SELECT count(*) FROM dim_episode) AS BIGINT), CAST((SELECT count(*) FROM new_eps) AS BIGINT),
+       CAST((SELECT count(*) FROM dim_episode) + (SELECT count(*) FROM new_eps) AS BIGINT),
+       CAST((SELECT count(*) FROM episode_reasons WHERE len(reasons) > 0) AS BIGINT)
+"""
+
 REPORTS = {
     "scan_play_events": SCAN_PLAY_EVENTS,
     "play_event_rejects": PLAY_EVENT_REJECTS,
@@ -352,16 +580,41 @@ REPORTS = {
     "language_hours_by_country": LANGUAGE_HOURS_BY_COUNTRY,
     "show_retention": SHOW_RETENTION,
     "viewer_retention_cohorts": VIEWER_RETENTION_COHORTS,
+    "scan_schedule_json": SCAN_SCHEDULE_JSON,
+    "normalize_episodes": NORMALIZE_EPISODES,
+    "conform_dimension": CONFORM_DIMENSION,
+    "merge_episodes": MERGE_EPISODES,
+    "genre_by_daypart": GENRE_BY_DAYPART,
+    "popularity_after_end": POPULARITY_AFTER_END,
+    "regional_hits": REGIONAL_HITS,
+    "cancellation_impact": CANCELLATION_IMPACT,
+    "show_weekly_trend": SHOW_WEEKLY_TREND,
+    "network_hours_by_country": NETWORK_HOURS_BY_COUNTRY,
+    "show_history": SHOW_HISTORY,
+    "feed_snapshot_diff": FEED_SNAPSHOT_DIFF,
+    "show_audience_overlap": SHOW_AUDIENCE_OVERLAP,
+}
+
+# Entry-point jobs whose returned rows equal another query's.
+JOBS = {
+    "hourly_view_stats_job": VIEW_STATS_HOURLY,
+    "hourly_user_show_job": USER_SHOW_HOURLY,
+    "weekly_audience_job": SHOW_VIEWERS,
+    "period_mart": DAILY_VIEWS,
+    "mart_jdbc_roundtrip": MERGE_SHOWS,
+    "all_days_dimension_job": ALL_DAYS_DIMENSION_JOB,
+    "daily_dimension_job": DAILY_DIMENSION_JOB,
+    "load_dimensions_job": LOAD_DIMENSIONS_JOB,
 }
 
 
 def reference_sql(name: str) -> str:
-    """The complete DuckDB statement for report ``name``."""
-    body = REPORTS[name].strip()
+    """The complete DuckDB statement for report or job ``name``."""
+    body = (REPORTS.get(name) or JOBS[name]).strip()
     if body.upper().startswith("WITH "):
         return "WITH " + COMMON.strip() + ",\n" + body[5:]
     return "WITH " + COMMON.strip() + "\n" + body
 
 
 def all_reference_sql() -> dict[str, str]:
-    return {name: reference_sql(name) for name in REPORTS}
+    return {name: reference_sql(name) for name in [*REPORTS, *JOBS]}
