@@ -36,3 +36,29 @@ def rank_within(df: DataFrame, partition: list[str], order: list[Column], k: int
     if k is not None:
         out = out.where(F.col(name) <= k)
     return out
+
+
+def global_rank(df: DataFrame, order: list[Column], name: str = "rank", partitions: int | None = None) -> DataFrame:
+    """Ranks 1, 2, ... over the whole of ``df`` in ``order``, without a single-task window.
+
+    Rows are range-partitioned on the ordering (Spark samples the bounds), each
+    partition numbers its own rows, and every row adds the number of rows in
+    the partitions before its own: one small count per partition. ``order``
+    must be a total order (break ties with a unique column).
+    """
+    from pyspark.sql import Window
+
+    n = partitions or max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
+    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per partition: the running total is a window over n rows.
+    offsets = sizes.withColumn(
+        "_before",
+        F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    )
+    return (
+        local.join(F.broadcast(offsets.select("_part", "_before")), "_part")
+        .withColumn(name, (F.col("_before") + F.col("_local")).cast("int"))
+        .drop("_part", "_local", "_before")
+    )

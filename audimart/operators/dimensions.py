@@ -80,7 +80,8 @@ def extract_show_types(types: DataFrame, codes: DataFrame) -> DataFrame:
 
     A new code is stored as the smallest of its trimmed spellings and gets the
     next id after the current maximum, in ascending order of stored code. The
-    ranking window runs over the new distinct codes only, a handful of rows.
+    ranking window runs over the new distinct codes only, a handful of rows;
+    the current maximum id is one value read from the stored dimension.
     """
     known = types.select(type_key(F.col("code")).alias("key"))
     seen = (
@@ -89,10 +90,8 @@ def extract_show_types(types: DataFrame, codes: DataFrame) -> DataFrame:
         .agg(F.min(F.trim("code")).alias("code"))
     )
     new = seen.join(known, "key", "left_anti")
-    top = types.agg(F.coalesce(F.max("id"), F.lit(0)).alias("top"))
-    numbered = new.crossJoin(top).withColumn(
-        "id", F.col("top") + F.row_number().over(Window.orderBy("code"))
-    )
+    top = types.agg(F.max("id")).first()[0] or 0
+    numbered = new.withColumn("id", F.lit(top) + F.row_number().over(Window.orderBy("code")))
     return types.select("id", "code").unionByName(numbered.select(F.col("id").cast("long"), "code"))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from audimart.functions.columns import daypart, unpack_genres, week_start
-from audimart.operators.common import rank_within
+from audimart.operators.common import global_rank, rank_within
 from audimart.operators.joins import checked_broadcast
 from audimart.schemas import HOURS_SUM
 
@@ -126,11 +126,11 @@ def regional_hits(daily_views: DataFrame, k: int = 10) -> DataFrame:
     """Shows outside the global top ``k`` by hours that are inside some country's top ``k``."""
     per_country = daily_views.groupBy("show_id", "country").agg(_hours("view_time").alias("country_hours"))
     per_show = per_country.groupBy("show_id").agg(_hours("country_hours").alias("hours"))
-    global_rank = per_show.withColumn(
-        "global_rank", F.row_number().over(Window.orderBy(F.desc("hours"), F.asc("show_id")))
-    ).where(F.col("global_rank") > k)
+    ranked = global_rank(per_show, [F.desc("hours"), F.asc("show_id")], "global_rank").where(
+        F.col("global_rank") > k
+    )
     local = rank_within(per_country, ["country"], [F.desc("country_hours"), F.asc("show_id")], k, "country_rank")
-    return local.join(global_rank.select("show_id", "global_rank"), "show_id").select(
+    return local.join(ranked.select("show_id", "global_rank"), "show_id").select(
         "show_id",
         "country",
         F.col("country_rank").cast("int"),

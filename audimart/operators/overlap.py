@@ -19,11 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from audimart.session import cut_lineage
+from audimart.session import cut_lineage, materialize
 
 # Pairs of shows accumulated per numpy batch inside one block.
 _PAIR_BATCH = 2_000_000
 
+# Target (show, viewer) rows per viewer block handed to one pandas call.
+ROWS_PER_BLOCK = 1_000_000
+
 _PAIR_SCHEMA = "show_a bigint, show_b bigint, shared bigint"
 
 
@@ -80,10 +83,17 @@ def co_viewing(audience: DataFrame, group: list[str], blocks: int | None = None)
     """Viewers shared by each pair of shows (``show_a < show_b``) within ``group`` keys.
 
     ``audience`` holds distinct (``*group``, show_id, viewer_id) rows. Only
-    pairs with at least one shared viewer appear.
+    pairs with at least one shared viewer appear. The audience is written once
+    to the shared folder; its row count sets the number of viewer blocks so a
+    block holds about ``ROWS_PER_BLOCK`` rows whatever the data size (one
+    viewer's rows always share a block, and they are bounded by the catalogue).
     """
     spark = audience.sparkSession
-    n = blocks or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1) * 4
+    audience = materialize(audience, "audience")
+    if blocks is None:
+        floor = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1) * 4
+        blocks = max(floor, -(-audience.count() // ROWS_PER_BLOCK))
+    n = blocks
     blocked = audience.withColumn("_block", F.pmod(F.xxhash64("viewer_id"), F.lit(n)))
     schema = ", ".join([f"{g} {audience.schema[g].dataType.simpleString()}" for g in group] + [_PAIR_SCHEMA])
 
