@@ -16,10 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from audimart import session
+from audimart import schemas, session
 from audimart.operators import audience, dimensions, plays, rollups, schedule
 from audimart.plans.model import Viewership
-from audimart.sources.sinks import VersionedStore, partition_path, replace_partition, write_partitions
+from audimart.sources.sinks import (
+    CSV_OPTIONS,
+    VersionedStore,
+    partition_path,
+    read_files,
+    replace_partition,
+    write_partitions,
+)
 from audimart.sources.tables import Tables
 
 # -- hourly roll-ups ---------------------------------------------------------
@@ -28,42 +35,81 @@ VIEW_STATS_COLUMNS = ["dt", "hour", "date", "episode", "country", "views", "view
 USER_SHOW_COLUMNS = ["dt", "hour", "date", "user", "show", "views", "view_time", "country"]
 
 
-def _hourly(spark, root, out, name, day, hour, build) -> DataFrame:
+HOURLY_SCHEMAS = {
+    "view_stats": T.StructType(
+        [
+            T.StructField("date", T.DateType()),
+            T.StructField("episode", T.LongType()),
+            T.StructField("country", T.StringType()),
+            T.StructField("views", T.LongType()),
+            T.StructField("view_time", schemas.HOURS_SUM),
+        ]
+    ),
+    "user_show": T.StructType(
+        [
+            T.StructField("date", T.DateType()),
+            T.StructField("user", T.LongType()),
+            T.StructField("show", T.LongType()),
+            T.StructField("views", T.LongType()),
+            T.StructField("view_time", schemas.HOURS_SUM),
+            T.StructField("country", T.StringType()),
+        ]
+    ),
+}
+
+
+def _hourly(spark, root, out, name, day, hour, build, fmt="parquet") -> DataFrame:
     session.configure(spark)
     tables = Tables(spark, root)
     events = tables.play_events(day, hour)
     _write_scope(plays.play_rejects(events), f"{out}/quarantine/play_events", day, hour)
     result = build(plays.valid_plays(events))
-    _write_scope(result, f"{out}/{name}", day, hour)
+    _write_scope(result, f"{out}/{name}", day, hour, fmt)
+    schema = HOURLY_SCHEMAS[name]
     if day is None:
-        return spark.read.parquet(f"{out}/{name}")
-    return spark.read.parquet(partition_path(f"{out}/{name}", dt=day, hour=hour)).select(
+        with_parts = T.StructType(
+            [*schema.fields, T.StructField("dt", T.DateType()), T.StructField("hour", T.IntegerType())]
+        )
+        return read_files(spark, f"{out}/{name}", with_parts, fmt)
+    return read_files(spark, partition_path(f"{out}/{name}", dt=day, hour=hour), schema, fmt).select(
         F.lit(day).cast("date").alias("dt"), F.lit(int(hour)).alias("hour"), "*"
     )
 
 
-def _write_scope(df: DataFrame, path: str, day, hour) -> DataFrame:
+def _write_scope(df: DataFrame, path: str, day, hour, fmt: str = "parquet") -> DataFrame:
     """Replace one (dt, hour) partition, or with no hour given, every hour present."""
     if day is None:
-        write_partitions(df, path, ["dt", "hour"])
+        write_partitions(df, path, ["dt", "hour"], fmt)
     else:
-        replace_partition(df, path, dt=date.fromisoformat(str(day)), hour=int(hour))
+        replace_partition(df, path, fmt, dt=date.fromisoformat(str(day)), hour=int(hour))
     return df
 
 
-def hourly_view_stats_job(spark: SparkSession, root: str, out: str, day=None, hour=None) -> DataFrame:
-    """Roll one landed hour (or, without ``day``, every landed hour) up by date, episode, country."""
-    return _hourly(spark, root, out, "view_stats", day, hour, rollups.view_stats_hourly).select(*VIEW_STATS_COLUMNS)
+def hourly_view_stats_job(
+    spark: SparkSession, root: str, out: str, day=None, hour=None, fmt: str = "parquet"
+) -> DataFrame:
+    """Roll one landed hour (or, without ``day``, every landed hour) up by date, episode, country.
+
+    ``fmt`` is ``parquet`` or headed ``csv``; an hour is one file either way.
+    """
+    return _hourly(spark, root, out, "view_stats", day, hour, rollups.view_stats_hourly, fmt).select(
+        *VIEW_STATS_COLUMNS
+    )
 
 
-def hourly_user_show_job(spark: SparkSession, root: str, out: str, day=None, hour=None) -> DataFrame:
+def hourly_user_show_job(
+    spark: SparkSession, root: str, out: str, day=None, hour=None, fmt: str = "parquet"
+) -> DataFrame:
     """Roll one landed hour up by date, viewer and show, with the lookup of its receipt date."""
     model = Viewership(spark, root)
-    lookup = model.show_lookup
-    if day is not None:
-        lookup = lookup.where(F.col("dt") == F.lit(day).cast("date"))
+    if day is None:
+        lookup = model.show_lookup
+    else:
+        # Only snapshot D of the feed is read; the filter reaches the scan.
+        snapshot = model.feed.where(F.col("dt") == F.lit(day).cast("date"))
+        lookup = schedule.show_lookup(schedule.day_broadcasts(snapshot))
     return _hourly(
-        spark, root, out, "user_show", day, hour, lambda p: rollups.user_show_hourly(p, lookup)
+        spark, root, out, "user_show", day, hour, lambda p: rollups.user_show_hourly(p, lookup), fmt
     ).select(*USER_SHOW_COLUMNS)
 
 
@@ -82,17 +128,26 @@ COUNTS_SCHEMA = T.StructType(
 )
 
 
-def daily_dimension_job(spark: SparkSession, root: str, out: str, day=None) -> DataFrame:
+SNAPSHOT_SCHEMAS = {
+    "show_lookup": schemas.SHOW_LOOKUP,
+    "episodes": schemas.EPISODE_SNAPSHOT,
+    "shows": schemas.SHOW_SNAPSHOT,
+}
+
+
+def daily_dimension_job(spark: SparkSession, root: str, out: str, day=None, fmt: str = "parquet") -> DataFrame:
     """Write the show lookup, episode and show snapshots of one date (or every date).
 
-    The day's feed broadcasts are computed once and persisted for the three
-    outputs. Returns rows written per (output, dt), counted from the files.
+    With a date only that snapshot of the feed is read (the filter reaches
+    the scan). The day's feed broadcasts are computed once and persisted for
+    the three outputs. ``fmt`` is ``parquet`` or headed ``csv``. Returns rows
+    written per (output, dt), counted from the files.
     """
     m = Viewership(spark, root)
-    broadcasts = m.day_broadcasts
+    feed = m.feed
     if day is not None:
-        broadcasts = broadcasts.where(F.col("dt") == F.lit(day).cast("date"))
-    broadcasts = broadcasts.persist()
+        feed = feed.where(F.col("dt") == F.lit(day).cast("date"))
+    broadcasts = schedule.day_broadcasts(feed).persist()
     try:
         outputs = {
             "show_lookup": schedule.show_lookup(broadcasts),
@@ -103,10 +158,10 @@ def daily_dimension_job(spark: SparkSession, root: str, out: str, day=None) -> D
         for name, df in outputs.items():
             path = f"{out}/{name}"
             if day is None:
-                write_partitions(df, path, ["dt"])
+                write_partitions(df, path, ["dt"], fmt)
             else:
-                replace_partition(df, path, dt=date.fromisoformat(str(day)))
-            written = spark.read.parquet(path)
+                replace_partition(df, path, fmt, dt=date.fromisoformat(str(day)))
+            written = read_files(spark, path, SNAPSHOT_SCHEMAS[name], fmt)
             if day is not None:
                 written = written.where(F.col("dt") == F.lit(day).cast("date"))
             counts.append(written.groupBy(F.lit(name).alias("output"), "dt").agg(F.count(F.lit(1)).alias("rows")))
@@ -128,17 +183,28 @@ def daily_dimension_query(spark: SparkSession, root: str) -> DataFrame:
     return daily_dimension_job(spark, root, session.run_dir(spark, "daily_dimensions"))
 
 
-def all_days_dimension_job(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Write one all-days episode snapshot, its shows and lookup, de-duplicated across dates."""
+def all_days_dimension_job(spark: SparkSession, root: str, out: str, fmt: str = "parquet") -> DataFrame:
+    """Write one all-days episode snapshot, its shows and lookup, de-duplicated across dates.
+
+    They go to ``<out>/all_days``, which the loader accepts as "all dates".
+    """
     m = Viewership(spark, root)
     kept = schedule.all_days_broadcasts(m.feed).persist()
     try:
-        schedule.all_days_episodes(kept).write.mode("overwrite").parquet(f"{out}/all_days/episodes")
-        schedule.all_days_shows(kept).write.mode("overwrite").parquet(f"{out}/all_days/shows")
-        schedule.all_days_lookup(kept).write.mode("overwrite").parquet(f"{out}/all_days/show_lookup")
+        for name, df in [
+            ("episodes", schedule.all_days_episodes(kept)),
+            ("shows", schedule.all_days_shows(kept)),
+            ("show_lookup", schedule.all_days_lookup(kept)),
+        ]:
+            _writer_for(df, fmt).save(f"{out}/all_days/{name}")
     finally:
         kept.unpersist()
-    return spark.read.parquet(f"{out}/all_days/episodes")
+    return read_files(spark, f"{out}/all_days/episodes", _without_dt(schemas.EPISODE_SNAPSHOT), fmt)
+
+
+def _writer_for(df: DataFrame, fmt: str):
+    w = df.write.mode("overwrite").format(fmt)
+    return w.options(**CSV_OPTIONS) if fmt == "csv" else w
 
 
 def all_days_dimension_query(spark: SparkSession, root: str) -> DataFrame:
@@ -172,23 +238,34 @@ def seed_mart(spark: SparkSession, root: str, mart: str) -> VersionedStore:
     return store
 
 
-def read_snapshots(spark: SparkSession, snapshots: str, day=None) -> tuple[DataFrame, DataFrame]:
+def read_snapshots(
+    spark: SparkSession, snapshots: str, day=None, fmt: str = "parquet", all_days: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """Daily show and episode snapshots written by the daily job, or the all-days ones.
 
-    ``snapshots`` is the daily job's output folder, or its ``all_days``
-    folder; the all-days snapshot has no ``dt`` and stands for all dates.
+    ``snapshots`` is the daily job's output folder, or (``all_days=True``) its
+    ``all_days`` folder, whose snapshot has no ``dt`` and stands for all dates.
+    Columns bind by name to the snapshot schemas.
     """
-    shows = spark.read.parquet(f"{snapshots}/shows")
-    episodes = spark.read.parquet(f"{snapshots}/episodes")
-    if "dt" not in shows.columns:
-        shows = shows.withColumn("dt", F.lit(None).cast("date"))
-        episodes = episodes.withColumn("dt", F.lit(None).cast("date"))
-    elif day is not None:
+    if all_days:
+        shows = read_files(spark, f"{snapshots}/shows", _without_dt(schemas.SHOW_SNAPSHOT), fmt)
+        episodes = read_files(spark, f"{snapshots}/episodes", _without_dt(schemas.EPISODE_SNAPSHOT), fmt)
+        return (
+            shows.withColumn("dt", F.lit(None).cast("date")),
+            episodes.withColumn("dt", F.lit(None).cast("date")),
+        )
+    shows = read_files(spark, f"{snapshots}/shows", schemas.SHOW_SNAPSHOT, fmt)
+    episodes = read_files(spark, f"{snapshots}/episodes", schemas.EPISODE_SNAPSHOT, fmt)
+    if day is not None:
         shows = shows.where(F.col("dt") == F.lit(day).cast("date"))
         episodes = episodes.where(F.col("dt") == F.lit(day).cast("date"))
     return shows, episodes
 
 
+def _without_dt(schema: T.StructType) -> T.StructType:
+    return T.StructType([f for f in schema.fields if f.name != "dt"])
+
+
 def load_dimensions(store: VersionedStore, shows: DataFrame, episodes: DataFrame, quarantine: str) -> DataFrame:
     """Load show types, then shows, then episodes into the mart; report per table.
 

@@ -124,6 +124,37 @@ DIM_EPISODE = _struct(
     ("src_url", _S),
 )
 
+# Daily snapshot files written by the dimension jobs (``dt`` is the partition).
+SHOW_LOOKUP = _struct(("id", _L), ("show", _L), ("lang", _S), ("dt", _DATE))
+
+SHOW_SNAPSHOT = _struct(
+    ("id", _L),
+    ("name", _S),
+    ("type", _S),
+    ("language", _S),
+    ("runtime", T.DecimalType(5, 1)),
+    ("premiered", _DATE),
+    ("ended", _DATE),
+    ("genres", _S),
+    ("src_url", _S),
+    ("dt", _DATE),
+)
+
+EPISODE_SNAPSHOT = _struct(
+    ("id", _L),
+    ("airdate", _DATE),
+    ("airstamp", _TS),
+    ("airtime", _S),
+    ("name", _S),
+    ("ep_num", T.DecimalType(6, 1)),
+    ("runtime", T.DecimalType(5, 1)),
+    ("season", _I),
+    ("ep_type", _S),
+    ("show_id", _L),
+    ("src_url", _S),
+    ("dt", _DATE),
+)
+
 TABLE_SCHEMAS = {
     "play_events": PLAY_EVENTS,
     "play_stream": PLAY_STREAM,

@@ -23,29 +23,58 @@ def partition_path(root: str, **values) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
 
+# Headed CSV that survives quotes, commas and newlines inside values: quotes
+# are escaped by doubling and readers accept values spanning lines. Nulls are
+# written as \N so that an empty string stays an empty string, and outer
+# spaces are kept because they are part of the data.
+CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "nullValue": "\\N",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
+def _writer(df: DataFrame, fmt: str):
+    w = df.write.mode("overwrite").format(fmt)
+    return w.options(**CSV_OPTIONS) if fmt == "csv" else w
+
+
 def write_partitions(df: DataFrame, path: str, by: list[str], fmt: str = "parquet") -> None:
     """Write ``df`` partitioned by ``by``, replacing only the partitions it holds.
 
     Rows are first clustered by the partition columns so each partition is
     written by few tasks, as a few files, instead of one file per task.
+    ``fmt`` is ``parquet`` or ``csv`` (headed, quote-escaped).
+    """
+    _writer(df.repartition(*by), fmt).option("partitionOverwriteMode", "dynamic").partitionBy(*by).save(path)
+
+
+def replace_partition(df: DataFrame, root: str, fmt: str = "parquet", **values) -> str:
+    """Replace one partition (``key=value`` folders under ``root``) with ``df``, even if empty.
+
+    The partition is small by construction (one hour or one day), so it is
+    written as one file.
     """
-    (
-        df.repartition(*by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*by)
-        .format(fmt)
-        .save(path)
-    )
-
-
-def replace_partition(df: DataFrame, root: str, **values) -> str:
-    """Replace one partition (``key=value`` folders under ``root``) with ``df``, even if empty."""
     path = partition_path(root, **values)
-    df.drop(*values.keys()).coalesce(1).write.mode("overwrite").parquet(path)
+    _writer(df.drop(*values.keys()).coalesce(1), fmt).save(path)
     return path
 
 
+def read_files(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+    """Read a dataset written by these writers with an explicit schema.
+
+    CSV headers are checked against the schema's column names, so files
+    with columns in another order fail instead of binding by position.
+    """
+    reader = spark.read.schema(schema)
+    if fmt == "csv":
+        return reader.options(**CSV_OPTIONS, multiLine="true", enforceSchema="false").csv(path)
+    return reader.parquet(path)
+
+
 VERSION_LOG_SCHEMA = T.StructType(
     [
         T.StructField("table", T.StringType()),

@@ -11,7 +11,7 @@ from tests.conftest import data_dir
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=lambda row: tuple((v is None, str(v)) for v in row))
 
 
 def test_hourly_job_replaces_its_hour_and_reruns_identically(spark, scratch):
@@ -82,3 +82,25 @@ def test_period_mart_exposes_only_used_dimension_rows(spark):
     assert {r.id for r in spark.table("mart_episodes").collect()} <= used
     top = jobs.mart_first_row(spark, root).collect()
     assert len(top) == 1
+
+
+def test_csv_snapshots_round_trip_and_load_as_all_days(spark, scratch):
+    root = data_dir("sf0.01")
+    pq_counts = _rows(jobs.daily_dimension_job(spark, root, os.path.join(scratch, "pq")))
+    csv_counts = _rows(jobs.daily_dimension_job(spark, root, os.path.join(scratch, "csv"), fmt="csv"))
+    assert csv_counts == pq_counts
+    a = jobs.read_snapshots(spark, os.path.join(scratch, "pq"))
+    b = jobs.read_snapshots(spark, os.path.join(scratch, "csv"), fmt="csv")
+    for x, y in zip(a, b):
+        assert _rows(x.select(*sorted(x.columns))) == _rows(y.select(*sorted(y.columns)))
+    episodes = _rows(jobs.all_days_dimension_job(spark, root, os.path.join(scratch, "ad"), fmt="csv"))
+    assert episodes == _rows(jobs.all_days_dimension_job(spark, root, os.path.join(scratch, "ad2")))
+    shows, eps = jobs.read_snapshots(spark, os.path.join(scratch, "ad", "all_days"), fmt="csv", all_days=True)
+    assert eps.count() == len(episodes) and shows.count() > 0
+
+
+def test_hourly_csv_output_equals_parquet(spark, scratch):
+    root = data_dir("sf0.001")
+    a = _rows(jobs.hourly_view_stats_job(spark, root, os.path.join(scratch, "a"), day="2026-03-02", hour=6, fmt="csv"))
+    b = _rows(jobs.hourly_view_stats_job(spark, root, os.path.join(scratch, "b"), day="2026-03-02", hour=6))
+    assert a == b and a
