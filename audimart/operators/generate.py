@@ -1,0 +1,86 @@
+"""Sample play events for one landed hour, drawn from that day's broadcasts.
+
+Every random draw is a hash of (seed, row id, purpose), so the output does not
+depend on how rows are split into tasks and a rerun with the same seed gives
+the same rows. Viewers come from a pool of ``n // 2`` ids (at least one), each
+tied to one country, so viewers repeat and keep their country; episodes are
+drawn uniformly from the day's broadcasts; hours are ``round(|N(3, 1)|, 2)``
+by the Box-Muller transform.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from audimart.operators.common import global_rank
+from audimart.operators.joins import checked_broadcast
+
+# Viewer ids start here, clear of small ids used elsewhere.
+FIRST_VIEWER_ID = 1_000_000
+
+# Countries a sample viewer is drawn from (two-letter codes).
+SAMPLE_COUNTRIES = ["US", "GB", "CA", "AU", "DE", "FR", "ES", "IT", "JP", "KR", "BR", "MX", "IN", "NA"]
+
+
+def _uniform(seed: int, row: Column, purpose: str) -> Column:
+    """A draw in (0, 1) from the hash of (seed, row, purpose)."""
+    bits = F.pmod(F.xxhash64(F.lit(seed), row, F.lit(purpose)), F.lit(1 << 31))
+    return (bits + 1) / F.lit(float((1 << 31) + 1))
+
+
+def _index(seed: int, row: Column, purpose: str, n: Column | int) -> Column:
+    return F.pmod(F.xxhash64(F.lit(seed), row, F.lit(purpose)), n if isinstance(n, Column) else F.lit(n))
+
+
+def viewer_country(seed: int, viewer_id: Column, countries: list[str]) -> Column:
+    """The country a viewer is tied to: a uniform draw from ``countries``."""
+    return F.element_at(F.array(*[F.lit(c) for c in countries]), (_index(seed, viewer_id, "country", len(countries)) + 1).cast("int"))
+
+
+def generate_play_events(
+    spark: SparkSession,
+    broadcasts: DataFrame,
+    day: str,
+    hour: int,
+    n: int = 100,
+    seed: int = 0,
+    countries: list[str] | None = None,
+) -> DataFrame:
+    """``n`` plays received in ``day``/``hour``, in the landed play-event layout.
+
+    ``broadcasts`` holds the day's broadcast ids (column ``id``), for example
+    the show lookup of that date.
+    """
+    countries = countries or SAMPLE_COUNTRIES
+    pool = max(n // 2, 1)
+    episodes = global_rank(broadcasts.select("id").distinct(), [F.asc("id")], "slot")
+    slots = episodes.count()
+    if slots == 0:
+        raise ValueError(f"no broadcasts to draw plays from on {day}")
+    day_date = dt.date.fromisoformat(str(day))
+    start = dt.datetime.combine(day_date, dt.time(int(hour)))
+    rows = spark.range(n).select(
+        F.col("id").alias("row"),
+        (_index(seed, F.col("id"), "episode", slots) + 1).cast("int").alias("slot"),
+        (F.lit(FIRST_VIEWER_ID) + _index(seed, F.col("id"), "viewer", pool)).alias("viewer_id"),
+        _uniform(seed, F.col("id"), "u1").alias("u1"),
+        _uniform(seed, F.col("id"), "u2").alias("u2"),
+        _index(seed, F.col("id"), "second", 3600).alias("second"),
+    )
+    z = F.sqrt(-2 * F.log("u1")) * F.cos(F.lit(2 * math.pi) * F.col("u2"))
+    hours = F.format_number(F.round(F.abs(F.lit(3.0) + z), 2), 2)
+    plays = rows.join(checked_broadcast(episodes), "slot")
+    return plays.select(
+        F.col("id").alias("episode_id"),
+        F.lit(day_date).alias("view_date"),
+        viewer_country(seed, F.col("viewer_id"), countries).alias("country"),
+        F.regexp_replace(hours, ",", "").alias("view_hours"),
+        F.col("viewer_id"),
+        F.lit(day_date).alias("dt"),
+        F.lit(int(hour)).alias("hour"),
+        (F.lit(start).cast("timestamp") + F.make_interval(secs=F.col("second").cast("int"))).alias("received_ts"),
+    )

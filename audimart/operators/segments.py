@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 FEATURES = ["views", "hours", "n_shows", "n_languages"]
 
 
-def viewer_segments(profiles: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 40) -> DataFrame:
+def viewer_segments(profiles: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 20) -> DataFrame:
     """Each weekly profile with its segment (0 .. k-1), numbered by ascending mean hours.
 
     Segment numbers are made stable by ordering the learned centres by the

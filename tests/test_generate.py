@@ -1,0 +1,32 @@
+"""Generated sample plays keep their promises and do not depend on partitioning."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from audimart.operators import generate, plays
+from audimart.plans.model import Viewership
+from tests.conftest import data_dir
+
+
+def test_generated_plays_keep_their_promises(spark):
+    m = Viewership(spark, data_dir("sf0.001"))
+    day = "2026-03-05"
+    lookup = m.show_lookup.where(F.col("dt") == F.lit(day).cast("date"))
+    df = generate.generate_play_events(spark, lookup, day, 7, n=500, seed=11)
+    rows = df.collect()
+    assert len(rows) == 500
+    assert {r.episode_id for r in rows} <= {r.id for r in lookup.collect()}
+    assert len({r.viewer_id for r in rows}) <= 250
+    countries = {}
+    for r in rows:
+        assert countries.setdefault(r.viewer_id, r.country) == r.country
+        assert r.dt == r.view_date == dt.date(2026, 3, 5) and r.hour == 7
+        assert r.received_ts.date() == dt.date(2026, 3, 5) and r.received_ts.hour == 7
+    assert plays.valid_plays(df).count() == 500
+    mean = sum(float(r.view_hours) for r in rows) / len(rows)
+    assert 2.7 < mean < 3.3
+    again = generate.generate_play_events(spark, lookup.repartition(5), day, 7, n=500, seed=11)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, rows))
