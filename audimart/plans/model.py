@@ -19,14 +19,35 @@ from pyspark.sql import functions as F
 from audimart import session
 from audimart.session import materialize
 from audimart.operators import audience, dimensions, plays, rollups, schedule
+from audimart.schemas import TABLE_SCHEMAS
 from audimart.sources.tables import Tables
 
+TABLE_NAMES = sorted(TABLE_SCHEMAS)
+
 
 class Viewership:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = session.configure(spark)
         self.tables = Tables(spark, root)
 
+    _shared: dict = {}
+
+    @classmethod
+    def shared(cls, spark: SparkSession, root: str) -> "Viewership":
+        """One model per session and data folder, so reports share its stored dimensions.
+
+        The key includes the folder's current data files: files added or
+        replaced under the folder give a fresh model.
+        """
+        tables = Tables(spark, root)
+        files = tuple(sorted(f for name in TABLE_NAMES for f in tables.input_files(name)))
+        key = (id(spark), root, files)
+        model = cls._shared.get(key)
+        if model is None:
+            model = cls._shared[key] = cls(spark, root)
+        session.configure(spark)
+        return model
+
     # -- play events --------------------------------------------------------
 
     @cached_property

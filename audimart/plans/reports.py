@@ -15,7 +15,7 @@ from audimart.plans.model import Viewership
 
 
 def _m(spark: SparkSession, root: str) -> Viewership:
-    return Viewership(spark, root)
+    return Viewership.shared(spark, root)
 
 
 # -- play events -------------------------------------------------------------

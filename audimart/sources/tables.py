@@ -70,6 +70,10 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.path(name), schemas.TABLE_SCHEMAS[name], name)
 
+    def input_files(self, name: str) -> list[str]:
+        """The data files currently stored for table ``name``."""
+        return self.spark.read.schema(schemas.TABLE_SCHEMAS[name]).parquet(self.path(name)).inputFiles()
+
     def play_events(self, dt: date | str | None = None, hour: int | None = None) -> DataFrame:
         """Landed play events, optionally only one receipt date and hour.
 
