@@ -21,9 +21,10 @@ JOB_FUNCTIONS = {
 }
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(REPORTS))
-def test_report_matches_reference_sql(spark, name):
-    root = data_dir("sf0.01")
+def test_report_matches_reference_sql(spark, name, scale):
+    root = data_dir(scale)
     assert_same(getattr(reports, name)(spark, root), root, reference_sql(name))
 
 
