@@ -41,7 +41,7 @@ class Viewership:
         """
         tables = Tables(spark, root)
         files = tuple(sorted(f for name in TABLE_NAMES for f in tables.input_files(name)))
-        key = (id(spark), root, files)
+        key = (spark.sparkContext.applicationId, root, files)
         model = cls._shared.get(key)
         if model is None:
             model = cls._shared[key] = cls(spark, root)

@@ -53,7 +53,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     recompute from the checkpoint instead of from the raw tables.
     """
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Kept in memory (spilling to disk) while the checkpoint is written, so
+    # the rows are computed once rather than once for counting and once for
+    # writing.
+    df = df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
