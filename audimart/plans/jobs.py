@@ -123,9 +123,6 @@ def hourly_user_show_query(spark: SparkSession, root: str) -> DataFrame:
 
 # -- dimension snapshots -----------------------------------------------------
 
-COUNTS_SCHEMA = T.StructType(
-    [T.StructField("output", T.StringType()), T.StructField("dt", T.DateType()), T.StructField("rows", T.LongType())]
-)
 
 
 SNAPSHOT_SCHEMAS = {
@@ -168,15 +165,15 @@ def daily_dimension_job(spark: SparkSession, root: str, out: str, day=None, fmt:
     finally:
         broadcasts.unpersist()
     result = counts[0].unionByName(counts[1]).unionByName(counts[2])
-    if day is not None:
-        # A date with no broadcasts still reports its three outputs.
-        zero = spark.createDataFrame(
-            [(n, date.fromisoformat(str(day)), 0) for n in outputs], COUNTS_SCHEMA
-        )
-        result = zero.join(result.select("output", "dt", F.col("rows").alias("n")), ["output", "dt"], "left").select(
-            "output", "dt", F.coalesce("n", "rows").alias("rows")
-        )
-    return result
+    # Every snapshot date reports all three outputs, with 0 for an empty one.
+    if day is None:
+        dates = feed.select("dt").distinct()
+    else:
+        dates = spark.createDataFrame([(date.fromisoformat(str(day)),)], "dt date")
+    grid = dates.select("dt", F.explode(F.array(*[F.lit(n) for n in outputs])).alias("output"))
+    return grid.join(result, ["output", "dt"], "left").select(
+        "output", "dt", F.coalesce("rows", F.lit(0)).cast("long").alias("rows")
+    )
 
 
 def daily_dimension_query(spark: SparkSession, root: str) -> DataFrame:
