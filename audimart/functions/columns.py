@@ -30,14 +30,16 @@ def hours_text_ok(text: Column | str) -> Column:
 def parse_hours(text: Column | str) -> Column:
     """Hours as ``decimal(8,2)``, rounded half up; null when the text is not a number.
 
-    Only the third decimal decides rounding half up to two decimals, so the
-    text is cut after three decimals before the exact decimal cast. This avoids
-    rounding twice on long inputs such as ``1.2349999``.
+    One regular expression both validates and cuts: it matches exactly the
+    unsigned decimal numbers ``[0-9]+(.[0-9]+)?`` and its group keeps at most
+    three decimals. Only the third decimal decides rounding half up to two
+    decimals, so cutting first avoids double rounding of inputs such as
+    ``1.2349999``. The intermediate ``decimal(18,3)`` is held in a long (no
+    big-decimal arithmetic per row); anything too large for it is far too
+    large for ``decimal(8,2)`` too.
     """
-    # One regular expression both validates and cuts: it matches exactly the
-    # unsigned decimal numbers, and its group keeps at most three decimals.
     cut = F.regexp_extract(F.trim(_c(text)), r"^([0-9]+(?:\.[0-9]{1,3})?)[0-9]*$", 1)
-    return F.round(cut.try_cast("decimal(38,3)"), 2).try_cast(HOURS)
+    return F.round(cut.try_cast("decimal(18,3)"), 2).try_cast(HOURS)
 
 
 def date_text(text: Column | str) -> Column:

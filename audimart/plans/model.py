@@ -11,6 +11,7 @@ feed, and their size check is a cheap count of stored rows.
 
 from __future__ import annotations
 
+import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,8 +41,11 @@ class Viewership:
         replaced under the folder give a fresh model.
         """
         tables = Tables(spark, root)
-        files = tuple(sorted(f for name in TABLE_NAMES for f in tables.input_files(name)))
-        key = (spark.sparkContext.applicationId, root, files)
+        listing = hashlib.sha256()
+        for name in TABLE_NAMES:
+            for f in sorted(tables.input_files(name)):
+                listing.update(f.encode())
+        key = (spark.sparkContext.applicationId, root, listing.hexdigest())
         model = cls._shared.get(key)
         if model is None:
             model = cls._shared[key] = cls(spark, root)
