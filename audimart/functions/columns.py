@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 from audimart.schemas import HOURS
 
-# An unsigned decimal number: digits, optionally a point and more digits.
-HOURS_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
@@ -21,12 +19,6 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def hours_text_ok(text: Column | str) -> Column:
-    """True when ``text`` with outer spaces removed is an unsigned decimal number."""
-    t = F.trim(_c(text))
-    return F.coalesce(t.rlike(HOURS_PATTERN), F.lit(False))
-
-
 def parse_hours(text: Column | str) -> Column:
     """Hours as ``decimal(8,2)``, rounded half up; null when the text is not a number.
 

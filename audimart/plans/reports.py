@@ -8,7 +8,6 @@ DataFrame; nothing is collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from audimart.operators import dimensions, forecast, insights, overlap, plays, rollups, schedule, segments, sketches
 from audimart.plans.model import Viewership
