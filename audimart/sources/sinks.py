@@ -45,21 +45,23 @@ def _writer(df: DataFrame, fmt: str):
 def write_partitions(df: DataFrame, path: str, by: list[str], fmt: str = "parquet") -> None:
     """Write ``df`` partitioned by ``by``, replacing only the partitions it holds.
 
-    Rows are first clustered by the partition columns so each partition is
-    written by few tasks, as a few files, instead of one file per task.
-    ``fmt`` is ``parquet`` or ``csv`` (headed, quote-escaped).
+    The ``rebalance`` hint clusters rows by the partition columns, so each
+    partition is written as a few files rather than one file per task, while
+    adaptive execution splits a large partition (a busy day) over several
+    tasks and merges small ones. ``fmt`` is ``parquet`` or ``csv``.
     """
-    _writer(df.repartition(*by), fmt).option("partitionOverwriteMode", "dynamic").partitionBy(*by).save(path)
+    _writer(df.hint("rebalance", *by), fmt).option("partitionOverwriteMode", "dynamic").partitionBy(*by).save(path)
 
 
 def replace_partition(df: DataFrame, root: str, fmt: str = "parquet", **values) -> str:
     """Replace one partition (``key=value`` folders under ``root``) with ``df``, even if empty.
 
-    The partition is small by construction (one hour or one day), so it is
-    written as one file.
+    The ``rebalance`` hint lets adaptive execution write a small partition
+    (one hour) as one file and a large one as several, while the work that
+    produces the rows keeps its parallelism.
     """
     path = partition_path(root, **values)
-    _writer(df.drop(*values.keys()).coalesce(1), fmt).save(path)
+    _writer(df.drop(*values.keys()).hint("rebalance"), fmt).save(path)
     return path
 
 
