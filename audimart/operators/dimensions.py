@@ -181,6 +181,7 @@ def feed_snapshot_diff(broadcasts: DataFrame) -> DataFrame:
     """
     cols = ["name", "airdate", "airtime", "airstamp", "show_id"]
     b = broadcasts.select("dt", "id", "name", "airdate", "airtime", "airstamp", F.col("show.id").alias("show_id"))
+    # One row per snapshot date (bounded by the calendar), so it is broadcast as is.
     dates = b.select("dt").distinct()
     prev = dates.withColumn("prev_dt", F.lag("dt").over(Window.orderBy("dt")))
     cur = b.join(F.broadcast(prev), "dt").where(F.col("prev_dt").isNotNull())

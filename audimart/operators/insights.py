@@ -102,6 +102,7 @@ def small_loyal_shows(show_viewers: DataFrame) -> DataFrame:
     per_show = show_viewers.groupBy("week_start", "show_id").agg(
         F.sum("viewer_count").cast("long").alias("reach"), F.sum("vch").alias("heavy")
     ).withColumn("heavy_share", F.col("heavy").cast("double") / F.col("reach").cast("double"))
+    # One row per week, bounded by the calendar: broadcast as is.
     medians = per_show.groupBy("week_start").agg(
         F.median("reach").alias("m_reach"), F.median("heavy_share").alias("m_share")
     )

@@ -40,6 +40,7 @@ def viewer_segments(profiles: DataFrame, k: int = 4, seed: int = 7, max_iter: in
         .agg(F.avg(F.col("hours").cast("double")).alias("_mean_hours"))
         .withColumn("segment", F.row_number().over(_by_mean_hours()) - 1)
     )
+    # k rows, one per cluster.
     return assigned.join(F.broadcast(order.select("_cluster", "segment")), "_cluster").select(
         "week_start", "viewer_id", "country", *FEATURES, F.col("segment").cast("int")
     )
