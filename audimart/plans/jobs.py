@@ -101,7 +101,7 @@ def hourly_user_show_job(
     spark: SparkSession, root: str, out: str, day=None, hour=None, fmt: str = "parquet"
 ) -> DataFrame:
     """Roll one landed hour up by date, viewer and show, with the lookup of its receipt date."""
-    model = Viewership(spark, root)
+    model = Viewership.shared(spark, root)
     if day is None:
         lookup = model.show_lookup
     else:
@@ -140,7 +140,7 @@ def daily_dimension_job(spark: SparkSession, root: str, out: str, day=None, fmt:
     the three outputs. ``fmt`` is ``parquet`` or headed ``csv``. Returns rows
     written per (output, dt), counted from the files.
     """
-    m = Viewership(spark, root)
+    m = Viewership.shared(spark, root)
     feed = m.feed
     if day is not None:
         feed = feed.where(F.col("dt") == F.lit(day).cast("date"))
@@ -185,7 +185,7 @@ def all_days_dimension_job(spark: SparkSession, root: str, out: str, fmt: str =
 
     They go to ``<out>/all_days``, which the loader accepts as "all dates".
     """
-    m = Viewership(spark, root)
+    m = Viewership.shared(spark, root)
     kept = schedule.all_days_broadcasts(m.feed).persist()
     try:
         for name, df in [
@@ -328,7 +328,7 @@ def weekly_audience_job(
     watched. Without ``week`` every week is rebuilt in one pass. Each output is
     written partitioned by week_start, replacing only the weeks built.
     """
-    m = Viewership(spark, root)
+    m = Viewership.shared(spark, root)
     if week is not None:
         monday = date.fromisoformat(str(week))
         if monday.weekday() != 0:
@@ -366,7 +366,7 @@ def weekly_audience_query(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_views_job(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Write the daily fact partitioned by viewdate (replacing those dates) and its rejects."""
-    fact, rejects = Viewership(spark, root).daily_views_and_rejects
+    fact, rejects = Viewership.shared(spark, root).daily_views_and_rejects
     write_partitions(fact, f"{out}/daily_views", ["viewdate"])
     write_partitions(rejects, f"{out}/quarantine/daily_views", ["view_date"])
     return spark.read.parquet(f"{out}/daily_views").select(
@@ -385,7 +385,7 @@ def period_mart(spark: SparkSession, root: str, start=None, end=None, prefix: st
     ``<prefix>show_types``. Plays are read only from receipt partitions that
     can hold the range: a play is received on or after its view date.
     """
-    m = Viewership(spark, root)
+    m = Viewership.shared(spark, root)
     events = m.tables.play_events()
     if start is not None:
         events = events.where(F.col("dt") >= F.lit(start).cast("date"))
@@ -482,7 +482,7 @@ def mart_jdbc_roundtrip(spark: SparkSession, root: str, url: str, properties: di
     row count is checked against what was published.
     """
     props = dict(properties or {})
-    m = Viewership(spark, root)
+    m = Viewership.shared(spark, root)
     published = {
         "shows": m.merged_shows,
         "episodes": m.merged_episodes,
@@ -538,7 +538,7 @@ def daily_views_query(spark: SparkSession, root: str) -> DataFrame:
 
 def show_lookup_job(spark: SparkSession, root: str, out: str, day=None) -> DataFrame:
     """Write the daily episode-to-show lookup partitioned by dt (one date, or all)."""
-    lookup = Viewership(spark, root).show_lookup
+    lookup = Viewership.shared(spark, root).show_lookup
     if day is None:
         write_partitions(lookup, out, ["dt"])
         return spark.read.parquet(out).select("dt", "id", "show", "lang")
@@ -554,7 +554,7 @@ def show_lookup_query(spark: SparkSession, root: str) -> DataFrame:
 
 def _weekly_output(spark: SparkSession, root: str, name: str, build) -> DataFrame:
     out = session.run_dir(spark, name)
-    m = Viewership(spark, root)
+    m = Viewership.shared(spark, root)
     write_partitions(build(m), out, ["week_start"])
     return spark.read.parquet(out)
 
@@ -573,7 +573,7 @@ def show_viewers_query(spark: SparkSession, root: str) -> DataFrame:
 
 def conform_dimension_job(spark: SparkSession, root: str, quarantine: str) -> DataFrame:
     """Write the rejected daily show and episode rows, with reasons, to ``quarantine``."""
-    m = Viewership(spark, root)
+    m = Viewership.shared(spark, root)
     write_partitions(dimensions.conform_report(m.daily_shows, m.daily_episodes), quarantine, ["entity"])
     return spark.read.parquet(quarantine).select("entity", "dt", "id", "reasons")
 
@@ -598,7 +598,7 @@ def _new_version(spark: SparkSession, root: str, table: str, seed: DataFrame, bu
 
 
 def extract_show_types_query(spark: SparkSession, root: str) -> DataFrame:
-    m = Viewership(spark, root)
+    m = Viewership.shared(spark, root)
     codes = m.feed.select(F.col("_embedded.show.type").alias("code"))
     return _new_version(
         spark, root, "show_types", m.tables.dim_show_type(), lambda t: dimensions.extract_show_types(t, codes)
@@ -606,21 +606,21 @@ def extract_show_types_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_shows_query(spark: SparkSession, root: str) -> DataFrame:
-    m = Viewership(spark, root)
+    m = Viewership.shared(spark, root)
     return _new_version(
         spark, root, "shows", m.tables.dim_show(), lambda t: dimensions.merge_shows(t, m.accepted_shows)
     )
 
 
 def merge_episodes_query(spark: SparkSession, root: str) -> DataFrame:
-    m = Viewership(spark, root)
+    m = Viewership.shared(spark, root)
     return _new_version(
         spark, root, "episodes", m.tables.dim_episode(), lambda t: dimensions.merge_episodes(t, m.accepted_episodes)
     )
 
 
 def upsert_dimension_query(spark: SparkSession, root: str) -> DataFrame:
-    m = Viewership(spark, root)
+    m = Viewership.shared(spark, root)
     return _new_version(
         spark,
         root,
@@ -633,7 +633,7 @@ def upsert_dimension_query(spark: SparkSession, root: str) -> DataFrame:
 def scan_schedule_json_query(spark: SparkSession, root: str) -> DataFrame:
     """The flattened feed, converted once to Parquet partitioned by snapshot date."""
     out = session.run_dir(spark, "schedule")
-    write_partitions(schedule.flatten_feed(Viewership(spark, root).feed), out, ["dt"])
+    write_partitions(schedule.flatten_feed(Viewership.shared(spark, root).feed), out, ["dt"])
     return spark.read.parquet(out).select(
         "dt", "feed_pos", "id", "name", "season", "number", "ep_type", "airdate", "airtime", "airstamp", "runtime",
         "src_url", "show_id", "show_name", "show_type", "show_language", "show_genres", "show_premiered",
