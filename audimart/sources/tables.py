@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -71,8 +72,11 @@ class Tables:
         return read_table(self.spark, self.path(name), schemas.TABLE_SCHEMAS[name], name)
 
     def input_files(self, name: str) -> list[str]:
-        """The data files currently stored for table ``name``."""
-        return self.spark.read.schema(schemas.TABLE_SCHEMAS[name]).parquet(self.path(name)).inputFiles()
+        """The data files currently stored for table ``name``; none when the table is absent."""
+        try:
+            return self.spark.read.schema(schemas.TABLE_SCHEMAS[name]).parquet(self.path(name)).inputFiles()
+        except AnalysisException:
+            return []
 
     def play_events(self, dt: date | str | None = None, hour: int | None = None) -> DataFrame:
         """Landed play events, optionally only one receipt date and hour.
