@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from audimart import session
 from audimart.session import materialize
 from audimart.operators import audience, dimensions, plays, rollups, schedule
-from audimart.schemas import TABLE_SCHEMAS
 from audimart.sources.tables import Tables
 
-TABLE_NAMES = sorted(TABLE_SCHEMAS)
+# Tables the stored dimension results are computed from.
+DIMENSION_SOURCES = ["dim_episode", "dim_show", "dim_show_type", "schedule_feed"]
 
 
 class Viewership:
@@ -37,12 +37,14 @@ class Viewership:
     def shared(cls, spark: SparkSession, root: str) -> "Viewership":
         """One model per session and data folder, so reports share its stored dimensions.
 
-        The key includes the folder's current data files: files added or
-        replaced under the folder give a fresh model.
+        The stored dimensions derive from the schedule feed and the mart's
+        dimension tables only, so the key includes their current data files
+        (a handful): a changed feed or dimension gives a fresh model. Play
+        events are never listed here; every query reads them afresh.
         """
         tables = Tables(spark, root)
         listing = hashlib.sha256()
-        for name in TABLE_NAMES:
+        for name in DIMENSION_SOURCES:
             for f in sorted(tables.input_files(name)):
                 listing.update(f.encode())
         key = (spark.sparkContext.applicationId, root, listing.hexdigest())

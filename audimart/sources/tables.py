@@ -52,10 +52,19 @@ def check_schema(stored: T.StructType, expected: T.StructType, what: str) -> Non
 def read_table(spark: SparkSession, path: str, schema: T.StructType, what: str | None = None) -> DataFrame:
     """Read Parquet at ``path`` bound to ``schema``, failing on a schema mismatch.
 
-    The stored schema comes from file footers only; no data is read to check it.
+    The folder is listed once, for the bound read; the check reads the footer
+    of one of its files (as schema inference would). Columns absent from the
+    file must be partition columns of its path (``name=value`` folders). A
+    file whose column types differ from the schema also fails when read.
     """
-    check_schema(spark.read.parquet(path).schema, schema, what or path)
-    return spark.read.schema(schema).parquet(path)
+    df = spark.read.schema(schema).parquet(path)
+    files = df.inputFiles()
+    if files:
+        stored = spark.read.parquet(files[0]).schema
+        in_path = {f.name for f in schema.fields if f"/{f.name}=" in files[0]}
+        present = T.StructType([f for f in schema.fields if f.name not in in_path])
+        check_schema(stored, present, what or path)
+    return df
 
 
 class Tables:

@@ -64,3 +64,21 @@ def test_hourly_stats_conserve_views_and_hours(spark):
     assert sum(r.view_time for r in stats) == Decimal("7.00")
     us1 = [r for r in stats if r.episode == 1 and r.country == "US"][0]
     assert (us1.views, us1.view_time) == (2, Decimal("2.00"))
+
+
+def test_a_table_with_another_layout_fails_to_read(spark, scratch):
+    import os
+
+    import pytest
+    from pyspark.sql import functions as F
+
+    from audimart.sources.tables import SchemaMismatch, Tables
+    from tests.conftest import data_dir
+
+    src = spark.read.parquet(os.path.join(data_dir("sf0.001"), "play_events.parquet"))
+    # Made-up breakage: hours stored as numbers instead of the landed text.
+    src.withColumn("view_hours", F.col("view_hours").try_cast("double")).write.parquet(
+        os.path.join(scratch, "play_events.parquet")
+    )
+    with pytest.raises(SchemaMismatch):
+        Tables(spark, scratch).play_events()
