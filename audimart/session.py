@@ -21,6 +21,31 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+# Settings for runs over very large inputs. Shuffles start with many
+# partitions and adaptive execution merges them to about the advisory size,
+# so a partition fits in executor memory whatever the input volume; scans
+# split files into 256 MB tasks; skewed join partitions (a broadcast that
+# draws a large share of all plays) are split once they exceed five times
+# the median.
+SCALE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+}
+
+
+def apply_scale_settings(spark: SparkSession, settings: dict | None = None) -> SparkSession:
+    """Apply :data:`SCALE_SETTINGS` (or ``settings``) to the session."""
+    for key, value in (settings or SCALE_SETTINGS).items():
+        spark.conf.set(key, value)
+    return spark
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -26,3 +26,18 @@ def test_first_by_and_rank_within(spark):
     assert got == {"a": (1, "y"), "b": (5, "w")}
     top = {(r.k, r.pos): r.rank for r in rank_within(df, ["k"], [F.desc("pos")], k=2).collect()}
     assert top == {("a", 3): 1, ("a", 2): 2, ("b", 5): 1}
+
+
+def test_scale_settings_apply(spark):
+    from audimart.session import SCALE_SETTINGS, apply_scale_settings
+
+    before = {k: spark.conf.get(k, None) for k in SCALE_SETTINGS}
+    apply_scale_settings(spark)
+    try:
+        assert all(spark.conf.get(k) == v for k, v in SCALE_SETTINGS.items())
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
