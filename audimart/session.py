@@ -51,7 +51,8 @@ def shared_dir(spark: SparkSession) -> str:
 
     The same folder is registered as the checkpoint directory of the context so
     that ``DataFrame.checkpoint()`` writes there. A checkpoint directory set on
-    the context alone (``setCheckpointDir``) is accepted too.
+    the context alone (``setCheckpointDir``) is accepted too; with neither,
+    a folder under ``spark.sql.warehouse.dir`` is used.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if path:
@@ -60,10 +61,15 @@ def shared_dir(spark: SparkSession) -> str:
             spark.sparkContext.setCheckpointDir(path)
         return path
     path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
-    # The context appends a folder of its own to the configured directory.
-    return path.rstrip("/").rsplit("/", 1)[0]
+    if path:
+        # The context appends a folder of its own to the configured directory.
+        return path.rstrip("/").rsplit("/", 1)[0]
+    # Neither is set: use a folder in the session's SQL warehouse, the
+    # location the cluster already shares for tables.
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    path = f"{warehouse}/_audimart_shared"
+    spark.sparkContext.setCheckpointDir(path)
+    return path
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
