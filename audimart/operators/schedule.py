@@ -214,7 +214,8 @@ def episode_map(feed: DataFrame, dim_episode: DataFrame) -> DataFrame:
 
     A broadcast's first feed row (earliest dt, lowest feed_pos) decides; a
     broadcast only in the mart's episode dimension takes its values from
-    there. One row per broadcast: it grows with the catalogue, not with plays.
+    there, as does a feed row without a show id. One row per broadcast: it
+    grows with the catalogue, not with plays.
     """
     first = first_by(
         feed,
@@ -231,7 +232,7 @@ def episode_map(feed: DataFrame, dim_episode: DataFrame) -> DataFrame:
     from_feed = F.col("in_feed").isNotNull()
     return joined.select(
         "id",
-        F.when(from_feed, F.col("show_id")).otherwise(F.col("m_show_id")).alias("show_id"),
+        F.when(from_feed, F.coalesce("show_id", "m_show_id")).otherwise(F.col("m_show_id")).alias("show_id"),
         F.when(from_feed, F.col("airdate")).otherwise(F.col("m_airdate")).alias("airdate"),
         F.when(from_feed, F.col("airtime")).otherwise(F.col("m_airtime")).alias("airtime"),
     )

@@ -28,13 +28,14 @@ day_broadcasts AS (
   SELECT * FROM feed_first WHERE airdate = strftime(dt, '%Y-%m-%d')
 ),
 episode_map AS (
-  SELECT id, show_id, airdate, airtime FROM (
+  SELECT f.id, coalesce(f.show_id, d.show_id) AS show_id, f.airdate, f.airtime FROM (
     SELECT id, _embedded."show".id AS show_id,
            CASE WHEN regexp_full_match(airdate, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(airdate AS DATE) END AS airdate,
            airtime,
            row_number() OVER (PARTITION BY id ORDER BY dt, feed_pos) AS rn
     FROM schedule_feed) f
-  WHERE rn = 1
+  LEFT JOIN dim_episode d ON d.id = f.id
+  WHERE f.rn = 1
   UNION ALL
   SELECT id, show_id, airdate, airtime FROM dim_episode
   WHERE id NOT IN (SELECT id FROM schedule_feed)
