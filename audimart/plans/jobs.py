@@ -20,12 +20,13 @@ from audimart import schemas, session
 from audimart.operators import audience, dimensions, plays, rollups, schedule
 from audimart.plans.model import Viewership
 from audimart.sources.sinks import (
-    CSV_OPTIONS,
     VersionedStore,
+    fingerprint,
     partition_path,
     read_files,
     replace_partition,
     write_partitions,
+    writer,
 )
 from audimart.sources.tables import Tables
 
@@ -193,17 +194,12 @@ def all_days_dimension_job(spark: SparkSession, root: str, out: str, fmt: str =
             ("shows", schedule.all_days_shows(kept)),
             ("show_lookup", schedule.all_days_lookup(kept)),
         ]:
-            _writer_for(df, fmt).save(f"{out}/all_days/{name}")
+            writer(df, fmt).save(f"{out}/all_days/{name}")
     finally:
         kept.unpersist()
     return read_files(spark, f"{out}/all_days/episodes", _without_dt(schemas.EPISODE_SNAPSHOT), fmt)
 
 
-def _writer_for(df: DataFrame, fmt: str):
-    w = df.write.mode("overwrite").format(fmt)
-    return w.options(**CSV_OPTIONS) if fmt == "csv" else w
-
-
 def all_days_dimension_query(spark: SparkSession, root: str) -> DataFrame:
     return all_days_dimension_job(spark, root, session.run_dir(spark, "all_days_dimensions"))
 
@@ -592,7 +588,7 @@ def _new_version(spark: SparkSession, root: str, table: str, seed: DataFrame, bu
     store.write(table, seed)
     stored = store.read(table)
     built = build(stored)
-    if built.exceptAll(stored).isEmpty() and stored.exceptAll(built).isEmpty():
+    if fingerprint(built) == fingerprint(stored):
         return stored
     return store.write(table, built)[1]
 

@@ -15,6 +15,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -37,11 +38,24 @@ CSV_OPTIONS = {
 }
 
 
-def _writer(df: DataFrame, fmt: str):
+def writer(df: DataFrame, fmt: str = "parquet"):
+    """An overwriting writer for ``fmt`` (``parquet``, or headed ``csv`` with the options above)."""
     w = df.write.mode("overwrite").format(fmt)
     return w.options(**CSV_OPTIONS) if fmt == "csv" else w
 
 
+def fingerprint(df: DataFrame) -> tuple:
+    """Row count and the sum of row hashes: equal for tables holding the same rows.
+
+    Order-independent and computed in one aggregate pass, so comparing two
+    tables needs no shuffle.
+    """
+    row = df.select(F.xxhash64(*df.columns).cast("decimal(38,0)").alias("h")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("h").alias("s")
+    ).first()
+    return row["n"], row["s"]
+
+
 def write_partitions(df: DataFrame, path: str, by: list[str], fmt: str = "parquet") -> None:
     """Write ``df`` partitioned by ``by``, replacing only the partitions it holds.
 
@@ -50,7 +64,7 @@ def write_partitions(df: DataFrame, path: str, by: list[str], fmt: str = "parque
     adaptive execution splits a large partition (a busy day) over several
     tasks and merges small ones. ``fmt`` is ``parquet`` or ``csv``.
     """
-    _writer(df.hint("rebalance", *by), fmt).option("partitionOverwriteMode", "dynamic").partitionBy(*by).save(path)
+    writer(df.hint("rebalance", *by), fmt).option("partitionOverwriteMode", "dynamic").partitionBy(*by).save(path)
 
 
 def replace_partition(df: DataFrame, root: str, fmt: str = "parquet", **values) -> str:
@@ -61,7 +75,7 @@ def replace_partition(df: DataFrame, root: str, fmt: str = "parquet", **values)
     produces the rows keeps its parallelism.
     """
     path = partition_path(root, **values)
-    _writer(df.drop(*values.keys()).hint("rebalance"), fmt).save(path)
+    writer(df.drop(*values.keys()).hint("rebalance"), fmt).save(path)
     return path
 
 
