@@ -66,3 +66,25 @@ def show_hours_forecast(weekly: DataFrame, weeks: list) -> DataFrame:
         "slope",
         F.greatest(F.lit(0.0), F.col("intercept") + F.col("slope") * F.lit(float(next_x))).alias("forecast_hours"),
     )
+
+
+def backtest(weekly: DataFrame, weeks: list) -> DataFrame:
+    """Held-out check: fit on all weeks but the last and score the forecast of the last.
+
+    One row: shows scored, mean absolute error of the trend forecast and of
+    the naive forecast (the last fitted week's hours repeated).
+    """
+    weeks = sorted(weeks)
+    if len(weeks) < 3:
+        raise ValueError("a backtest needs at least three weeks")
+    held_out = weeks[-1]
+    fitted = show_hours_forecast(weekly.where(F.col("week_start") < F.lit(held_out)), weeks[:-1])
+    actual = weekly_show_hours(weekly, weeks).where(F.col("week_start") == F.lit(held_out)).select(
+        "show_id", F.col("hours").cast("double").alias("actual")
+    )
+    scored = fitted.join(actual, "show_id")
+    return scored.agg(
+        F.count(F.lit(1)).alias("shows"),
+        F.avg(F.abs(F.col("forecast_hours") - F.col("actual"))).alias("trend_mae"),
+        F.avg(F.abs(F.col("last_hours") - F.col("actual"))).alias("naive_mae"),
+    )

@@ -38,3 +38,25 @@ def test_trend_forecast_is_exact_on_linear_series(spark):
     assert abs(out[1].forecast_hours - 30.0) < 1e-9
     assert abs(out[2].forecast_hours - 0.0) < 1e-9
     assert out[1].forecast_week == dt.date(2026, 3, 30)
+
+
+def test_backtest_scores_the_held_out_week(spark):
+    weeks = [dt.date(2026, 3, 2) + dt.timedelta(days=7 * i) for i in range(5)]
+    rows = []
+    # Made-up shows whose hours grow steadily: the trend should beat repeating last week.
+    for show in range(1, 6):
+        for i, w in enumerate(weeks):
+            rows.append((w, 1, show, 1, 5.0 * show + 3.0 * i))
+    weekly = spark.createDataFrame(rows, "week_start date, viewer_id long, show_id long, views long, view_time double")
+    r = forecast.backtest(weekly, weeks).first()
+    assert r.shows == 5 and r.trend_mae < 1e-9 and abs(r.naive_mae - 3.0) < 1e-9
+
+
+def test_backtest_runs_on_the_viewing_tables(spark):
+    from audimart.operators.insights import weeks_present
+    from audimart.plans import reports
+    from tests.conftest import data_dir
+
+    weekly = reports.user_show_weekly(spark, data_dir("sf0.01"))
+    r = forecast.backtest(weekly, weeks_present(weekly)).first()
+    assert r.shows > 0 and r.trend_mae >= 0 and r.naive_mae >= 0
