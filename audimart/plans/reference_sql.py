@@ -609,8 +609,63 @@ JOBS = {
 }
 
 
+# The play stream: each distinct (kpartition, koffset) record parsed from its
+# CSV payload, with the first failing rule; receipt date and hour in UTC.
+STREAM_RECORDS = r"""
+WITH recs AS (
+  SELECT kpartition, koffset, received_ts, payload, string_split(coalesce(payload, ''), ',') AS f,
+         received_ts AT TIME ZONE 'UTC' AS utc_ts
+  FROM (SELECT * FROM play_stream QUALIFY row_number() OVER (PARTITION BY kpartition, koffset ORDER BY received_ts) = 1) d),
+parsed AS (
+  SELECT *,
+         CASE WHEN coalesce(payload, '') = '' THEN 'empty'
+              WHEN len(f) <> 5 THEN 'fields'
+              WHEN NOT regexp_full_match(f[1], '[+-]?[0-9]+') OR TRY_CAST(f[1] AS BIGINT) IS NULL THEN 'episode'
+              WHEN NOT regexp_full_match(f[2], '[0-9]{4}-[0-9]{2}-[0-9]{2}') OR TRY_CAST(f[2] AS DATE) IS NULL THEN 'date'
+              WHEN f[3] = '' THEN 'country'
+              WHEN NOT regexp_full_match(trim(f[4]), '[0-9]+(\.[0-9]+)?') THEN 'hours'
+              WHEN NOT regexp_full_match(f[5], '[+-]?[0-9]+') OR TRY_CAST(f[5] AS BIGINT) IS NULL THEN 'viewer'
+         END AS reason
+  FROM recs),
+stream_valid AS (
+  SELECT kpartition, koffset, CAST(f[1] AS BIGINT) AS episode_id, CAST(f[2] AS DATE) AS view_date, f[3] AS country,
+         CAST(round(CAST(regexp_extract(trim(f[4]), '^([0-9]+(\.[0-9]{0,3})?)', 1) AS DECIMAL(38,3)), 2) AS DECIMAL(8,2)) AS view_hours,
+         CAST(f[5] AS BIGINT) AS viewer_id, CAST(utc_ts AS DATE) AS dt, CAST(hour(utc_ts) AS INTEGER) AS hour, received_ts,
+         date_trunc('hour', utc_ts) AS window_start
+  FROM parsed WHERE reason IS NULL)
+"""
+
+STREAMS = {
+    "stream_land_events": """
+SELECT kpartition, koffset, episode_id, view_date, country, view_hours, viewer_id, dt, hour, received_ts FROM stream_valid
+""",
+    "stream_view_stats": """
+SELECT window_start, view_date, episode_id, country, CAST(count(*) AS BIGINT) AS views,
+       CAST(sum(view_hours) AS DECIMAL(18,2)) AS view_time
+FROM stream_valid GROUP BY ALL
+""",
+    "stream_trending_episodes": """
+SELECT window_start, episode_id, views, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY views DESC, episode_id) AS rank FROM (
+    SELECT window_start, episode_id, CAST(count(*) AS BIGINT) AS views FROM stream_valid GROUP BY ALL) a) r
+WHERE rank <= 10
+""",
+    "stream_parse_rejects": """
+SELECT CAST(utc_ts AS DATE) AS dt, CAST(hour(utc_ts) AS INTEGER) AS hour, reason, CAST(count(*) AS BIGINT) AS records
+FROM parsed WHERE reason IS NOT NULL GROUP BY ALL
+UNION ALL
+SELECT CAST(utc_ts AS DATE) AS dt, CAST(hour(utc_ts) AS INTEGER) AS hour, 'redelivered' AS reason,
+       CAST(count(*) - count(DISTINCT (kpartition, koffset)) AS BIGINT) AS records
+FROM (SELECT received_ts AT TIME ZONE 'UTC' AS utc_ts, kpartition, koffset FROM play_stream) a
+GROUP BY ALL HAVING count(*) > count(DISTINCT (kpartition, koffset))
+""",
+}
+
+
 def reference_sql(name: str) -> str:
-    """The complete DuckDB statement for report or job ``name``."""
+    """The complete DuckDB statement for report, job or stream ``name``."""
+    if name in STREAMS:
+        return STREAM_RECORDS.strip() + "\n" + STREAMS[name].strip()
     body = (REPORTS.get(name) or JOBS[name]).strip()
     if body.upper().startswith("WITH "):
         return "WITH " + COMMON.strip() + ",\n" + body[5:]
@@ -618,4 +673,4 @@ def reference_sql(name: str) -> str:
 
 
 def all_reference_sql() -> dict[str, str]:
-    return {name: reference_sql(name) for name in [*REPORTS, *JOBS]}
+    return {name: reference_sql(name) for name in [*REPORTS, *JOBS, *STREAMS]}

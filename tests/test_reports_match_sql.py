@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from audimart.plans import jobs, reports
-from audimart.plans.reference_sql import JOBS, REPORTS, reference_sql
+from audimart.plans import jobs, reports, stream_jobs
+from audimart.plans.reference_sql import JOBS, REPORTS, STREAMS, reference_sql
 from tests.compare import assert_same
 from tests.conftest import data_dir
 
@@ -32,3 +32,10 @@ def test_report_matches_reference_sql(spark, name, scale):
 def test_job_matches_reference_sql(spark, name):
     root = data_dir("sf0.001")
     assert_same(JOB_FUNCTIONS[name](spark, root), root, reference_sql(name))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(STREAMS))
+def test_stream_matches_reference_sql(spark, name, scale):
+    root = data_dir(scale)
+    assert_same(getattr(stream_jobs, name)(spark, root), root, reference_sql(name))
