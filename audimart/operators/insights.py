@@ -289,13 +289,22 @@ def network_hours_by_country(plays_with_show: DataFrame, networks: DataFrame) ->
 
 
 def show_retention(weekly: DataFrame) -> DataFrame:
-    """Per show and week (except the data's last week): viewers and those back next week."""
+    """Per show and week (except the data's last week): viewers and those back next week.
+
+    ``weekly`` has one row per (week, viewer, show). A viewer is back when the
+    next week they watched the show is the following calendar week: a
+    ``lead`` over each (show, viewer) pair's weeks, so weekly viewing is
+    shuffled once and a window holds at most one row per calendar week.
+    """
     last_week = weekly.agg(F.max("week_start")).first()[0]
-    this = weekly.select("show_id", "week_start", "viewer_id").distinct()
-    nxt = this.select("show_id", F.date_sub("week_start", 7).alias("week_start"), "viewer_id", F.lit(1).alias("back"))
-    joined = this.join(nxt, ["show_id", "week_start", "viewer_id"], "left")
-    per = joined.groupBy("show_id", "week_start").agg(
-        F.count(F.lit(1)).alias("viewers"), F.count("back").alias("returning")
+    w = Window.partitionBy("show_id", "viewer_id").orderBy("week_start")
+    flagged = weekly.select(
+        "show_id",
+        "week_start",
+        (F.lead("week_start").over(w) == F.date_add("week_start", 7)).alias("back"),
+    )
+    per = flagged.groupBy("show_id", "week_start").agg(
+        F.count(F.lit(1)).alias("viewers"), F.count_if(F.coalesce("back", F.lit(False))).alias("returning")
     )
     return per.where(F.col("week_start") < F.lit(last_week)).withColumn(
         "rate", F.col("returning").cast("double") / F.col("viewers").cast("double")
