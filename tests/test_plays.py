@@ -82,3 +82,23 @@ def test_a_table_with_another_layout_fails_to_read(spark, scratch):
     )
     with pytest.raises(SchemaMismatch):
         Tables(spark, scratch).play_events()
+
+
+def test_rollups_do_not_depend_on_partitioning_and_agree_per_hour(spark):
+    from pyspark.sql import functions as F
+
+    from audimart.plans.model import Viewership
+    from tests.conftest import data_dir
+
+    m = Viewership.shared(spark, data_dir("sf0.01"))
+    valid = m.valid_plays
+    a = sorted(map(tuple, rollups.view_stats_hourly(valid).collect()))
+    b = sorted(map(tuple, rollups.view_stats_hourly(valid.repartition(13, "viewer_id")).collect()))
+    assert a == b
+    per_hour_stats = rollups.view_stats_hourly(valid).groupBy("dt", "hour").agg(F.sum("views"), F.sum("view_time"))
+    per_hour_users = rollups.user_show_hourly(valid, m.show_lookup).groupBy("dt", "hour").agg(
+        F.sum("views"), F.sum("view_time")
+    )
+    assert sorted(map(tuple, per_hour_stats.collect())) == sorted(map(tuple, per_hour_users.collect()))
+    total = valid.agg(F.count(F.lit(1)), F.sum("view_hours")).first()
+    assert tuple(rollups.view_stats_hourly(valid).agg(F.sum("views"), F.sum("view_time")).first()) == tuple(total)
