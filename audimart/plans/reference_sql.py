@@ -545,6 +545,19 @@ SELECT 'episodes', CAST((SELECT count(*) FROM dim_episode) AS BIGINT), CAST((SEL
        CAST((SELECT count(*) FROM episode_reasons WHERE len(reasons) > 0) AS BIGINT)
 """
 
+SHOW_OVERLAP_COMPONENTS = """
+WITH RECURSIVE aud AS (SELECT DISTINCT show_id, viewer_id FROM known_plays),
+n AS (SELECT show_id, count(*) AS n FROM aud GROUP BY ALL),
+pairs AS (SELECT a.show_id AS x, b.show_id AS y, count(*) AS shared
+          FROM aud a JOIN aud b ON a.viewer_id = b.viewer_id AND a.show_id < b.show_id GROUP BY ALL),
+links AS (SELECT x, y FROM pairs JOIN n nx ON nx.show_id = x JOIN n ny ON ny.show_id = y
+          WHERE shared * 5 >= nx.n + ny.n - shared),
+edges AS (SELECT x AS a, y AS b FROM links UNION ALL SELECT y, x FROM links UNION ALL SELECT show_id, show_id FROM n),
+reach(src, dst) AS (SELECT a, b FROM edges UNION SELECT r.src, e.b FROM reach r JOIN edges e ON e.a = r.dst),
+comp AS (SELECT src AS show_id, min(dst) AS component FROM reach GROUP BY ALL)
+SELECT show_id, component, CAST(count(*) OVER (PARTITION BY component) AS BIGINT) AS size FROM comp
+"""
+
 REPORTS = {
     "scan_play_events": SCAN_PLAY_EVENTS,
     "play_event_rejects": PLAY_EVENT_REJECTS,
@@ -594,6 +607,7 @@ REPORTS = {
     "show_history": SHOW_HISTORY,
     "feed_snapshot_diff": FEED_SNAPSHOT_DIFF,
     "show_audience_overlap": SHOW_AUDIENCE_OVERLAP,
+    "show_overlap_components": SHOW_OVERLAP_COMPONENTS,
 }
 
 # Entry-point jobs whose returned rows equal another query's.
@@ -667,6 +681,8 @@ def reference_sql(name: str) -> str:
     if name in STREAMS:
         return STREAM_RECORDS.strip() + "\n" + STREAMS[name].strip()
     body = (REPORTS.get(name) or JOBS[name]).strip()
+    if body.upper().startswith("WITH RECURSIVE "):
+        return "WITH RECURSIVE " + COMMON.strip() + ",\n" + body[len("WITH RECURSIVE ") :]
     if body.upper().startswith("WITH "):
         return "WITH " + COMMON.strip() + ",\n" + body[5:]
     return "WITH " + COMMON.strip() + "\n" + body
