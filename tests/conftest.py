@@ -14,7 +14,11 @@ from pyspark.sql import SparkSession
 
 
 def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    """The tables of one scale (or the ``odd`` copy with nulls and repeats); skip if absent."""
+    path = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {scale} tables under TEST_DATA_DIR")
+    return path
 
 
 @pytest.fixture(scope="session")

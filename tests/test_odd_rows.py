@@ -8,15 +8,11 @@ import os
 import pytest
 
 from audimart.plans import reports
-
+from tests.conftest import data_dir
 
 
 def _odd_dir():
-    base = os.environ["TEST_DATA_DIR"]
-    path = os.path.join(base, "odd")
-    if not os.path.isdir(path):
-        pytest.skip("no odd-rows copy of the tables next to the scales")
-    return path
+    return data_dir("odd")
 
 
 NAMES = [
