@@ -52,7 +52,8 @@ def viewer_profiles(detail: DataFrame, shows: DataFrame) -> DataFrame:
             F.sum("views").cast("long").alias("views"),
             F.sum("view_time").cast(HOURS_SUM).alias("hours"),
             F.count(F.lit(1)).alias("n_shows"),
-            F.count_distinct("language").alias("n_languages"),
+            # The languages of one viewer's week: a set bounded by the catalogue.
+            F.size(F.collect_set("language")).cast("long").alias("n_languages"),
         )
     )
 
