@@ -104,3 +104,10 @@ def test_hourly_csv_output_equals_parquet(spark, scratch):
     a = _rows(jobs.hourly_view_stats_job(spark, root, os.path.join(scratch, "a"), day="2026-03-02", hour=6, fmt="csv"))
     b = _rows(jobs.hourly_view_stats_job(spark, root, os.path.join(scratch, "b"), day="2026-03-02", hour=6))
     assert a == b and a
+
+
+def test_one_hour_user_show_job_equals_the_report_for_that_hour(spark, scratch):
+    root = data_dir("sf0.01")
+    got = _rows(jobs.hourly_user_show_job(spark, root, scratch, day="2026-03-16", hour=21))
+    want = _rows(reports.user_show_hourly(spark, root).where("dt = DATE'2026-03-16' AND hour = 21"))
+    assert got == want and want
