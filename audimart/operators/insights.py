@@ -114,9 +114,16 @@ def small_loyal_shows(show_viewers: DataFrame) -> DataFrame:
 
 
 def binge_rate(plays_with_show: DataFrame, min_episodes: int = 3) -> DataFrame:
-    """Per show, the share of viewer-days with at least ``min_episodes`` distinct episodes."""
-    eps = _known(plays_with_show).select("show_id", "viewer_id", "view_date", "episode_id").distinct()
-    days = eps.groupBy("show_id", "viewer_id", "view_date").agg(F.count(F.lit(1)).alias("n_eps"))
+    """Per show, the share of viewer-days with at least ``min_episodes`` distinct episodes.
+
+    Distinct episodes per viewer-day are a set built before the shuffle; it
+    holds at most the show's broadcasts of one day.
+    """
+    days = (
+        _known(plays_with_show)
+        .groupBy("show_id", "viewer_id", "view_date")
+        .agg(F.size(F.collect_set("episode_id")).alias("n_eps"))
+    )
     return days.groupBy("show_id").agg(
         F.count(F.lit(1)).alias("viewer_days"),
         F.count_if(F.col("n_eps") >= min_episodes).alias("binge_days"),
