@@ -11,6 +11,7 @@ blocks' partial counts with a map-side combined aggregate.
 
 from __future__ import annotations
 
+from decimal import Decimal
 from fractions import Fraction
 
 import numpy as np
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from audimart.operators.components import connected_components
 from audimart.session import cut_lineage, materialize
 
 # Pairs of shows accumulated per numpy batch inside one block.
@@ -126,36 +128,17 @@ def show_audience_overlap(weekly: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Label each node with the smallest node id reachable from it.
-
-    Min-label propagation over the edge list: each round every node takes the
-    smallest label among itself and its neighbours. Labels are checkpointed
-    every round so the plan stays one round long and lost executors recompute
-    from the last round. Rounds grow with the graph's diameter, not its size.
-    """
-    und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    und = cut_lineage(und.distinct())
-    labels = cut_lineage(nodes.select(F.col("node"), F.col("node").alias("label")))
-    for _ in range(max_rounds):
-        offers = und.join(labels, und["src"] == labels["node"]).select(F.col("dst").alias("node"), "label")
-        best = offers.unionByName(labels).groupBy("node").agg(F.min("label").alias("new_label"))
-        moved = best.join(labels, "node").where(F.col("new_label") < F.col("label"))
-        nxt = cut_lineage(best.withColumnRenamed("new_label", "label"))
-        changed = moved.count()
-        labels = nxt
-        if changed == 0:
-            break
-    return labels
-
-
 def show_overlap_components(plays_with_show: DataFrame, min_jaccard: float = 0.2) -> DataFrame:
     """Clusters of shows linked by audiences with Jaccard ratio at least ``min_jaccard``.
 
     The threshold is compared exactly, as ``shared * q >= union * p`` for
     ``min_jaccard = p / q``, so a ratio of exactly 0.2 links.
     """
-    ratio = Fraction(str(min_jaccard)).limit_denominator(10_000)
+    ratio = Fraction(str(min_jaccard))
+
+    def exact(count, factor: int):
+        return count.cast("decimal(18,0)") * F.lit(Decimal(factor))
+
     audience = (
         plays_with_show.where(F.col("show_id").isNotNull()).select("show_id", "viewer_id").distinct()
     )
@@ -167,7 +150,10 @@ def show_overlap_components(plays_with_show: DataFrame, min_jaccard: float = 0.2
     links = (
         pairs.join(a, "show_a")
         .join(b, "show_b")
-        .where(F.col("shared") * ratio.denominator >= (F.col("na") + F.col("nb") - F.col("shared")) * ratio.numerator)
+        .where(
+            exact(F.col("shared"), ratio.denominator)
+            >= exact(F.col("na") + F.col("nb") - F.col("shared"), ratio.numerator)
+        )
         .select(F.col("show_a").alias("src"), F.col("show_b").alias("dst"))
     )
     labels = connected_components(sizes.select(F.col("show_id").alias("node")), links)
