@@ -49,7 +49,7 @@ def _merge_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             [("keep_id", "first"), ("keep_row", "first"), ("n", "sum")]
         )
         merged = merged.rename_columns([c.removesuffix("_first").removesuffix("_sum") for c in merged.column_names])
-        merged = merged.select(rows.column_names)
+        merged = merged.select(rows.column_names).cast(rows.schema)
         held = merged.slice(merged.num_rows - 1)
         yield from merged.slice(0, merged.num_rows - 1).combine_chunks().to_batches()
     if held is not None:
@@ -90,15 +90,17 @@ def _merged_runs(prints: DataFrame, keep: str) -> DataFrame:
     return runs
 
 
-def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "largest") -> DataFrame:
+def exact_copies(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "largest", row_col: str | None = None
+) -> DataFrame:
     """Per row of ``docs``: which row of its group of identical texts stays.
 
     Returns ``id, digest, row, keep_id, keep_row, group_size, kept``, dropped
     rows included; ``digest`` is the text's SHA-256 in UTF-8. Texts are equal
     when byte for byte the same; a null text counts as empty. The row with the
     ``"largest"`` (or ``"smallest"``) id stays; a null id loses to any other,
-    and of rows that repeat the same id just one stays. ``row`` is the column
-    of that name if ``docs`` has one of unique numbers, else it is drawn here.
+    and of rows that repeat the same id just one stays. ``row`` is ``row_col``,
+    a column of unique numbers, or drawn here if there is none.
     """
     if keep not in ("largest", "smallest"):
         raise ValueError(f"keep must be 'largest' or 'smallest', not {keep!r}")
@@ -108,9 +110,9 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         F.unhex(F.sha2(text, 256)).alias("digest"),
         F.octet_length(text).cast("long").alias("bytes"),
         F.xxhash64(text).alias("second"),
-        *(["row"] if "row" in docs.columns else []),
+        *([F.col(row_col).alias("row")] if row_col else []),
     )
-    prints = materialize(prints, "digests") if "row" in docs.columns else numbered(prints, "row", "digests")
+    prints = materialize(prints, "digests") if row_col else numbered(prints, "row", "digests")
     groups = materialize(_merged_runs(prints, keep), "digest-groups")
     return prints.join(groups.drop("place"), _TEXT).select(
         "id", "digest", "row", "keep_id", "keep_row", F.col("n").alias("group_size"), (F.col("row") == F.col("keep_row")).alias("kept")
@@ -121,6 +123,5 @@ def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """The rows of ``docs`` that :func:`exact_copies` keeps, with their columns unchanged."""
     row = free_name(docs, "row_number")
     stored = numbered(docs, row, "numbered-documents")
-    slim = stored.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(row).alias("row"))
-    stay = exact_copies(slim, "id", "text", keep).where("kept").select(F.col("row").alias(row))
+    stay = exact_copies(stored, id_col, text_col, keep, row).where("kept").select(F.col("row").alias(row))
     return stored.join(stay, row, "left_semi").select(*docs.columns)
