@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from audimart.llm.rows import WORD, free_name
+from audimart.session import materialize
 
 # Slots per size class of a source; each is ordered by one task on its own.
 SLOTS = 64
@@ -75,7 +76,7 @@ def mix_sources(
     keyed = keyed.withColumn(t, F.pmod(F.col(k), F.lit(SLOTS)).cast("int"))
     group = [m, s, c, t]
 
-    slots = keyed.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), F.sum(z).alias("words"))
+    slots = materialize(keyed.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), F.sum(z).alias("words")), "mix-slots")
     classes = slots.groupBy(m, s, c).agg(F.sum("n").alias("n"), F.sum("words").alias("words"))
     sources = classes.groupBy(F.col(m).alias("missing"), F.col(s).alias("source")).agg(F.sum("words").alias("source_size"))
     targets = source_targets(sources, weights, share, most).withColumnsRenamed({"missing": m, "source": s})
