@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audimart.llm import archives, exact_dedup, mixing, pieces
+from audimart.llm import archives, exact_dedup, jaccard_join, mixing, pieces
 from audimart.llm.rows import table
 from audimart.session import run_dir
 
@@ -44,3 +44,10 @@ def page_archives(spark: SparkSession, root: str) -> DataFrame:
     """Write all pages to archives in the shared folder and list the records read back from them."""
     index = archives.write_archives(table(spark, root, "pages"), run_dir(spark, "archives"))
     return archives.read_archives(index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents linked by at least nine tenths of their three-word shingles."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    found = jaccard_join.similar_documents(docs, width=3, per=9, of=10)
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", "kept")
