@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audimart.llm import archives, exact_dedup, jaccard_join, mixing, pieces
+from audimart.llm import archives, exact_dedup, jaccard_join, mixing, pieces, vector_join
 from audimart.llm.rows import table
 from audimart.session import run_dir
 
@@ -51,3 +51,9 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     docs = table(spark, root, "documents").select("doc_id", "text")
     found = jaccard_join.similar_documents(docs, width=3, per=9, of=10)
     return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", "kept")
+
+
+def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Vectors with a cosine of 0.9 or more to others; the one with the smallest id of each group is kept."""
+    found = vector_join.similar_vectors(table(spark, root, "embeddings"), cosine=0.9)
+    return found.select(F.col("id").alias("vec_id"), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
