@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audimart.llm import archives, exact_dedup, jaccard_join, mixing, pieces, vector_join
+from audimart.llm import archives, exact_dedup, jaccard_join, mixing, pieces, quality, vector_join
 from audimart.llm.rows import table
 from audimart.session import run_dir
 
@@ -57,3 +57,20 @@ def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Vectors with a cosine of 0.9 or more to others; the one with the smallest id of each group is kept."""
     found = vector_join.similar_vectors(table(spark, root, "embeddings"), cosine=0.9)
     return found.select(F.col("id").alias("vec_id"), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
+
+
+def _remainder(doc_id, of: int):
+    """A fixed split of documents: CRC-32 of the id as text, modulo ``of``."""
+    return F.crc32(doc_id.cast("string")) % of
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document; a quarter of them is held out of fitting."""
+    scores = quality.quality_scores(
+        table(spark, root, "documents"), table(spark, root, "labels"), may_learn=lambda doc_id: _remainder(doc_id, 4) != 2
+    )
+    return _predictions(scores, F.coalesce(_remainder(F.col("id"), 4) == 2, F.lit(False)))
+
+
+def _predictions(scores: DataFrame, held_out) -> DataFrame:
+    return scores.select(F.col("id").alias("doc_id"), held_out.alias("held_out"), "score", F.when(F.col("score") >= 0.7, 1).otherwise(0).alias("predicted"))
