@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audimart.llm import archives, exact_dedup, jaccard_join, mixing, pieces, quality, vector_join
+from audimart.llm import archives, exact_dedup, jaccard_join, mixing, pieces, quality, toxicity, vector_join
 from audimart.llm.rows import table
 from audimart.session import run_dir
 
@@ -74,3 +74,11 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def _predictions(scores: DataFrame, held_out) -> DataFrame:
     return scores.select(F.col("id").alias("doc_id"), held_out.alias("held_out"), "score", F.when(F.col("score") >= 0.7, 1).otherwise(0).alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document; a third of them is held out of fitting."""
+    scores = toxicity.toxicity_scores(
+        table(spark, root, "documents"), table(spark, root, "labels"), may_learn=lambda doc_id: _remainder(doc_id, 3) != 1
+    )
+    return _predictions(scores, F.coalesce(_remainder(F.col("id"), 3) == 1, F.lit(False)))
