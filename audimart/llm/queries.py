@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audimart.llm import archives, exact_dedup, jaccard_join, mixing, pieces, quality, toxicity, vector_join
+from audimart.llm import archives, exact_dedup, jaccard_join, licences, mixing, perspectives, pieces, quality, toxicity, vector_join
 from audimart.llm.rows import table
 from audimart.session import run_dir
 
@@ -82,3 +82,14 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
         table(spark, root, "documents"), table(spark, root, "labels"), may_learn=lambda doc_id: _remainder(doc_id, 3) != 1
     )
     return _predictions(scores, F.coalesce(_remainder(F.col("id"), 3) == 1, F.lit(False)))
+
+
+def licence_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The licences that each document states, in order of appearance."""
+    found = licences.licence_matches(table(spark, root, "documents").select("doc_id", "text"))
+    return found.select("doc_id", F.transform("licences", lambda x: x["licence"]).alias("licences"), F.size("licences").alias("n_matches"))
+
+
+def rotated_chats(spark: SparkSession, root: str) -> DataFrame:
+    """All conversations, rendered once per participant."""
+    return perspectives.rotate_perspectives(table(spark, root, "conversations")).withColumnRenamed("conversation", "conv_id")

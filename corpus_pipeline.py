@@ -9,16 +9,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from audimart.llm import exact_dedup, mixing, pieces
+from audimart.llm import exact_dedup, jaccard_join, mixing, pieces, quality
 from audimart.llm.rows import table
 from audimart.session import materialize
 
 
+def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Documents that the quality model, fitted on the ``labels`` table, finds good."""
+    return quality.keep_good(docs, table(spark, root, "labels"))
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Of documents with identical texts, the one with the smallest id stays."""
     return exact_dedup.drop_exact_copies(docs, keep="smallest")
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """One document of each group linked by four fifths or more of their five-word shingles stays."""
+    return jaccard_join.drop_near_copies(docs, width=5, per=8, of=10)
+
+
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Take each document as often as its source's target asks, from never to twice."""
     return mixing.take_mix(docs)
@@ -30,7 +40,9 @@ def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 STAGES = [
+    ("quality", keep_good),
     ("exact dedup", drop_copies),
+    ("near dedup", drop_near_copies),
     ("source mixing", mix),
     ("tokenisation", tokenize),
 ]
