@@ -19,8 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from audimart.llm.additive_model import AdditiveModel, fit
-from audimart.llm.rows import free_name, numbered
-from audimart.session import materialize
+from audimart.llm.rows import free_name
 
 # Labelled documents used for fitting at most; they are drawn by a hash of the id.
 FIT_ROWS = 20_000
@@ -79,15 +78,23 @@ def measures(text: str | None) -> list[float]:
     ]
 
 
+def _features(texts: pa.Array) -> np.ndarray:
+    return np.array([measures(t) for t in texts.to_pylist()], np.float64).reshape(-1, len(MEASURES))
+
+
 def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [measures(t) for t in batch.column("text").to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("row"), pa.array(found, pa.list_(pa.float64()))], ["id", "row", "measures"])
+        found = pa.array(_features(batch.column("text")).tolist(), pa.list_(pa.float64()))
+        yield pa.RecordBatch.from_arrays([batch.column("id"), found], ["id", "measures"])
 
 
-def _fitted(measured: DataFrame, labels: DataFrame, may_learn) -> AdditiveModel:
-    known = labels.select("id", "label").where("id is not null and label is not null").groupBy("id").agg(F.max("label").alias("label"))
-    rows = measured.where(may_learn(F.col("id"))).join(known, "id").orderBy(F.xxhash64("id"), "row").limit(FIT_ROWS).select("measures", "label").toArrow()
+def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, may_learn) -> AdditiveModel:
+    """The model fitted on at most :data:`FIT_ROWS` labelled documents; only their measures reach the driver."""
+    known = labels.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).alias("label"))
+    known = known.where("id is not null and label is not null").groupBy("id").agg(F.max("label").alias("label"))
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where(may_learn(F.col("id")))
+    rows = texts.mapInArrow(_measured, "id long, measures array<double>").join(known, "id")
+    rows = rows.orderBy(F.xxhash64("id"), "id", "measures").limit(FIT_ROWS).select("measures", "label").toArrow()
     features = np.array(rows.column("measures").to_pylist(), np.float64).reshape(-1, len(MEASURES))
     return fit(features, rows.column("label").to_numpy().astype(np.int64))
 
@@ -98,34 +105,32 @@ def quality_scores(
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "quality",
+    score_col: str = "score",
     may_learn=lambda doc_id: F.lit(True),
-    row_col: str | None = None,
 ) -> DataFrame:
-    """``id, row, score`` per row of ``docs``; higher scores mean label 1 is likelier.
+    """``docs`` with a column ``score_col``; higher scores mean label 1 is likelier.
 
     ``labels`` has the same id column and ``label_col`` with 0 and 1; rows with
     a null are ignored. ``may_learn`` turns the id column into a condition for
     rows whose label may be used. Null and empty texts are scored like any
-    other. Without any label all scores are one half.
+    other. Without any label all scores are one half. A column of ``docs``
+    named ``score_col`` is an error.
     """
-    rows = docs.select(
-        F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), (F.col(row_col) if row_col else F.lit(0)).cast("long").alias("row")
-    )
-    measured = rows.mapInArrow(_measured, "id long, row long, measures array<double>")
-    measured = materialize(measured, "text-measures") if row_col else numbered(measured.drop("row"), "row", "text-measures")
-    model = _fitted(measured, labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")), may_learn)
+    if score_col.lower() in (c.lower() for c in docs.columns):
+        raise ValueError(f"documents already have a column {score_col!r}")
+    model = fit_quality(docs, labels, id_col, text_col, label_col, may_learn)
+    names = docs.columns
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            features = np.array(batch.column("measures").to_pylist(), np.float64).reshape(-1, len(MEASURES))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("row"), pa.array(model.score(features))], ["id", "row", "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(model.score(_features(batch.column(text_col))))], [*names, score_col])
 
-    return measured.select("id", "row", "measures").mapInArrow(scored, "id long, row long, score double")
+    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema), f"`{score_col}` double"])
+    return docs.mapInArrow(scored, schema)
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, least: float = 0.5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that score at least ``least``, with their columns unchanged."""
-    row = free_name(docs, "row_number")
-    stored = numbered(docs, row, "numbered-documents")
-    good = quality_scores(stored, labels, id_col, text_col, row_col=row).where(F.col("score") >= least).select(F.col("row").alias(row))
-    return stored.join(good, row, "left_semi").select(*docs.columns)
+    score = free_name(docs, "score")
+    scored = quality_scores(docs, labels, id_col, text_col, score_col=score)
+    return scored.where(F.col(score) >= least).select(*docs.columns)

@@ -66,10 +66,9 @@ def _remainder(doc_id, of: int):
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document; a quarter of them is held out of fitting."""
-    scores = quality.quality_scores(
-        table(spark, root, "documents"), table(spark, root, "labels"), may_learn=lambda doc_id: _remainder(doc_id, 4) != 2
-    )
-    return _predictions(scores, F.coalesce(_remainder(F.col("id"), 4) == 2, F.lit(False)))
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    scores = quality.quality_scores(docs, table(spark, root, "labels"), may_learn=lambda doc_id: _remainder(doc_id, 4) != 2)
+    return _predictions(scores.withColumnRenamed("doc_id", "id"), F.coalesce(_remainder(F.col("id"), 4) == 2, F.lit(False)))
 
 
 def _predictions(scores: DataFrame, held_out) -> DataFrame:
