@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from audimart.schemas import HOURS
 
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def _c(col: Column | str) -> Column:
@@ -30,7 +30,7 @@ def parse_hours(text: Column | str) -> Column:
     big-decimal arithmetic per row); anything too large for it is far too
     large for ``decimal(8,2)`` too.
     """
-    cut = F.regexp_extract(F.trim(_c(text)), r"^([0-9]+(?:\.[0-9]{1,3})?)[0-9]*$", 1)
+    cut = F.regexp_extract(F.trim(_c(text)), r"^([0-9]+(?:\.[0-9]{1,3})?)[0-9]*\z", 1)
     return F.round(cut.try_cast("decimal(18,3)"), 2).try_cast(HOURS)
 
 
@@ -91,12 +91,13 @@ def tenths_half_up(numerator: Column, denominator: Column) -> Column:
 
     Both arguments are non-negative integers; the rounding is done in integer
     arithmetic, ``(20a + b) div 2b`` tenths, so no floating point or double
-    rounding can move a value across a half.
+    rounding can move a value across a half. Null where the result has more
+    than three digits before the point.
     """
     n = numerator.cast("long") * 20 + denominator.cast("long")
     d = denominator.cast("long") * 2
     tenths = ((n - F.pmod(n, d)) / d).cast("long")
-    return (tenths.cast("decimal(20,0)") / 10).cast("decimal(4,1)")
+    return (tenths.cast("decimal(20,0)") / 10).try_cast("decimal(4,1)")
 
 
 def to_cents(hours: Column | str) -> Column:

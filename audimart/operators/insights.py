@@ -287,12 +287,17 @@ def network_hours_by_country(plays_with_show: DataFrame, networks: DataFrame) ->
         "show_id", "network_id", F.when(F.col("network_id").isNotNull(), F.col("network_name")).alias("network_name")
     )
     tagged = per_viewer.join(checked_broadcast(net), "show_id", "left")
-    per_net_viewer = tagged.groupBy("network_id", "network_name", "country", "viewer_id").agg(
+    # A renamed network stays one row per country; every row takes the name that sorts last.
+    names = net.where(F.col("network_id").isNotNull()).groupBy("network_id").agg(F.max("network_name").alias("network_name"))
+    per_net_viewer = tagged.groupBy("network_id", "country", "viewer_id").agg(
         F.sum("views").alias("views"), _hours("hours").alias("hours")
     )
-    return per_net_viewer.groupBy("network_id", "network_name", "country").agg(
+    per_net = per_net_viewer.groupBy("network_id", "country").agg(
         F.sum("views").cast("long").alias("views"), _hours("hours").alias("hours"), F.count(F.lit(1)).alias("viewers")
     )
+    return per_net.join(checked_broadcast(names), "network_id", "left").select(
+        "network_id", "network_name", "country", "views", "hours", "viewers"
+    )
 
 
 def show_retention(weekly: DataFrame) -> DataFrame:

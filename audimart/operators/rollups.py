@@ -51,9 +51,14 @@ def user_show_hourly(plays: DataFrame, lookup: DataFrame) -> DataFrame:
     """
     day_map = lookup.select("dt", F.col("id").alias("episode_id"), "show")
     joined = join_dimension(plays, day_map, ["dt", "episode_id"], "left")
-    return joined.groupBy(
-        "dt", "hour", F.col("view_date").alias("date"), F.col("viewer_id").alias("user"), "show"
-    ).agg(*_measures(), F.max("country").alias("country"))
+    group = ["dt", "hour", "date", "user", "show"]
+    joined = joined.withColumnsRenamed({"view_date": "date", "viewer_id": "user"})
+    # Summed per country first, so that only sums are sorted to find the greatest one, not plays.
+    return joined.groupBy(*group, "country").agg(*_measures()).groupBy(*group).agg(
+        F.sum("views").cast("long").alias("views"),
+        F.sum("view_time").cast(HOURS_SUM).alias("view_time"),
+        F.max("country").alias("country"),
+    )
 
 
 def daily_views(plays: DataFrame, episodes: DataFrame) -> tuple[DataFrame, DataFrame]:

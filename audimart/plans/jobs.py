@@ -21,6 +21,7 @@ from audimart.operators import audience, dimensions, plays, rollups, schedule
 from audimart.plans.model import Viewership
 from audimart.sources.sinks import (
     VersionedStore,
+    empty_partitions,
     fingerprint,
     partition_path,
     read_files,
@@ -269,9 +270,11 @@ def load_dimensions(store: VersionedStore, shows: DataFrame, episodes: DataFrame
     spark = store.spark
     ok_shows, bad_shows = dimensions.conform(shows, dimensions.show_reasons())
     ok_eps, bad_eps = dimensions.conform(episodes, dimensions.episode_reasons())
-    bad_shows.select(F.lit("show").alias("entity"), "dt", "id", "reasons").unionByName(
+    bad = bad_shows.select(F.lit("show").alias("entity"), "dt", "id", "reasons").unionByName(
         bad_eps.select(F.lit("episode").alias("entity"), "dt", "id", "reasons")
-    ).write.mode("append").parquet(quarantine)
+    )
+    write_partitions(bad, quarantine, ["dt"])
+    empty_partitions(bad, shows.select("dt").union(episodes.select("dt")), quarantine, "dt")
     rejected = {"shows": bad_shows.count(), "episodes": bad_eps.count(), "show_types": 0}
 
     report = []
@@ -315,13 +318,13 @@ def load_dimensions_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weekly_audience_job(
-    spark: SparkSession, root: str, out: str, week=None, late_days: int = 28
+    spark: SparkSession, root: str, out: str, week=None, late_days: int | None = None
 ) -> DataFrame:
     """Build weekly viewing, profiles and the show-viewers fact for week ``week`` (a Monday).
 
     Plays viewed in the week are read from the receipt partitions of the week
-    and the ``late_days`` after it, so late plays count in the week they were
-    watched. Without ``week`` every week is rebuilt in one pass. Each output is
+    and all later ones, so late plays count in the week they were watched;
+    ``late_days`` limits how many days after the week are read. Without ``week`` every week is rebuilt in one pass. Each output is
     written partitioned by week_start, replacing only the weeks built.
     """
     m = Viewership.shared(spark, root)
@@ -329,9 +332,9 @@ def weekly_audience_job(
         monday = date.fromisoformat(str(week))
         if monday.weekday() != 0:
             raise ValueError(f"{monday} is not a Monday")
-        events = m.tables.play_events().where(
-            F.col("dt").between(F.lit(monday), F.lit(monday + timedelta(days=7 + late_days)))
-        )
+        events = m.tables.play_events().where(F.col("dt") >= F.lit(monday))
+        if late_days is not None:
+            events = events.where(F.col("dt") <= F.lit(monday + timedelta(days=7 + late_days)))
         plays_in_week = plays.valid_plays(events).where(
             F.col("view_date").between(F.lit(monday), F.lit(monday + timedelta(days=6)))
         )
@@ -340,9 +343,15 @@ def weekly_audience_job(
         pws = m.plays_with_show
     detail = audience.weekly_detail(pws).persist()
     try:
-        write_partitions(audience.user_show_weekly(detail), f"{out}/user_show_weekly", ["week_start"])
-        write_partitions(audience.viewer_profiles(detail, m.current_shows), f"{out}/viewer_profiles", ["week_start"])
-        write_partitions(audience.show_viewers(detail, m.current_shows), f"{out}/show_viewers", ["week_start"])
+        for name, rows in (
+            ("user_show_weekly", audience.user_show_weekly(detail)),
+            ("viewer_profiles", audience.viewer_profiles(detail, m.current_shows)),
+            ("show_viewers", audience.show_viewers(detail, m.current_shows)),
+        ):
+            if week is None:
+                write_partitions(rows, f"{out}/{name}", ["week_start"])
+            else:  # Replaced even if the week has become empty.
+                replace_partition(rows, f"{out}/{name}", week_start=monday)
     finally:
         detail.unpersist()
     result = spark.read.parquet(f"{out}/show_viewers")
@@ -365,6 +374,9 @@ def daily_views_job(spark: SparkSession, root: str, out: str) -> DataFrame:
     fact, rejects = Viewership.shared(spark, root).daily_views_and_rejects
     write_partitions(fact, f"{out}/daily_views", ["viewdate"])
     write_partitions(rejects, f"{out}/quarantine/daily_views", ["view_date"])
+    # Plays whose broadcast has become known are in the fact now, and no longer rejected.
+    covered = fact.select(F.col("viewdate").alias("view_date"))
+    empty_partitions(rejects, covered, f"{out}/quarantine/daily_views", "view_date")
     return spark.read.parquet(f"{out}/daily_views").select(
         "viewdate", "episode", "show_id", "country", "views", "hours_watched", "view_time"
     )
@@ -515,12 +527,17 @@ def mart_jdbc_query(spark: SparkSession, root: str) -> DataFrame:
 def scan_play_events_job(spark: SparkSession, root: str, quarantine: str, day=None, hour=None) -> DataFrame:
     """Valid plays of the requested partitions (all when not given); rejects go to ``quarantine``.
 
-    Rejected rows keep their raw values, hour and reason, partitioned by
-    receipt date (a rerun replaces the dates it read).
+    Rejected rows keep their raw values and reason, partitioned by receipt date
+    and hour. A run for one hour replaces that hour, even if nothing is
+    rejected any more, and leaves the others alone.
     """
     session.configure(spark)
     events = Tables(spark, root).play_events(day, hour)
-    write_partitions(plays.play_rejects(events), quarantine, ["dt"])
+    rejects = plays.play_rejects(events)
+    if day is not None and hour is not None:
+        replace_partition(rejects, quarantine, dt=day, hour=hour)
+    else:
+        write_partitions(rejects, quarantine, ["dt", "hour"])
     return plays.valid_plays(events)
 
 

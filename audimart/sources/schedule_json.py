@@ -20,13 +20,19 @@ from audimart.sources.sinks import write_partitions
 
 
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
-    """Rows of every landed snapshot under ``path`` in the feed table's layout."""
+    """Rows of every landed snapshot under ``path`` in the feed table's layout.
+
+    A file that is no whole JSON array (cut short, or an error page) stops the
+    read with its name, instead of passing for a day without broadcasts.
+    """
+    elements = T.ArrayType(schemas.SCHEDULE_ELEMENT)
+    broken = F.raise_error(F.concat(F.lit("no schedule snapshot: "), F.input_file_name())).cast(elements)
     raw = spark.read.text(path, wholetext=True)
     if "dt" not in raw.columns:
         raise ValueError(f"{path}: snapshot files must sit in dt=YYYY-MM-DD folders")
     parsed = raw.select(
         F.col("dt").cast("date").alias("dt"),
-        F.posexplode(F.from_json("value", T.ArrayType(schemas.SCHEDULE_ELEMENT))).alias("feed_pos", "e"),
+        F.posexplode(F.coalesce(F.from_json("value", elements), broken)).alias("feed_pos", "e"),
     )
     return parsed.select("dt", F.col("feed_pos").cast("int"), "e.*").select(
         *[f.name for f in schemas.SCHEDULE_FEED.fields]

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import functions as F
@@ -48,9 +49,10 @@ def fingerprint(df: DataFrame) -> tuple:
     """Row count and the sum of row hashes: equal for tables holding the same rows.
 
     Order-independent and computed in one aggregate pass, so comparing two
-    tables needs no shuffle.
+    tables needs no shuffle. The hash skips nulls, so each column's null flag
+    is hashed with it: a value that moves to another column changes the result.
     """
-    row = df.select(F.xxhash64(*df.columns).cast("decimal(38,0)").alias("h")).agg(
+    row = df.select(F.xxhash64(*df.columns, *(F.col(f"`{c}`").isNull() for c in df.columns)).cast("decimal(38,0)").alias("h")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("h").alias("s")
     ).first()
     return row["n"], row["s"]
@@ -79,6 +81,23 @@ def replace_partition(df: DataFrame, root: str, fmt: str = "parquet", **values)
     return path
 
 
+def empty_partitions(rows: DataFrame, covered: DataFrame, root: str, column: str, fmt: str = "parquet") -> None:
+    """Empty the stored partitions that a run covered but has no rows for any more.
+
+    ``rows`` is what the run wrote under ``root``, partitioned by ``column``;
+    ``covered`` holds the values of ``column`` that the run is answerable for.
+    """
+    try:
+        stored = rows.sparkSession.read.format(fmt).load(root).select(column)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return
+    stale = stored.distinct().join(covered.select(column), column, "left_semi").join(rows.select(column), column, "left_anti")
+    for row in stale.collect():
+        replace_partition(rows.limit(0), root, fmt, **{column: row[0]})
+
+
 def read_files(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Read a dataset written by these writers with an explicit schema.
 
@@ -111,7 +130,9 @@ class VersionedStore:
     def _log(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(VERSION_LOG_SCHEMA).parquet(self.log_path)
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def current_version(self, table: str) -> int | None:
