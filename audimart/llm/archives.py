@@ -209,4 +209,6 @@ def read_archives(index: DataFrame) -> DataFrame:
                 found = (_parse(data[r["record_offset"] : r["record_offset"] + r["record_bytes"]]) for r in row["records"])
                 yield pa.RecordBatch.from_pylist([dict(zip(names, r, strict=True)) for r in found], schema)
 
-    return frames.mapInArrow(read, _RECORD)
+    # The list of frames is short but stands for much data: it is dealt to all tasks.
+    parts = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return frames.repartition(parts, "bundle", "frame_offset").mapInArrow(read, _RECORD)
