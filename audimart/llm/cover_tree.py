@@ -27,13 +27,14 @@ def centres(vectors: np.ndarray) -> np.ndarray:
     for level, radius in enumerate(RADII):
         below = []
         for part in parts:
-            left = part
-            while len(left):
-                near = 2 - 2 * (vectors[left] @ vectors[left[0]]) <= radius * radius
-                near[0] = True
-                out[left[near], level] = left[0]
-                below.append(left[near])
-                left = left[~near]
+            own, left = vectors[part], np.ones(len(part), bool)
+            while left.any():
+                head = int(left.argmax())
+                near = left & (own @ own[head] >= 1 - radius * radius / 2)
+                near[head] = True
+                out[part[near], level] = part[head]
+                below.append(part[near])
+                left &= ~near
         parts = below
     return out
 
@@ -103,11 +104,14 @@ def near_pairs(one: tuple[np.ndarray, np.ndarray], two: tuple[np.ndarray, np.nda
             for x, y in _below(a, b, i, j):
                 yield from descend(depth + 1, x, y)
 
-    # The top levels meet as one matrix product, a block of rows at a time.
-    a, b = levels_a[0], levels_b[0]
+    # The first level to meet is the deepest one with hardly more node pairs than the top: where vectors have no
+    # structure, wide balls rule nothing out. It meets as matrix products, a block of rows at a time.
+    sizes = [len(a.centre) * len(b.centre) for a, b in zip(levels_a, levels_b, strict=True)]
+    depth = max(k for k, size in enumerate(sizes) if size <= 4 * sizes[0])
+    a, b = levels_a[depth], levels_b[depth]
     for start in range(0, len(a.centre), 512):
-        rows = slice(start, start + 512)
-        apart = np.sqrt(np.maximum(0, 2 - 2 * (a.centre[rows] @ b.centre.T)))
-        i, j = np.nonzero(apart <= a.radius[rows, None] + b.radius[None, :] + distance + 1e-6)
+        after = start if two is None else 0
+        most = a.radius[start : start + 512] + b.radius[after:].max() + distance + 1e-6
+        i, j = np.nonzero(a.centre[start : start + 512] @ b.centre[after:].T >= (1 - most * most / 2)[:, None])
         if len(i):
-            yield from descend(0, i + start, j)
+            yield from descend(depth, i + start, j + after)

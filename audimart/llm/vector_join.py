@@ -129,7 +129,8 @@ def _links_of_length(rows: DataFrame, count: int, cosine: float) -> DataFrame:
 
     def met(tile: pa.Table) -> pa.Table:
         ids, block = tile.column("row").to_numpy(), tile.column("block").to_numpy()
-        values, path = _unit(tile.column("vector")), np.array(tile.column("path").to_pylist(), np.int64)
+        values = _unit(tile.column("vector"))
+        path = tile.column("path").combine_chunks().flatten().to_numpy().reshape(len(values), -1)
         first = np.flatnonzero(block == block.min())
         second = np.flatnonzero(block != block.min())
         same = tile.column("a")[0].as_py() == tile.column("b")[0].as_py()
