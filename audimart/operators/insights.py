@@ -199,9 +199,8 @@ def show_period_reach(plays_with_show: DataFrame) -> DataFrame:
     )
 
 
-def unknown_episode_plays(plays_with_show: DataFrame) -> DataFrame:
-    """Per view date, valid plays of episodes in no feed snapshot and no mart row."""
-    unknown = plays_with_show.where(F.col("show_id").isNull())
+def unknown_episode_plays(unknown: DataFrame) -> DataFrame:
+    """Per view date, the ``unknown`` plays: valid ones of episodes in no feed snapshot and no mart row."""
     per_ep = unknown.groupBy("view_date", "episode_id").agg(F.count(F.lit(1)).alias("plays"), _hours().alias("hours"))
     return per_ep.groupBy("view_date").agg(
         F.sum("plays").cast("long").alias("plays"),

@@ -29,7 +29,7 @@ from audimart.sources.sinks import (
     write_partitions,
     writer,
 )
-from audimart.sources.tables import Tables
+from audimart.sources.tables import Tables, received
 
 # -- hourly roll-ups ---------------------------------------------------------
 
@@ -60,10 +60,9 @@ HOURLY_SCHEMAS = {
 }
 
 
-def _hourly(spark, root, out, name, day, hour, build, fmt="parquet") -> DataFrame:
+def _hourly(spark, root, out, name, day, hour, build, fmt="parquet", events=None) -> DataFrame:
     session.configure(spark)
-    tables = Tables(spark, root)
-    events = tables.play_events(day, hour)
+    events = Tables(spark, root).play_events(day, hour) if events is None else received(events, day, hour)
     _write_scope(plays.play_rejects(events), f"{out}/quarantine/play_events", day, hour)
     result = build(plays.valid_plays(events))
     _write_scope(result, f"{out}/{name}", day, hour, fmt)
@@ -88,21 +87,23 @@ def _write_scope(df: DataFrame, path: str, day, hour, fmt: str = "parquet") -> D
 
 
 def hourly_view_stats_job(
-    spark: SparkSession, root: str, out: str, day=None, hour=None, fmt: str = "parquet"
+    spark: SparkSession, root: str, out: str, day=None, hour=None, fmt: str = "parquet", events: DataFrame | None = None
 ) -> DataFrame:
     """Roll one landed hour (or, without ``day``, every landed hour) up by date, episode, country.
 
     ``fmt`` is ``parquet`` or headed ``csv``; an hour is one file either way.
+    ``events`` replaces the stored play events, for example with landed stream
+    rows or CSV files.
     """
-    return _hourly(spark, root, out, "view_stats", day, hour, rollups.view_stats_hourly, fmt).select(
+    return _hourly(spark, root, out, "view_stats", day, hour, rollups.view_stats_hourly, fmt, events).select(
         *VIEW_STATS_COLUMNS
     )
 
 
 def hourly_user_show_job(
-    spark: SparkSession, root: str, out: str, day=None, hour=None, fmt: str = "parquet"
+    spark: SparkSession, root: str, out: str, day=None, hour=None, fmt: str = "parquet", events: DataFrame | None = None
 ) -> DataFrame:
-    """Roll one landed hour up by date, viewer and show, with the lookup of its receipt date."""
+    """Roll one landed hour up by date, viewer and show, with the lookup of its receipt date; ``events`` as above."""
     model = Viewership.shared(spark, root)
     if day is None:
         lookup = model.show_lookup
@@ -111,7 +112,7 @@ def hourly_user_show_job(
         snapshot = model.feed.where(F.col("dt") == F.lit(day).cast("date"))
         lookup = schedule.show_lookup(schedule.day_broadcasts(snapshot))
     return _hourly(
-        spark, root, out, "user_show", day, hour, lambda p: rollups.user_show_hourly(p, lookup), fmt
+        spark, root, out, "user_show", day, hour, lambda p: rollups.user_show_hourly(p, lookup), fmt, events
     ).select(*USER_SHOW_COLUMNS)
 
 

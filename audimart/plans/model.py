@@ -39,14 +39,10 @@ class Viewership:
 
         The stored dimensions derive from the schedule feed and the mart's
         dimension tables only, so the key includes their current data files
-        (a handful): a changed feed or dimension gives a fresh model. Play
+        (a handful) with size and time of change: a changed feed or dimension gives a fresh model. Play
         events are never listed here; every query reads them afresh.
         """
-        tables = Tables(spark, root)
-        listing = hashlib.sha256()
-        for name in DIMENSION_SOURCES:
-            for f in sorted(tables.input_files(name)):
-                listing.update(f.encode())
+        listing = hashlib.sha256(repr(Tables(spark, root).file_states(DIMENSION_SOURCES)).encode())
         key = (spark.sparkContext.applicationId, root, listing.hexdigest())
         model = cls._shared.get(key)
         if model is None:

@@ -196,7 +196,7 @@ def show_period_reach(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unknown_episode_plays(spark: SparkSession, root: str) -> DataFrame:
-    return insights.unknown_episode_plays(_m(spark, root).plays_with_show)
+    return insights.unknown_episode_plays(_m(spark, root).daily_views_and_rejects[1])
 
 
 def catch_up_share(spark: SparkSession, root: str) -> DataFrame:

@@ -67,6 +67,35 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, what: str |
     return df
 
 
+def received(events: DataFrame, dt: date | str | None = None, hour: int | None = None) -> DataFrame:
+    """The ``events`` of one receipt date and hour, or all where these are not given."""
+    if dt is not None:
+        events = events.where(F.col("dt") == F.lit(dt).cast("date"))
+    if hour is not None:
+        events = events.where(F.col("hour") == F.lit(int(hour)))
+    return events
+
+
+def read_play_csv(spark: SparkSession, path: str, dt: date | str | None = None, hour: int | None = None) -> DataFrame:
+    """Play events from headed CSV files, with the columns of the stored table.
+
+    Files are headed ``episode_id,view_date,country,view_hours,viewer_id``;
+    other headings fail the job. The receipt date and hour come from ``dt=``
+    and ``hour=`` folders under ``path``, or from the arguments for the files
+    of a single hour; ``received_ts`` is null. Values that do not fit their
+    column are null too, so the checks of play events reject those rows.
+    """
+    kinds = {f.name: f.dataType for f in schemas.PLAY_EVENTS}
+    names = ["episode_id", "view_date", "country", "view_hours", "viewer_id"]
+    if dt is None:
+        names += ["dt", "hour"]
+    schema = T.StructType([T.StructField(n, kinds[n]) for n in names])
+    rows = spark.read.schema(schema).options(header="true", enforceSchema="false").csv(path)
+    if dt is not None:
+        rows = rows.withColumns({"dt": F.lit(dt).cast("date"), "hour": F.lit(hour).cast("int")})
+    return rows.withColumn("received_ts", F.lit(None).cast("timestamp")).select(*kinds)
+
+
 class Tables:
     """The tables of one data folder, read with their fixed schemas."""
 
@@ -87,6 +116,14 @@ class Tables:
         except AnalysisException:
             return []
 
+    def file_states(self, names: list[str]) -> list[tuple]:
+        """Path, size and modification time of each data file now stored for the named tables."""
+        paths = [self.path(name) for name in names if self.input_files(name)]
+        if not paths:
+            return []
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+        return sorted(tuple(r) for r in files.select("path", "length", "modificationTime").collect())
+
     def play_events(self, dt: date | str | None = None, hour: int | None = None) -> DataFrame:
         """Landed play events, optionally only one receipt date and hour.
 
@@ -94,12 +131,7 @@ class Tables:
         ``dt=.../hour=...`` is pruned to one partition and a single file is
         pruned by row-group statistics.
         """
-        df = self.read("play_events")
-        if dt is not None:
-            df = df.where(F.col("dt") == F.lit(dt).cast("date"))
-        if hour is not None:
-            df = df.where(F.col("hour") == F.lit(int(hour)))
-        return df
+        return received(self.read("play_events"), dt, hour)
 
     def play_stream(self) -> DataFrame:
         return self.read("play_stream")
