@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from audimart.llm.recurrent_model import RecurrentModel
+from audimart.session import materialize
 
 # Labelled documents of each label used for fitting at most, drawn by a hash of
 # the id, and the longest text among them in bytes. Scoring has no such limits.
@@ -22,13 +23,14 @@ BATCH_CHARS = 3_000_000
 
 
 def _sample(docs: DataFrame, labels: DataFrame, may_learn) -> tuple[list[str], np.ndarray]:
+    """Texts and labels for fitting. Documents are drawn by id and digest, so only the drawn texts leave the scan."""
     known = labels.where("id is not null and label is not null").groupBy("id").agg(F.max("label").alias("label"))
-    rows = docs.where(may_learn(F.col("id")) & (F.octet_length("text") <= FIT_BYTES)).join(known, "id")
-    texts, values = [], []
-    for value in (0, 1):
-        part = rows.where(F.col("label") == value).orderBy(F.xxhash64("id"), "text").limit(FIT_ROWS).select("text").toArrow()
-        texts += part.column("text").to_pylist()
-        values += [value] * part.num_rows
+    short = docs.where(may_learn(F.col("id")) & (F.octet_length("text") <= FIT_BYTES)).withColumn("digest", F.xxhash64("text"))
+    keys = materialize(short.select("id", "digest").join(known, "id").distinct(), "labelled-keys")
+    drawn = [keys.where(F.col("label") == value).orderBy(F.xxhash64("id"), "digest").limit(FIT_ROWS) for value in (0, 1)]
+    rows = short.join(F.broadcast(drawn[0].union(drawn[1])), ["id", "digest"]).dropDuplicates(["id", "digest"])
+    rows = rows.orderBy("label", F.xxhash64("id"), "digest").select("text", "label").toArrow()
+    texts, values = rows.column("text").to_pylist(), rows.column("label").to_pylist()
     order = np.random.default_rng(3).permutation(len(texts))
     return [texts[i] for i in order], np.array(values, np.int64)[order]
 
