@@ -15,6 +15,7 @@ from audimart.functions.columns import daypart, unpack_genres, week_start
 from audimart.operators.common import global_rank, rank_within
 from audimart.operators.joins import checked_broadcast
 from audimart.schemas import HOURS_SUM
+from audimart.session import materialize
 
 
 def _known(plays_with_show: DataFrame) -> DataFrame:
@@ -114,16 +115,9 @@ def small_loyal_shows(show_viewers: DataFrame) -> DataFrame:
 
 
 def binge_rate(plays_with_show: DataFrame, min_episodes: int = 3) -> DataFrame:
-    """Per show, the share of viewer-days with at least ``min_episodes`` distinct episodes.
-
-    Distinct episodes per viewer-day are a set built before the shuffle; it
-    holds at most the show's broadcasts of one day.
-    """
-    days = (
-        _known(plays_with_show)
-        .groupBy("show_id", "viewer_id", "view_date")
-        .agg(F.size(F.collect_set("episode_id")).alias("n_eps"))
-    )
+    """Per show, the share of viewer-days with at least ``min_episodes`` distinct episodes."""
+    watched = _known(plays_with_show).select("show_id", "viewer_id", "view_date", "episode_id").distinct()
+    days = watched.groupBy("show_id", "viewer_id", "view_date").agg(F.count("episode_id").alias("n_eps"))
     return days.groupBy("show_id").agg(
         F.count(F.lit(1)).alias("viewer_days"),
         F.count_if(F.col("n_eps") >= min_episodes).alias("binge_days"),
@@ -152,16 +146,25 @@ def weeks_present(df: DataFrame) -> list:
     return [r[0] for r in df.select("week_start").distinct().orderBy("week_start").collect()]
 
 
-def _every_week(df: DataFrame, ids: DataFrame, id_col: str, weeks: list) -> DataFrame:
+def stored_weekly_hours(weekly: DataFrame) -> DataFrame:
+    """Hours (``view_time``) per show and week, computed once and kept in the shared folder.
+
+    Reports that also need the list of weeks or shows take it from these few
+    rows instead of going over all plays again.
+    """
+    hours = weekly.groupBy("show_id", "week_start").agg(_hours("view_time").alias("view_time"))
+    return materialize(hours, "weekly-hours")
+
+
+def _every_week(ids: DataFrame, id_col: str, weeks: list) -> DataFrame:
     """``ids`` paired with every week in ``weeks`` (a short literal list)."""
     return ids.select(id_col, F.explode(F.array(*[F.lit(w) for w in weeks])).alias("week_start"))
 
 
 def cancellation_impact(show_viewers: DataFrame, weekly: DataFrame, shows: DataFrame) -> DataFrame:
     """Per week and catalogue show: hours, reach and sole viewers; unwatched shows get zeros."""
-    weeks = weeks_present(show_viewers)
-    grid = _every_week(show_viewers, shows.select(F.col("id").alias("show_id")).distinct(), "show_id", weeks)
-    hours = weekly.groupBy("week_start", "show_id").agg(_hours("view_time").alias("hours"))
+    hours = stored_weekly_hours(weekly).withColumnRenamed("view_time", "hours")
+    grid = _every_week(shows.select(F.col("id").alias("show_id")).distinct(), "show_id", weeks_present(hours))
     reach = show_viewers.groupBy("week_start", "show_id").agg(
         F.sum("viewer_count").cast("long").alias("viewers"), F.sum("vss").cast("long").alias("sole_viewers")
     )
@@ -231,9 +234,8 @@ def catch_up_share(plays_with_show: DataFrame, episodes: DataFrame) -> DataFrame
 
 def show_weekly_trend(weekly: DataFrame) -> DataFrame:
     """Week-over-week change of each show's hours, every show against every week."""
-    weeks = weeks_present(weekly)
-    hours = weekly.groupBy("show_id", "week_start").agg(_hours("view_time").alias("hours"))
-    grid = _every_week(weekly, weekly.select("show_id").distinct(), "show_id", weeks)
+    hours = stored_weekly_hours(weekly).withColumnRenamed("view_time", "hours")
+    grid = _every_week(hours.select("show_id").distinct(), "show_id", weeks_present(hours))
     filled = grid.join(hours, ["show_id", "week_start"], "left").withColumn(
         "hours", F.coalesce("hours", F.lit(0).cast(HOURS_SUM))
     )
@@ -307,7 +309,6 @@ def show_retention(weekly: DataFrame) -> DataFrame:
     ``lead`` over each (show, viewer) pair's weeks, so weekly viewing is
     shuffled once and a window holds at most one row per calendar week.
     """
-    last_week = weekly.agg(F.max("week_start")).first()[0]
     w = Window.partitionBy("show_id", "viewer_id").orderBy("week_start")
     flagged = weekly.select(
         "show_id",
@@ -317,6 +318,8 @@ def show_retention(weekly: DataFrame) -> DataFrame:
     per = flagged.groupBy("show_id", "week_start").agg(
         F.count(F.lit(1)).alias("viewers"), F.count_if(F.coalesce("back", F.lit(False))).alias("returning")
     )
+    per = materialize(per, "returning-viewers")
+    last_week = per.agg(F.max("week_start")).first()[0]
     return per.where(F.col("week_start") < F.lit(last_week)).withColumn(
         "rate", F.col("returning").cast("double") / F.col("viewers").cast("double")
     )

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from audimart.operators.components import connected_components
-from audimart.session import cut_lineage, materialize
+from audimart.session import materialize
 
 # Pairs of shows accumulated per numpy batch inside one block.
 _PAIR_BATCH = 2_000_000
@@ -166,38 +166,26 @@ def show_overlap_components(plays_with_show: DataFrame, min_jaccard: float = 0.2
 def catalog_reach_greedy(plays_with_show: DataFrame, k: int = 20) -> DataFrame:
     """Greedy maximum coverage: pick ``k`` shows, each adding the most uncovered viewers.
 
-    The (show, viewer) audience is hash-partitioned by viewer once and
-    checkpointed; each step removes the newly covered viewers with joins on
-    that same partitioning (no reshuffle of the audience) and updates the
-    per-show counts by subtraction. Only the chosen show's id and count reach
-    the driver each step.
+    The audience is written once to the shared folder, one row per viewer with
+    the shows they watched (bounded by the catalogue). Each step reads it,
+    passes over viewers of the shows already chosen and counts the others'
+    shows, so only per-show counts are shuffled. The chosen show's id and count
+    alone reach the driver.
     """
     spark = plays_with_show.sparkSession
-    n_parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    pairs = cut_lineage(
-        plays_with_show.where(F.col("show_id").isNotNull())
-        .select("show_id", "viewer_id")
-        .distinct()
-        .repartition(n_parts, "viewer_id")
-    )
-    counts = cut_lineage(pairs.groupBy("show_id").agg(F.count(F.lit(1)).alias("n")))
-    steps = []
+    pairs = plays_with_show.where(F.col("show_id").isNotNull()).select("viewer_id", "show_id").distinct()
+    viewers = materialize(pairs.groupBy("viewer_id").agg(F.collect_list("show_id").alias("shows")), "viewer-shows")
+    steps: list[tuple[int, int, int, int]] = []
     covered = 0
     for step in range(1, k + 1):
-        best = counts.where(F.col("n") > 0).orderBy(F.desc("n"), F.asc("show_id")).limit(1).collect()
-        if not best:
+        chosen = F.array(*[F.lit(show) for _, show, _, _ in steps]).cast("array<bigint>")
+        left = viewers.where(~F.arrays_overlap("shows", chosen)) if steps else viewers
+        counts = left.select(F.explode("shows").alias("show_id")).groupBy("show_id").agg(F.count(F.lit(1)).alias("n"))
+        best = counts.orderBy(F.desc("n"), F.asc("show_id")).first()
+        if best is None:
             break
-        show, added = best[0]["show_id"], best[0]["n"]
-        covered += added
-        steps.append((step, show, added, covered))
-        newly = pairs.where(F.col("show_id") == F.lit(show)).select("viewer_id")
-        dropped = pairs.join(newly, "viewer_id", "left_semi").groupBy("show_id").agg(F.count(F.lit(1)).alias("d"))
-        counts = cut_lineage(
-            counts.join(dropped, "show_id", "left").select(
-                "show_id", (F.col("n") - F.coalesce("d", F.lit(0))).alias("n")
-            )
-        )
-        pairs = cut_lineage(pairs.join(newly, "viewer_id", "left_anti"))
+        covered += best["n"]
+        steps.append((step, best["show_id"], best["n"], covered))
     schema = T.StructType(
         [
             T.StructField("step", T.IntegerType()),

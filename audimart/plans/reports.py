@@ -1,8 +1,9 @@
 """Ready-to-run reports over a data folder: each takes ``(spark, root)``.
 
 ``root`` is the folder holding the stored tables (``<root>/<table>.parquet``).
-Every function builds its plan from the whole tables and returns a lazy
-DataFrame; nothing is collected.
+Every function builds its plan from the whole tables and returns a DataFrame.
+Some first write a small intermediate result (hours per show and week, say) to
+the shared folder, so that later steps do not go over all plays again.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from audimart.operators import dimensions, forecast, insights, overlap, plays, rollups, schedule, segments, sketches
 from audimart.plans.model import Viewership
+from audimart.session import materialize
 
 
 def _m(spark: SparkSession, root: str) -> Viewership:
@@ -258,9 +260,10 @@ def catalog_reach_greedy(spark: SparkSession, root: str) -> DataFrame:
 
 
 def viewer_segments(spark: SparkSession, root: str) -> DataFrame:
-    return segments.viewer_segments(_m(spark, root).viewer_profiles)
+    # Scaling, fitting and assigning all read the profiles.
+    return segments.viewer_segments(materialize(_m(spark, root).viewer_profiles, "profiles"))
 
 
 def show_hours_forecast(spark: SparkSession, root: str) -> DataFrame:
-    weekly = _m(spark, root).user_show_weekly
-    return forecast.show_hours_forecast(weekly, insights.weeks_present(weekly))
+    hours = insights.stored_weekly_hours(_m(spark, root).user_show_weekly)
+    return forecast.show_hours_forecast(hours, insights.weeks_present(hours))
