@@ -85,15 +85,20 @@ def _features(texts: pa.Array) -> np.ndarray:
 def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = pa.array(_features(batch.column("text")).tolist(), pa.list_(pa.float64()))
-        yield pa.RecordBatch.from_arrays([batch.column("id"), found], ["id", "measures"])
+        yield pa.RecordBatch.from_arrays([*batch.select(["id", "label"]).columns, found], ["id", "label", "measures"])
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, may_learn) -> AdditiveModel:
-    """The model fitted on at most :data:`FIT_ROWS` labelled documents; only their measures reach the driver."""
-    known = labels.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).alias("label"))
+    """The model fitted on at most :data:`FIT_ROWS` labelled documents; only their measures reach the driver.
+
+    They are drawn by id first, so no other text is read or measured.
+    """
+    known = labels.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("long").alias("label"))
     known = known.where("id is not null and label is not null").groupBy("id").agg(F.max("label").alias("label"))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where(may_learn(F.col("id")))
-    rows = texts.mapInArrow(_measured, "id long, measures array<double>").join(known, "id")
+    drawn = texts.select("id").distinct().join(known, "id").orderBy(F.xxhash64("id"), "id").limit(FIT_ROWS)
+    rows = texts.join(F.broadcast(drawn), "id").select("id", "label", "text").mapInArrow(_measured, "id long, label long, measures array<double>")
+    # An id may stand for several texts.
     rows = rows.orderBy(F.xxhash64("id"), "id", "measures").limit(FIT_ROWS).select("measures", "label").toArrow()
     features = np.array(rows.column("measures").to_pylist(), np.float64).reshape(-1, len(MEASURES))
     return fit(features, rows.column("label").to_numpy().astype(np.int64))
