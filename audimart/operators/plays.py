@@ -84,12 +84,13 @@ def late_event_report(events: DataFrame) -> DataFrame:
 def viewer_country_conflicts(plays: DataFrame) -> DataFrame:
     """Viewers whose valid plays in one Monday-start week carry two or more countries.
 
-    One aggregation: each task keeps a set of countries per (week, viewer)
-    before the shuffle, and a set holds at most one entry per country.
+    Repeated plays go first, in an aggregation that hashes instead of sorting;
+    lists are built from the few rows left, one per viewer, week and country.
     """
+    seen = plays.select(week_start("view_date").alias("week_start"), "viewer_id", "country").distinct()
     return (
-        plays.groupBy(week_start("view_date").alias("week_start"), "viewer_id")
-        .agg(F.array_sort(F.collect_set("country")).alias("countries"))
+        seen.groupBy("week_start", "viewer_id")
+        .agg(F.array_sort(F.collect_list("country")).alias("countries"))
         .withColumn("n_countries", F.size("countries"))
         .where(F.col("n_countries") >= 2)
     )

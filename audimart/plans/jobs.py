@@ -500,6 +500,8 @@ def mart_jdbc_roundtrip(spark: SparkSession, root: str, url: str, properties: di
     }
     counts = {}
     for table, df in published.items():
+        # Stored first: computed once, with all tasks, whatever number of connections publishes it.
+        df = session.materialize(df, f"published-{table}")
         publish_jdbc(df, url, table, props)
         counts[table] = df.count()
     for table, n in counts.items():
