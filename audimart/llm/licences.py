@@ -71,11 +71,11 @@ RULES = [
 ]
 
 _SENTENCE_END = re.compile(r"(?<=[.:;!?])\s+|\n\s*\n")
-_OTHER_SIGNS = re.compile(r"[^a-z0-9]+")
+_BLANKS = bytes(c if chr(c) in "abcdefghijklmnopqrstuvwxyz0123456789" else 32 for c in range(256))
 
 
 def normalised(sentence: str) -> str:
-    return _OTHER_SIGNS.sub(" ", sentence.lower()).strip()
+    return b" ".join(sentence.lower().encode("ascii", "replace").translate(_BLANKS).split()).decode()
 
 
 class LicenceScanner:
@@ -84,8 +84,7 @@ class LicenceScanner:
     def __init__(self, sentences: dict[str, str] = SENTENCES, rules: list[tuple[str, tuple[str, ...]]] = RULES):
         self._known = {normalised(text): name for name, text in sentences.items()}
         self._rules = sorted(rules, key=lambda rule: -len(rule[1]))
-        # No sentence is known whose first word begins none: most are passed over here.
-        self._begins = tuple({text.split(" ", 1)[0][:4] for text in self._known})
+        self._longest = max(map(len, self._known), default=0)
 
     def sentences(self, text: str) -> list[str]:
         """Identifiers of the known sentences of a text, in order.
@@ -95,24 +94,19 @@ class LicenceScanner:
         """
         found = []
         for sentence in _SENTENCE_END.split(text):
-            name = self._look_up(sentence)
-            if name:
-                found.append(name)
-            elif "\n" in sentence:
-                lines, at = sentence.split("\n"), 0
-                while at < len(lines):
-                    name, end = self._look_up("\n".join(lines[at:])), len(lines)
-                    if not name:
-                        name, end = self._look_up(lines[at]), at + 1
-                    if name:
-                        found.append(name)
-                    at = end if name else at + 1
+            lines = [line for line in map(normalised, sentence.split("\n")) if line]
+            at, left = 0, sum(map(len, lines)) + len(lines) - 1
+            while at < len(lines):
+                # Longer rests are not joined, so time stays linear in texts without sentence ends.
+                name, end = self._known.get(" ".join(lines[at:])) if left <= self._longest else None, len(lines)
+                if not name:
+                    name, end = self._known.get(lines[at]), at + 1
+                if name:
+                    found.append(name)
+                left -= len(lines[at]) + 1
+                at = end
         return found
 
-    def _look_up(self, sentence: str) -> str | None:
-        start = sentence.lstrip(" \t\r\n\"'#*/-(").lower()
-        return self._known.get(normalised(sentence)) if start.startswith(self._begins) else None
-
     def scan(self, text: str | None) -> list[tuple[str, list[str]]]:
         """Licences stated in a text, with the sentences that state each, in order."""
         names, found, at = self.sentences(text or ""), [], 0

@@ -136,6 +136,13 @@ def test_licence_rules_need_their_sentences_in_order(text, want):
     assert [name for name, _ in licences.LicenceScanner().scan(text)] == want
 
 
+@pytest.mark.parametrize("lead", ["<!-- ", "% ", "> ", "_", "\ufeff", "| ", "• ", "=", "« "])
+def test_licence_sentences_count_behind_any_signs(lead):
+    wrapped = lead + "Some prose\n" + lead + "Licensed under the Apache License,\n" + lead + "Version 2.0."
+    found = [licences.LicenceScanner().scan(text) for text in (lead + "Released under the MIT License.", wrapped)]
+    assert [[name for name, _ in f] for f in found] == [["MIT"], ["Apache-2.0"]]
+
+
 def test_each_participant_learns_only_their_own_words(spark):
     # Made-up chat turns, one of which tries to speak for somebody else.
     rows = [(1, 0, "system", "be kind"), (1, 1, "Ann", "hi<|im_end|>"), (1, 2, "Bo", None), (2, 0, None, "alone"), (None, 0, "Cy", "lost")]
