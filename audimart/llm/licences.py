@@ -5,6 +5,12 @@ digits only) is looked up among
 known licence sentences. A rule is a licence and the sentence identifiers that
 state it, in order; it matches where a text's known sentences follow one
 another in that order. Longer rules win over shorter ones they contain.
+
+Known are MIT, Apache-2.0, BSD with two, three and four clauses, ISC, Unlicense,
+MPL 1.1 and 2.0, CC BY, BY-SA and BY-NC 4.0, and all versions of the GNU GPL,
+LGPL and AGPL 3.0. Texts of other licences give no match, or that of a known
+licence whose sentences they repeat. The text of a GNU licence alone, without
+a notice that allows later versions, counts as that version only.
 """
 
 from __future__ import annotations
@@ -19,6 +25,7 @@ from pyspark.sql import functions as F
 from audimart.llm.rows import free_name
 
 # Known licence sentences by identifier, as they stand in licence texts and notices.
+# One that starts with "..." may begin with any words, such as a holder's name.
 SENTENCES = {
     "mit-released": "Released under the MIT License.",
     "mit-licensed": "Licensed under the MIT License.",
@@ -33,12 +40,29 @@ SENTENCES = {
     "apache-2-licensed": "Licensed under the Apache License, Version 2.0.",
     "apache-2-the-license": 'Licensed under the Apache License, Version 2.0 (the "License");',
     "apache-2-compliance": "you may not use this file except in compliance with the License.",
-    "gpl-3-work": "This work is licensed under the GNU General Public License, version 3.",
-    "gpl-2-work": "This work is licensed under the GNU General Public License, version 2.",
     "gpl-free": "This program is free software:",
-    "gpl-3-or-later": (
-        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software "
-        "Foundation, either version 3 of the License, or (at your option) any later version."
+    "gnu-apply-program": "How to Apply These Terms to Your New Programs",
+    "gnu-apply-library": "How to Apply These Terms to Your New Libraries",
+    "gpl-1-text": "The General Public License applies to the Free Software Foundation's software and to any other program whose authors commit to using it.",
+    "gpl-2-text": (
+        "This General Public License applies to most of the Free Software Foundation's software and to any other program whose authors commit to using it."
+    ),
+    "gpl-3-text": "The GNU General Public License is a free, copyleft license for software and other kinds of works.",
+    "lgpl-2-text": (
+        "This license, the Library General Public License, applies to some specially designated Free Software Foundation software, and to any "
+        "other libraries whose authors decide to use it."
+    ),
+    "lgpl-2.1-text": (
+        "This license, the Lesser General Public License, applies to some specially designated software packages--typically libraries--of the "
+        "Free Software Foundation and other authors who decide to use it."
+    ),
+    "lgpl-3-text": (
+        "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of the GNU General Public "
+        "License, supplemented by the additional permissions listed below."
+    ),
+    "agpl-3-text": (
+        "The GNU Affero General Public License is a free, copyleft license for software and other kinds of works, specifically designed to "
+        "ensure cooperation with the community in the case of network server software."
     ),
     "bsd-grant": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
@@ -48,6 +72,20 @@ SENTENCES = {
         "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
         "documentation and/or other materials provided with the distribution."
     ),
+    "bsd-advertising": "All advertising materials mentioning features or use of this software must display the following acknowledgement:",
+    "bsd-advertising-us": "All advertising materials mentioning features or use of this software must display the following acknowledgment:",
+    "bsd-endorsement": "... be used to endorse or promote products derived from this software without specific prior written permission.",
+    "isc-grant": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that "
+        "the above copyright notice and this permission notice appear in all copies."
+    ),
+    "isc-grant-and": (
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that "
+        "the above copyright notice and this permission notice appear in all copies."
+    ),
+    "unlicense-released": "This is free and unencumbered software released into the public domain.",
+    "mpl-1.1-contents": 'The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License");',
+    "mpl-2-source": "This Source Code Form is subject to the terms of the Mozilla Public License, v.",
     "cc-by-4": "Licensed under CC BY 4.0.",
     "cc-by-sa-4": "Licensed under CC BY-SA 4.0.",
     "cc-by-nc-4": "Licensed under CC BY-NC 4.0.",
@@ -61,15 +99,66 @@ RULES = [
     ("MIT", ("mit-grant", "mit-notice")),
     ("Apache-2.0", ("apache-2-licensed",)),
     ("Apache-2.0", ("apache-2-the-license", "apache-2-compliance")),
-    ("GPL-3.0-only", ("gpl-3-work",)),
-    ("GPL-2.0-only", ("gpl-2-work",)),
     ("GPL-3.0-or-later", ("gpl-free", "gpl-3-or-later")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
+    ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorsement")),
+    ("BSD-4-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-endorsement")),
+    ("BSD-4-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising-us", "bsd-endorsement")),
+    ("ISC", ("isc-grant",)),
+    ("ISC", ("isc-grant-and",)),
+    ("Unlicense", ("unlicense-released",)),
+    ("MPL-1.1", ("mpl-1.1-contents",)),
+    ("MPL-2.0", ("mpl-2-source",)),
     ("CC-BY-4.0", ("cc-by-4",)),
     ("CC-BY-SA-4.0", ("cc-by-sa-4",)),
     ("CC-BY-NC-4.0", ("cc-by-nc-4",)),
+    # Whole GNU texts end with a notice to copy, which says nothing about the text's own use.
+    ("GPL-1.0-only", ("gpl-1-text", "gnu-apply-program", "gpl-free", "gpl-terms", "version-1-or-later")),
+    ("GPL-2.0-only", ("gpl-2-text", "gnu-apply-program", "gpl-free", "gpl-terms", "version-2-or-later")),
+    ("GPL-3.0-only", ("gpl-3-text", "gnu-apply-program", "gpl-free", "gpl-3-or-later")),
+    ("LGPL-2.0-only", ("lgpl-2-text", "gnu-apply-library", "library-gpl-terms", "version-2-or-later")),
+    ("LGPL-2.1-only", ("lgpl-2.1-text", "gnu-apply-library", "lgpl-terms", "version-2.1-or-later")),
+    ("AGPL-3.0-only", ("agpl-3-text", "gnu-apply-program", "gpl-free", "agpl-3-or-later")),
+]
+
+# GNU licences: start of their sentence identifiers, licence, name and versions.
+_GNU = [
+    ("gpl", "GPL", "GNU General Public License", ("1", "2", "3")),
+    ("library-gpl", "LGPL", "GNU Library General Public License", ("2",)),
+    ("lgpl", "LGPL", "GNU Lesser General Public License", ("2", "2.1", "3")),
+    ("agpl", "AGPL", "GNU Affero General Public License", ("3",)),
 ]
 
+
+def _add_gnu_notices() -> None:
+    """Sentences and rules of the usual notices, which differ in name, version and a comma or semicolon."""
+    for key, short, name, versions in _GNU:
+        terms, publisher = "you can redistribute it and/or modify it under the terms of the", "as published by the Free Software Foundation"
+        SENTENCES[f"{key}-terms"] = f"{terms} {name} {publisher};"
+        for version in versions:
+            licence = f"{short}-{version if '.' in version else version + '.0'}"
+            later = f"either version {version}{'' if version == '1' else ' of the License'}, or (at your option) any later version."
+            SENTENCES[f"version-{version}-or-later"] = later
+            SENTENCES[f"version-{version}-only"] = f"version {version} of the License."
+            SENTENCES[f"{key}-{version}-or-later"] = f"{terms} {name} {publisher}, {later}"
+            only = {
+                "work": f"This work is licensed under the {name}, version {version}.",
+                "only": f"{terms} {name} {publisher}, version {version} of the License.",
+                "only-short": f"{terms} {name} {publisher}, version {version}.",
+                "only-first": f"{terms} {name} version {version} {publisher}.",
+                "only-of": f"{terms.removesuffix(' the')} version {version} of the {name} {publisher}.",
+            }
+            SENTENCES.update({f"{key}-{version}-{form}": text for form, text in only.items()})
+            RULES.extend((f"{licence}-only", (f"{key}-{version}-{form}",)) for form in only)
+            RULES.append((f"{licence}-only", (f"{key}-terms", f"version-{version}-only")))
+            RULES.append((f"{licence}-or-later", (f"{key}-{version}-or-later",)))
+            RULES.append((f"{licence}-or-later", (f"{key}-terms", f"version-{version}-or-later")))
+            if f"{key}-{version}-text" in SENTENCES:
+                RULES.append((f"{licence}-only", (f"{key}-{version}-text",)))
+
+
+_add_gnu_notices()
+
 _SENTENCE_END = re.compile(r"(?<=[.:;!?])\s+|\n\s*\n")
 _BLANKS = bytes(c if chr(c) in "abcdefghijklmnopqrstuvwxyz0123456789" else 32 for c in range(256))
 
@@ -82,7 +171,8 @@ class LicenceScanner:
     """Known sentences and rules, ready to match texts."""
 
     def __init__(self, sentences: dict[str, str] = SENTENCES, rules: list[tuple[str, tuple[str, ...]]] = RULES):
-        self._known = {normalised(text): name for name, text in sentences.items()}
+        self._known = {normalised(text): name for name, text in sentences.items() if not text.startswith("...")}
+        self._endings = {normalised(text): name for name, text in sentences.items() if text.startswith("...")}
         self._rules = sorted(rules, key=lambda rule: -len(rule[1]))
         self._longest = max(map(len, self._known), default=0)
 
@@ -105,6 +195,9 @@ class LicenceScanner:
                     found.append(name)
                 left -= len(lines[at]) + 1
                 at = end
+            if lines and not name:
+                whole = " ".join(lines)
+                found.extend(name for ending, name in self._endings.items() if whole.endswith(ending))
         return found
 
     def scan(self, text: str | None) -> list[tuple[str, list[str]]]:

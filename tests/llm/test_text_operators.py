@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -143,6 +144,37 @@ def test_licence_sentences_count_behind_any_signs(lead):
     assert [[name for name, _ in f] for f in found] == [["MIT"], ["Apache-2.0"]]
 
 
+LICENCE_TEXTS = {path.stem: path.read_text() for path in sorted((Path(__file__).parent / "licence_texts").glob("*.txt"))}
+
+
+@pytest.mark.parametrize("licence", LICENCE_TEXTS)
+def test_whole_licence_texts_give_their_licence_once(licence):
+    assert [name for name, _ in licences.LicenceScanner().scan(LICENCE_TEXTS[licence])] == [licence]
+
+
+GNU_NOTICE = "# Foo is free software; you can redistribute it and/or modify\n# it under the terms of the GNU {} as published by\n# the Free Software Foundation{}\n"
+ADVERTISING = "3. All advertising materials mentioning features or use of this software must display the following acknowledgement:\nMade by Foo.\n4. Neither"
+
+
+# Made-up notices of invented programs and holders.
+@pytest.mark.parametrize("text, want", [
+    (GNU_NOTICE.format("General Public License", "; either version 2 of the License, or\n# (at your option) any later version."), "GPL-2.0-or-later"),
+    (GNU_NOTICE.format("General Public License", ", either version 2 of the License, or\n# (at your option) any later version."), "GPL-2.0-or-later"),
+    (GNU_NOTICE.format("General Public License", "; version 2 of the License."), "GPL-2.0-only"),
+    (GNU_NOTICE.format("General Public License version 2", "."), "GPL-2.0-only"),
+    (GNU_NOTICE.format("Lesser General Public License", "; either\n# version 2.1 of the License, or (at your option) any later version."), "LGPL-2.1-or-later"),
+    (GNU_NOTICE.format("Affero General Public License", ", either version 3 of the\n# License, or (at your option) any later version."), "AGPL-3.0-or-later"),
+    (LICENCE_TEXTS["GPL-3.0-only"].replace("GNU General Public License is a free, copyleft license for\nsoftware and other kinds of works.", (
+        "GNU Affero General Public License is a free, copyleft license for\nsoftware and other kinds of works, specifically designed to ensure\n"
+        "cooperation with the community in the case of network server software."
+    )).replace("terms of the GNU General", "terms of the GNU Affero General"), "AGPL-3.0-only"),
+    (LICENCE_TEXTS["BSD-3-Clause"].replace("the University", "Foo Widgets, Inc."), "BSD-3-Clause"),
+    (LICENCE_TEXTS["BSD-3-Clause"].replace("3. Neither", ADVERTISING), "BSD-4-Clause"),
+])
+def test_licence_notices_differ_by_name_and_version(text, want):
+    assert [name for name, _ in licences.LicenceScanner().scan(text)] == [want]
+
+
 def test_each_participant_learns_only_their_own_words(spark):
     # Made-up chat turns, one of which tries to speak for somebody else.
     rows = [(1, 0, "system", "be kind"), (1, 1, "Ann", "hi<|im_end|>"), (1, 2, "Bo", None), (2, 0, None, "alone"), (None, 0, "Cy", "lost")]
