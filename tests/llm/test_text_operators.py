@@ -11,7 +11,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from audimart.llm import archives, jaccard_join, licences, mixing, perspectives, pieces, quality, vector_join
+from audimart.llm import archives, jaccard_join, licences, mixing, perspectives, pieces, quality, toxicity, vector_join
 from audimart.llm.recurrent_model import RecurrentModel
 
 
@@ -125,6 +125,34 @@ def test_toxicity_model_learns_words_from_labelled_texts():
     assert ((scores[:400] >= 0.5) == labels).mean() > 0.95 and np.isfinite(scores).all()
 
 
+@pytest.mark.parametrize("long_labels", [(0, 1), (1,)])
+@pytest.mark.parametrize("fit_bytes", [toxicity.FIT_BYTES, 1_500_000])
+def test_toxicity_learns_from_long_labelled_texts(spark, monkeypatch, long_labels, fit_bytes):
+    monkeypatch.setattr(toxicity, "FIT_BYTES", fit_bytes)
+    draw = random.Random(6)
+    plain = [f"{a}{b}" for a in ("lo", "mi", "ta", "re", "su") for b in ("ran", "vel", "dok", "pim")]
+    rows = []
+    for i in range(240):
+        words = draw.choices(plain, k=2000 if i % 2 in long_labels else 100)
+        for at in range(0, len(words), 50) if i % 2 else ():
+            words[at + draw.randrange(50)] = draw.choice(["zorgish", "zorgal"])  # Made-up insults.
+        rows.append((i, " ".join(words), i % 2))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scores = toxicity.toxicity_scores(docs.drop("toxic"), docs.drop("text")).collect()
+    assert len(scores) == 240 and np.mean([(r.score >= 0.5) == r.id % 2 for r in scores]) > 0.95
+
+
+def test_fitting_reads_long_texts_from_end_to_end_within_its_bytes():
+    assert toxicity._longest_share(np.array([5, 100, 10]), 200) == 200
+    assert toxicity._longest_share(np.array([5, 100, 10, 90]), 75) == 30
+    text = " ".join(f"é{i}" for i in range(9000))
+    runs = toxicity._spread_runs(text, 8000)
+    numbers = [int(w[1:]) for w in runs.split()]
+    assert 7000 < len(runs.encode()) <= 8000 and numbers == sorted(numbers) and numbers[0] < 10 and numbers[-1] > 8990
+    assert set(runs.split()) <= set(text.split()) and toxicity._spread_runs(text, 10**6) == text
+    assert len(toxicity._spread_runs("字" * 9000, 8000).encode()) <= 8000
+
+
 @pytest.mark.parametrize("text, want", [
     ("Some prose\nReleased under the MIT License.\nMore", ["MIT"]),
     ("/* Licensed under the Apache License,\nVersion 2.0. */ code", ["Apache-2.0"]),
