@@ -10,7 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audimart.llm import archives, exact_dedup, jaccard_join, licences, mixing, perspectives, pieces, quality, toxicity, vector_join
+from audimart.llm import (
+    archives,
+    exact_dedup,
+    fill_in_middle,
+    jaccard_join,
+    licences,
+    mixing,
+    page_text,
+    perspectives,
+    pieces,
+    quality,
+    ranked_search,
+    toxicity,
+    vector_join,
+)
 from audimart.llm.rows import table
 from audimart.session import run_dir
 
@@ -92,3 +106,29 @@ def licence_matches(spark: SparkSession, root: str) -> DataFrame:
 def rotated_chats(spark: SparkSession, root: str) -> DataFrame:
     """All conversations, rendered once per participant."""
     return perspectives.rotate_perspectives(table(spark, root, "conversations")).withColumnRenamed("conversation", "conv_id")
+
+
+def middles_moved(spark: SparkSession, root: str) -> DataFrame:
+    """Half of the documents with their middle behind prefix and suffix, and the texts rebuilt from them."""
+    moved = fill_in_middle.fill_in_middle(table(spark, root, "documents"), seed=42, rate=50, suffix_first=80)
+    return moved.select(
+        F.col("id").alias("doc_id"),
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def article_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    texts = page_text.main_texts(table(spark, root, "pages"), keep=("page_id", "url"))
+    return texts.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def best_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    hits = ranked_search.ranked_search(table(spark, root, "documents"), table(spark, root, "benchmark"), k=10)
+    return hits.select("item_id", "rank", F.col("id").alias("doc_id"), "score")
