@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from audimart.llm.rows import free_name, numbered
+from audimart.llm.rows import free_name, numbered, without_rows
 from audimart.session import materialize
 
 FAN_IN = 8
@@ -123,5 +123,5 @@ def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """The rows of ``docs`` that :func:`exact_copies` keeps, with their columns unchanged."""
     row = free_name(docs, "row_number")
     stored = numbered(docs, row, "numbered-documents")
-    stay = exact_copies(stored, id_col, text_col, keep, row).where("kept").select(F.col("row").alias(row))
-    return stored.join(stay, row, "left_semi").select(*docs.columns)
+    copies = exact_copies(stored, id_col, text_col, keep, row).where("not kept")
+    return without_rows(stored, row, copies).select(*docs.columns)

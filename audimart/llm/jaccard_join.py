@@ -3,9 +3,9 @@
 1. Each text becomes the set of its distinct shingles. Equal sets are one
    class from there on, however many documents have them.
 2. Minima of several hash functions are read off each set, a few to a key.
-   Two sets at the threshold agree on none of the keys with a chance under
-   ``MISS``; sets that share a key, directly or over others, form a family,
-   and no other sets are compared.
+   Sets that share a key, directly or over others, form a family, and no
+   other sets are compared. Two sets at the threshold agree on none of the
+   keys, and are then missed, with a chance under ``MISS``; all else is exact.
 3. Families are cut into tiles of bounded size (by size class, as sets of very
    different size cannot be similar), and a signature tree per tile finds the
    linked sets, with exact overlaps. Tiles report only links that connect, not
@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from audimart.llm.rows import free_name, numbered
+from audimart.llm.rows import copied_if_small, free_name, numbered, without_rows
 from audimart.llm.signature_tree import linking_pairs
 from audimart.operators.components import connected_components
 from audimart.session import materialize
@@ -32,8 +32,9 @@ from audimart.session import materialize
 # Highest chance that two sets exactly at the threshold share no key.
 MISS = 1e-9
 
-# Bytes of shingles in one side of a tile at most, and fewest documents that make splitting worthwhile.
+# Bytes of shingles and sets in one side of a tile at most, and fewest sets that make splitting worthwhile.
 TILE_BYTES = 32 * 1024 * 1024
+TILE_MOST = 8_000
 TILE_LEAST = 128
 
 _DESCRIBED = "id long, row long, text_key binary, n long, set_key binary, keys array<long>"
@@ -120,7 +121,7 @@ def _tiles(members: DataFrame, ratio: float) -> DataFrame:
     neighbouring classes; a class cut into slots has one for each two slots.
     """
     parts = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    per_task = max(TILE_LEAST, members.count() // parts)
+    per_task = min(TILE_MOST, max(TILE_LEAST, members.count() // parts))
     sizes = members.groupBy("family").agg(F.count(F.lit(1)).alias("members"), F.max("n").alias("largest"))
     small = (F.col("members") <= per_task) & (F.col("members") * F.col("largest") * 8 <= TILE_BYTES)
     step = math.log(1 / ratio) * 1.000001
@@ -197,9 +198,8 @@ def similar_documents(
         links = linking_pairs(sets, np.array(tile.column("second").to_pylist(), bool), per, of)
         return pa.table({"src": pa.array([ids[a] for a, _ in links], pa.int64()), "dst": pa.array([ids[b] for _, b in links], pa.int64())})
 
-    texts = rows.select(F.col("id"), "text_key", "text").join(
-        placed, rows["id"].eqNullSafe(placed["id"]) & (rows["text_key"] == placed["text_key"])
-    )
+    near = copied_if_small(placed, 120 + 56 * F.size("tiles"))
+    texts = rows.select("id", "text_key", "text").join(near, rows["id"].eqNullSafe(near["id"]) & (rows["text_key"] == near["text_key"]))
     tile_type = placed.schema["tiles"].dataType.simpleString()
     tiles = (
         texts.select("row", "family", "tiles", "text")
@@ -230,5 +230,5 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """The rows of ``docs`` that :func:`similar_documents` keeps, with their columns unchanged."""
     row = free_name(docs, "row_number")
     stored = numbered(docs, row, "numbered-documents")
-    stay = similar_documents(stored, id_col, text_col, width, per, of, row).where("kept").select(F.col("row").alias(row))
-    return stored.join(stay, row, "left_semi").select(*docs.columns)
+    copies = similar_documents(stored, id_col, text_col, width, per, of, row).where("not kept")
+    return without_rows(stored, row, copies).select(*docs.columns)

@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 from audimart.llm.rows import WORD, free_name
 from audimart.session import materialize
 
-# Slots per size class of a source; each is ordered by one task on its own.
+# Slots per size class of a source at least, and documents for each further one.
+# Each slot is ordered by one task on its own.
 SLOTS = 64
+SLOT_ROWS = 100_000
 
 # Size classes per e-fold of a document's size.
 CLASSES = 8
@@ -64,7 +66,8 @@ def mix_sources(
     ``size`` is the number of words, 0 for null. ``copies`` says how often the
     mix takes the document, at most ``most`` (rounded up) times and possibly
     never. A source without any word has target 0 and is not taken. Reruns
-    agree: order and start come from hashes of ids, sources and ``seed``. An
+    agree: order and start come from hashes of ids, texts, sources and
+    ``seed``, so only rows that are equal in all of these can change places. An
     existing column ``mix`` is an error; other columns pass unchanged.
     """
     if "mix" in (c.lower() for c in docs.columns):
@@ -72,8 +75,8 @@ def mix_sources(
     m, s, z, c, t, k = (free_name(docs, x) for x in ("missing", "source_key", "size_words", "size_class", "slot", "place_hash"))
     size = F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(WORD)).cast("long")
     keyed = docs.withColumns({m: F.col(source_col).isNull(), s: F.coalesce(F.col(source_col).cast("string"), F.lit("")), z: size})
-    keyed = keyed.withColumns({c: F.floor(F.log1p(z) * CLASSES).cast("int"), k: F.xxhash64(F.col(id_col), F.lit(seed))})
-    keyed = keyed.withColumn(t, F.pmod(F.col(k), F.lit(SLOTS)).cast("int"))
+    keyed = keyed.withColumns({c: F.floor(F.log1p(z) * CLASSES).cast("int"), k: F.xxhash64(F.col(id_col), F.col(text_col), F.lit(seed))})
+    keyed = keyed.withColumn(t, F.pmod(F.col(k), F.lit(max(SLOTS, docs.count() // SLOT_ROWS))).cast("int"))
     group = [m, s, c, t]
 
     slots = materialize(keyed.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), F.sum(z).alias("words")), "mix-slots")
@@ -105,6 +108,10 @@ def mix_sources(
 
 
 def take_mix(docs: DataFrame, **options) -> DataFrame:
-    """The mixed corpus itself: each row of ``docs`` as often as :func:`mix_sources` takes it."""
-    mixed = mix_sources(docs, **options)
-    return mixed.withColumn("mix", F.explode(F.array_repeat(F.lit(1), F.col("mix.copies").cast("int")))).select(*docs.columns)
+    """The mixed corpus itself: each row of ``docs`` as often as :func:`mix_sources` takes it, its columns unchanged."""
+    plain = docs.toDF(*(f"column_{k}" for k in range(len(docs.columns))))  # No column can clash with ``mix``.
+    names = dict(zip(docs.columns, plain.columns))
+    keys = {key: names[options.pop(key, default)] for key, default in (("id_col", "doc_id"), ("text_col", "text"), ("source_col", "source"))}
+    mixed = mix_sources(plain, **keys, **options)
+    taken = mixed.select(*plain.columns, F.explode(F.array_repeat(F.lit(1), F.col("mix.copies").cast("int"))))
+    return taken.select(*(F.col(new).alias(old) for old, new in names.items()))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audimart.session import materialize
@@ -10,6 +10,9 @@ from audimart.session import materialize
 # A word is a run of characters other than the six ASCII white-space ones.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Bytes of a table at most for a copy of it to go to every executor.
+COPIED_BYTES = 32 * 1024 * 1024
+
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
@@ -30,3 +33,18 @@ def numbered(df: DataFrame, column: str, name: str) -> DataFrame:
     task runs again.
     """
     return materialize(df.withColumn(column, F.monotonically_increasing_id()), name)
+
+
+def copied_if_small(stored: DataFrame, row_bytes: Column | int) -> DataFrame:
+    """``stored`` with a broadcast hint if its rows, of ``row_bytes`` each, take up ``COPIED_BYTES`` at most.
+
+    Joined to whole documents it then leaves them where they are.
+    """
+    size = stored.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
+    return F.broadcast(stored) if size <= COPIED_BYTES else stored
+
+
+def without_rows(docs: DataFrame, column: str, dropped: DataFrame) -> DataFrame:
+    """``docs`` but for the rows whose number in ``column`` is among ``dropped`` (one column, ``row``)."""
+    gone = materialize(dropped.select(F.col("row").alias(column)), "dropped-rows")
+    return docs.join(copied_if_small(gone, 40), column, "left_anti")

@@ -17,6 +17,9 @@ FAN_OUT = 8
 # Pairs of nodes whose bitmaps are compared in one numpy step.
 _STEP = 1 << 16
 
+# Pairs of nodes followed at once; each has FAN_OUT squared pairs below it.
+_NODES = 1 << 12
+
 
 class SignatureTree:
     """Signatures of a list of sets (arrays of distinct uint64 tokens), from leaves to root."""
@@ -24,10 +27,11 @@ class SignatureTree:
     def __init__(self, sets: list[np.ndarray]):
         sizes = np.array([len(s) for s in sets], np.int64)
         self.order = np.argsort(sizes, kind="stable")
-        bits = np.zeros((len(sets), BITS), bool)
+        bitmap = np.zeros((len(sets), BITS // 64), np.uint64)
         for at, i in enumerate(self.order):
-            bits[at, sets[i] % np.uint64(BITS)] = True
-        bitmap = np.packbits(bits, axis=1).view(np.uint64)
+            bits = np.zeros(BITS, bool)
+            bits[sets[i] % np.uint64(BITS)] = True
+            bitmap[at] = np.packbits(bits).view(np.uint64)
         low = high = sizes[self.order]
         spare = low - np.bitwise_count(bitmap).sum(1, dtype=np.int64)
         # Per level: bitmaps, smallest size, largest size, most tokens beyond one per bit.
@@ -54,33 +58,6 @@ def _possible(a, b, i: np.ndarray, j: np.ndarray, per: int, of: int) -> np.ndarr
     return keep
 
 
-def candidate_pairs(one: SignatureTree, two: SignatureTree | None, per: int, of: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of all pairs of sets whose signatures allow the ratio ``per / of``.
-
-    With ``two`` None, pairs within ``one``. No pair that reaches the ratio is left out.
-    """
-    other = two or one
-    depth_a, depth_b = len(one.levels) - 1, len(other.levels) - 1
-    i = j = np.zeros(1, np.int64)
-    while True:
-        keep = _possible(one.levels[depth_a], other.levels[depth_b], i, j, per, of)
-        i, j = i[keep], j[keep]
-        if depth_a == depth_b == 0:
-            break
-        if depth_a >= depth_b:
-            depth_a, i, j = depth_a - 1, *_children(i, j, len(one.levels[depth_a - 1][1]))
-            if two is None:
-                depth_b, j, i = depth_b - 1, *_children(j, i, len(one.levels[depth_b - 1][1]))
-                half = i <= j
-                i, j = i[half], j[half]
-        else:
-            depth_b, j, i = depth_b - 1, *_children(j, i, len(other.levels[depth_b - 1][1]))
-    if two is None:
-        apart = i != j
-        i, j = i[apart], j[apart]
-    return one.order[i], other.order[j]
-
-
 def _children(nodes: np.ndarray, partners: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Each node's children on the level below (of ``count`` nodes), each with the node's partner."""
     below = (nodes[:, None] * FAN_OUT + np.arange(FAN_OUT)).ravel()
@@ -88,31 +65,68 @@ def _children(nodes: np.ndarray, partners: np.ndarray, count: int) -> tuple[np.n
     return below[there], np.repeat(partners, FAN_OUT)[there]
 
 
+class _Groups:
+    """Which sets are connected so far."""
+
+    def __init__(self, count: int):
+        self.of = np.arange(count)
+
+    def join(self, a: int, b: int) -> None:
+        self.of[self.of == self.of[b]] = self.of[a]
+
+    def shared(self, tree: SignatureTree, at: np.ndarray, depth: int, nodes: np.ndarray) -> np.ndarray:
+        """The group that all sets below each node are in, or -1. ``at`` are the positions of the tree's sets."""
+        groups = self.of[at[tree.order]]
+        starts = np.arange(0, len(groups), FAN_OUT**depth)
+        low, high = np.minimum.reduceat(groups, starts), np.maximum.reduceat(groups, starts)
+        return np.where(low == high, low, -1)[nodes]
+
+
 def linking_pairs(sets: list[np.ndarray], second: np.ndarray, per: int, of: int) -> list[tuple[int, int]]:
     """Pairs of sets with Jaccard ratio at least ``per / of`` that connect all sets so linked.
 
     ``second`` marks the sets of a second list; if it has any, only pairs
-    across the lists count. Overlaps are counted exactly; a pair already
-    connected by earlier ones is skipped, so the result has fewer pairs than
-    there are sets, and no linked sets stay apart.
+    across the lists count. Overlaps are counted exactly. Nodes and sets
+    already connected by earlier pairs are skipped, so the result has fewer
+    pairs than there are sets, and no linked sets stay apart. Pairs of nodes
+    are followed depth first, some thousands at a time, which bounds memory
+    whatever the number of similar sets.
     """
     across = bool(second.any()) and not second.all()
-    if across:
-        first_at, second_at = np.flatnonzero(~second), np.flatnonzero(second)
-        i, j = candidate_pairs(SignatureTree([sets[k] for k in first_at]), SignatureTree([sets[k] for k in second_at]), per, of)
-        i, j = first_at[i], second_at[j]
-    else:
-        i, j = candidate_pairs(SignatureTree(sets), None, per, of)
-    group = np.arange(len(sets))
-    links = []
-    while len(i):
-        for a, b in zip(i[:256].tolist(), j[:256].tolist(), strict=True):
-            if group[a] != group[b]:
-                common = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
-                if common * of >= (len(sets[a]) + len(sets[b]) - common) * per:
-                    links.append((a, b))
-                    group[group == group[b]] = group[a]
-        i, j = i[256:], j[256:]
-        apart = group[i] != group[j]
+    first_at, second_at = (np.flatnonzero(~second), np.flatnonzero(second)) if across else (np.arange(len(sets)),) * 2
+    one = SignatureTree([sets[k] for k in first_at])
+    two = SignatureTree([sets[k] for k in second_at]) if across else one
+    groups, links = _Groups(len(sets)), []
+
+    def compare(i: np.ndarray, j: np.ndarray) -> None:
+        while len(i):
+            for a, b in zip(i[:256].tolist(), j[:256].tolist(), strict=True):
+                if groups.of[a] != groups.of[b]:
+                    common = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
+                    if common * of >= (len(sets[a]) + len(sets[b]) - common) * per:
+                        links.append((a, b))
+                        groups.join(a, b)
+            apart = groups.of[i[256:]] != groups.of[j[256:]]
+            i, j = i[256:][apart], j[256:][apart]
+
+    waiting = [(len(one.levels) - 1, len(two.levels) - 1, np.zeros(1, np.int64), np.zeros(1, np.int64))]
+    while waiting:
+        depth_a, depth_b, i, j = waiting.pop()
+        group_a, group_b = groups.shared(one, first_at, depth_a, i), groups.shared(two, second_at, depth_b, j)
+        apart = (group_a != group_b) | (group_a < 0)
         i, j = i[apart], j[apart]
+        keep = _possible(one.levels[depth_a], two.levels[depth_b], i, j, per, of)
+        i, j = i[keep], j[keep]
+        if depth_a == depth_b == 0:
+            compare(first_at[one.order[i]], second_at[two.order[j]])
+            continue
+        down_a, down_b = depth_a >= depth_b, depth_b >= depth_a
+        if down_a:
+            depth_a, i, j = depth_a - 1, *_children(i, j, len(one.levels[depth_a - 1][1]))
+        if down_b:
+            depth_b, j, i = depth_b - 1, *_children(j, i, len(two.levels[depth_b - 1][1]))
+        if not across:
+            half = i <= j if depth_a else i < j
+            i, j = i[half], j[half]
+        waiting += [(depth_a, depth_b, i[k : k + _NODES], j[k : k + _NODES]) for k in reversed(range(0, len(i), _NODES))]
     return links

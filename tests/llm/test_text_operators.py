@@ -11,7 +11,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from audimart.llm import archives, jaccard_join, licences, mixing, perspectives, pieces, quality, toxicity, vector_join
+from audimart.llm import archives, jaccard_join, licences, mixing, perspectives, pieces, quality, signature_tree, toxicity, vector_join
 from audimart.llm.recurrent_model import RecurrentModel
 
 
@@ -33,6 +33,14 @@ def test_mix_meets_targets_and_repeats_at_most_twice(spark):
     assert {r.doc_id: r.copies for r in got} == {r.doc_id: r.copies for r in again}
 
 
+def test_taken_rows_keep_their_columns(spark):
+    # Made-up columns whose names clash with those used inside.
+    docs = spark.createDataFrame([(i, "a b c", "s", i, "x") for i in range(40)], "doc_id long, text string, source string, mix long, slot string")
+    taken = mixing.take_mix(docs)
+    assert taken.columns == docs.columns and all(r.mix == r.doc_id for r in taken.collect()) and taken.count() == 60
+    assert mixing.take_mix(docs.limit(0)).count() == 0
+
+
 def test_piece_ids_equal_the_library_and_decode_back():
     codec = pieces.PieceCodec(pieces.model_bytes())
     library = sentencepiece.SentencePieceProcessor(model_proto=pieces.model_bytes())
@@ -66,6 +74,22 @@ def test_similar_documents_match_all_pairs(spark):
     assert got == {i: (len(s), label[i]) for i, s in enumerate(sets)}
 
 
+def test_near_copies_leave_one_row_with_its_columns(spark):
+    # Made-up columns whose names clash with those used inside.
+    text = " ".join(f"w{k}" for k in range(50))
+    rows = [(i, text + f" {i % 3}", "x", i) for i in range(9)] + [(20, None, "y", 1), (21, "", "y", 2), (22, "alone here", "z", 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row_number string, tiles int")
+    assert sorted(map(tuple, jaccard_join.drop_near_copies(docs).collect())) == [rows[0], *rows[9:]] and jaccard_join.drop_near_copies(docs.limit(0)).count() == 0
+
+
+def test_many_near_copies_of_one_text():
+    # Made-up copies of one text; each links to the next, and all to one group.
+    base = np.arange(100, dtype=np.uint64)
+    sets = [np.concatenate([base[:95], np.array([1000 + k, 2000 + k // 2], np.uint64)]) for k in range(3000)]
+    links = signature_tree.linking_pairs(sets, np.zeros(3000, bool), 9, 10)
+    assert len(links) == 2999 and len({i for pair in links for i in pair}) == 3000
+
+
 def test_similar_vectors_match_all_pairs(spark):
     draw = np.random.default_rng(2)
     close = np.repeat(draw.standard_normal((6, 16)), 15, axis=0) + 0.2 * draw.standard_normal((90, 16))
