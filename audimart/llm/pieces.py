@@ -25,6 +25,7 @@ from itertools import chain
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +34,7 @@ from audimart.llm.rows import free_name
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 
-# Words and pairs each worker remembers at most; the memory is emptied when full.
+# Words and pairs each task remembers at most; the memory is emptied when full.
 REMEMBERED = 800_000
 
 # Longer words are encoded each time they occur.
@@ -106,6 +107,11 @@ class PieceCodec:
         self._word_ids = _Remembered(self._encode_word, LONGEST_REMEMBERED)
         self._fits = _Remembered(lambda pair: self.merge(pair[0] + pair[1]) == [*pair])
 
+    def forget(self) -> None:
+        """Give back the memory that remembered words and pairs take up."""
+        self._word_ids.clear()
+        self._fits.clear()
+
     @staticmethod
     def _shown(piece, unknown: str) -> str:
         if piece.type == _BYTE:
@@ -183,11 +189,11 @@ def _codec(model: bytes) -> PieceCodec:
     return PieceCodec(model)
 
 
-def _slices(texts: list[str | None]) -> Iterator[tuple[int, int]]:
+def _slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
     """Cut a batch so that no part has many more than ``BATCH_CHARS`` characters."""
     start = chars = 0
-    for i, text in enumerate(texts, 1):
-        chars += len(text or "")
+    for i, size in enumerate(pc.utf8_length(texts).to_pylist(), 1):
+        chars += size or 0
         if chars >= BATCH_CHARS:
             yield start, i
             start, chars = i, 0
@@ -211,7 +217,7 @@ def encode_documents(docs: DataFrame, model: bytes, text_col: str = "text", ids_
         for batch in batches:
             texts = batch.column(source)
             rest = batch.select(kept)
-            for start, end in _slices(texts.to_pylist()):
+            for start, end in _slices(texts):
                 flat, ends, decoded = array("i"), [0], []
                 for text in texts.slice(start, end - start).to_pylist():
                     ids = codec.encode(text)
@@ -221,6 +227,7 @@ def encode_documents(docs: DataFrame, model: bytes, text_col: str = "text", ids_
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(flat, np.int32)))
                 part = rest.slice(start, end - start)
                 yield pa.RecordBatch.from_arrays([*part.columns, lists, pa.array(decoded, pa.string())], [*kept, ids_col, decoded_col])
+        codec.forget()  # The worker may serve other work next.
 
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*kept).schema), f"`{ids_col}` array<int>", f"`{decoded_col}` string"])
     return docs.select(*kept, F.col(text_col).alias(source)).mapInArrow(encoded, schema)

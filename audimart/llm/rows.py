@@ -13,8 +13,14 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Bytes of a table at most for a copy of it to go to every executor.
 COPIED_BYTES = 32 * 1024 * 1024
 
+# Rows handed to Python together. A row may hold a whole document, and each task
+# has a few such batches in memory on either side.
+BATCH_ROWS = 1000
+
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A stored table of texts; the session passes them to Python in batches of ``BATCH_ROWS`` from then on."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
