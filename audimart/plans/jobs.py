@@ -21,10 +21,10 @@ from audimart.operators import audience, dimensions, plays, rollups, schedule
 from audimart.plans.model import Viewership
 from audimart.sources.sinks import (
     VersionedStore,
-    empty_partitions,
     fingerprint,
     partition_path,
     read_files,
+    replace_covered,
     replace_partition,
     write_partitions,
     writer,
@@ -63,9 +63,8 @@ HOURLY_SCHEMAS = {
 def _hourly(spark, root, out, name, day, hour, build, fmt="parquet", events=None) -> DataFrame:
     session.configure(spark)
     events = Tables(spark, root).play_events(day, hour) if events is None else received(events, day, hour)
-    _write_scope(plays.play_rejects(events), f"{out}/quarantine/play_events", day, hour)
-    result = build(plays.valid_plays(events))
-    _write_scope(result, f"{out}/{name}", day, hour, fmt)
+    _write_scope(plays.play_rejects(events), events, f"{out}/quarantine/play_events", day, hour)
+    _write_scope(build(plays.valid_plays(events)), events, f"{out}/{name}", day, hour, fmt)
     schema = HOURLY_SCHEMAS[name]
     if day is None:
         with_parts = T.StructType(
@@ -77,13 +76,12 @@ def _hourly(spark, root, out, name, day, hour, build, fmt="parquet", events=None
     )
 
 
-def _write_scope(df: DataFrame, path: str, day, hour, fmt: str = "parquet") -> DataFrame:
-    """Replace one (dt, hour) partition, or with no hour given, every hour present."""
+def _write_scope(df: DataFrame, events: DataFrame, path: str, day, hour, fmt: str = "parquet") -> None:
+    """Replace one (dt, hour) partition, or with no hour given, every hour that ``events`` covers."""
     if day is None:
-        write_partitions(df, path, ["dt", "hour"], fmt)
+        replace_covered(df, events, path, ["dt", "hour"], fmt, many=True)
     else:
         replace_partition(df, path, fmt, dt=date.fromisoformat(str(day)), hour=int(hour))
-    return df
 
 
 def hourly_view_stats_job(
@@ -274,8 +272,7 @@ def load_dimensions(store: VersionedStore, shows: DataFrame, episodes: DataFrame
     bad = bad_shows.select(F.lit("show").alias("entity"), "dt", "id", "reasons").unionByName(
         bad_eps.select(F.lit("episode").alias("entity"), "dt", "id", "reasons")
     )
-    write_partitions(bad, quarantine, ["dt"])
-    empty_partitions(bad, shows.select("dt").union(episodes.select("dt")), quarantine, "dt")
+    replace_covered(bad, shows.select("dt").union(episodes.select("dt")), quarantine, ["dt"])
     rejected = {"shows": bad_shows.count(), "episodes": bad_eps.count(), "show_types": 0}
 
     report = []
@@ -374,10 +371,9 @@ def daily_views_job(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Write the daily fact partitioned by viewdate (replacing those dates) and its rejects."""
     fact, rejects = Viewership.shared(spark, root).daily_views_and_rejects
     write_partitions(fact, f"{out}/daily_views", ["viewdate"])
-    write_partitions(rejects, f"{out}/quarantine/daily_views", ["view_date"])
     # Plays whose broadcast has become known are in the fact now, and no longer rejected.
     covered = fact.select(F.col("viewdate").alias("view_date"))
-    empty_partitions(rejects, covered, f"{out}/quarantine/daily_views", "view_date")
+    replace_covered(rejects, covered, f"{out}/quarantine/daily_views", ["view_date"])
     return spark.read.parquet(f"{out}/daily_views").select(
         "viewdate", "episode", "show_id", "country", "views", "hours_watched", "view_time"
     )
@@ -540,7 +536,7 @@ def scan_play_events_job(spark: SparkSession, root: str, quarantine: str, day=No
     if day is not None and hour is not None:
         replace_partition(rejects, quarantine, dt=day, hour=hour)
     else:
-        write_partitions(rejects, quarantine, ["dt", "hour"])
+        replace_covered(rejects, events, quarantine, ["dt", "hour"], many=True)
     return plays.valid_plays(events)
 
 

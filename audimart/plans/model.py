@@ -40,7 +40,7 @@ class Viewership:
         The stored dimensions derive from the schedule feed and the mart's
         dimension tables only, so the key includes their current data files
         (a handful) with size and time of change: a changed feed or dimension gives a fresh model. Play
-        events are never listed here; every query reads them afresh.
+        events, and all that derives from them, are never kept: every query lists their files afresh.
         """
         listing = hashlib.sha256(repr(Tables(spark, root).file_states(DIMENSION_SOURCES)).encode())
         key = (spark.sparkContext.applicationId, root, listing.hexdigest())
@@ -52,11 +52,11 @@ class Viewership:
 
     # -- play events --------------------------------------------------------
 
-    @cached_property
+    @property
     def events(self) -> DataFrame:
         return self.tables.play_events()
 
-    @cached_property
+    @property
     def valid_plays(self) -> DataFrame:
         return plays.valid_plays(self.events)
 
@@ -122,11 +122,11 @@ class Viewership:
 
     # -- facts --------------------------------------------------------------
 
-    @cached_property
+    @property
     def plays_with_show(self) -> DataFrame:
         return rollups.plays_with_show(self.valid_plays, self.episode_map)
 
-    @cached_property
+    @property
     def daily_views_and_rejects(self) -> tuple[DataFrame, DataFrame]:
         return rollups.daily_views(self.valid_plays, self.episode_map)
 
@@ -134,18 +134,18 @@ class Viewership:
     def daily_views(self) -> DataFrame:
         return self.daily_views_and_rejects[0]
 
-    @cached_property
+    @property
     def weekly_detail(self) -> DataFrame:
         return audience.weekly_detail(self.plays_with_show)
 
-    @cached_property
+    @property
     def user_show_weekly(self) -> DataFrame:
         return audience.user_show_weekly(self.weekly_detail)
 
-    @cached_property
+    @property
     def viewer_profiles(self) -> DataFrame:
         return audience.viewer_profiles(self.weekly_detail, self.current_shows)
 
-    @cached_property
+    @property
     def show_viewers(self) -> DataFrame:
         return audience.show_viewers(self.weekly_detail, self.current_shows)

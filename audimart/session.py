@@ -72,6 +72,23 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, on the file system that Spark resolves it to."""
+    system, found = _hadoop_path(spark, path)
+    return system.exists(found)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and host of the file system that Spark resolves it to."""
+    system, found = _hadoop_path(spark, path)
+    return system.makeQualified(found).toString()
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"

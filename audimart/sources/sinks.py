@@ -16,7 +16,6 @@ from datetime import date
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -58,15 +57,18 @@ def fingerprint(df: DataFrame) -> tuple:
     return row["n"], row["s"]
 
 
-def write_partitions(df: DataFrame, path: str, by: list[str], fmt: str = "parquet") -> None:
+def write_partitions(df: DataFrame, path: str, by: list[str], fmt: str = "parquet", many: bool = False) -> None:
     """Write ``df`` partitioned by ``by``, replacing only the partitions it holds.
 
     The ``rebalance`` hint clusters rows by the partition columns, so each
     partition is written as a few files rather than one file per task, while
     adaptive execution splits a large partition (a busy day) over several
-    tasks and merges small ones. ``fmt`` is ``parquet`` or ``csv``.
+    tasks and merges small ones. With ``many``, partitions are dealt to all
+    tasks instead: few rows would otherwise go to one task, which then writes
+    hundreds of folders one after the other. ``fmt`` is ``parquet`` or ``csv``.
     """
-    writer(df.hint("rebalance", *by), fmt).option("partitionOverwriteMode", "dynamic").partitionBy(*by).save(path)
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    writer(df.repartition(tasks, *by) if many else df.hint("rebalance", *by), fmt).option("partitionOverwriteMode", "dynamic").partitionBy(*by).save(path)
 
 
 def replace_partition(df: DataFrame, root: str, fmt: str = "parquet", **values) -> str:
@@ -81,21 +83,29 @@ def replace_partition(df: DataFrame, root: str, fmt: str = "parquet", **values)
     return path
 
 
-def empty_partitions(rows: DataFrame, covered: DataFrame, root: str, column: str, fmt: str = "parquet") -> None:
-    """Empty the stored partitions that a run covered but has no rows for any more.
-
-    ``rows`` is what the run wrote under ``root``, partitioned by ``column``;
-    ``covered`` holds the values of ``column`` that the run is answerable for.
-    """
+def stored_partitions(spark: SparkSession, root: str, by: list[str], fmt: str = "parquet") -> DataFrame | None:
+    """The partitions that hold rows under ``root``, one row each; None if nothing is stored there."""
     try:
-        stored = rows.sparkSession.read.format(fmt).load(root).select(column)
+        rows = spark.read.format(fmt).load(root).select(*by).distinct()
     except AnalysisException as error:
         if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
-        return
-    stale = stored.distinct().join(covered.select(column), column, "left_semi").join(rows.select(column), column, "left_anti")
-    for row in stale.collect():
-        replace_partition(rows.limit(0), root, fmt, **{column: row[0]})
+        return None
+    return spark.createDataFrame(rows.collect(), rows.schema)  # One row per hour, day or week.
+
+
+def replace_covered(df: DataFrame, covered: DataFrame, path: str, by: list[str], fmt: str = "parquet", many: bool = False) -> None:
+    """Replace all partitions whose values are in ``covered``, with nothing where ``df`` has no rows for them.
+
+    ``df`` holds rows of covered partitions only. Give ``many`` for few rows
+    over very many partitions.
+    """
+    before = stored_partitions(df.sparkSession, path, by, fmt)
+    write_partitions(df, path, by, fmt, many)
+    if before is not None:
+        stale = before.join(covered.select(*by), by, "left_semi").join(df.select(*by), by, "left_anti")
+        for row in stale.collect():
+            replace_partition(df.limit(0), path, fmt, **row.asDict())
 
 
 def read_files(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
