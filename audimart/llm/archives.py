@@ -26,7 +26,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from audimart.session import materialize
+from audimart.session import materialize, qualified
 
 # Uncompressed bytes after which a frame, and compressed bytes after which a bundle, is closed.
 FRAME_BYTES = 256 * 1024
@@ -41,9 +41,9 @@ _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-diges
 
 
 def _open(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a shared path, which may be a plain path or a URI."""
-    if "://" not in path and not path.startswith("file:"):
-        return fs.LocalFileSystem(), path
+    """The file system of a bundle and its path there."""
+    if path.startswith("file:") or "://" not in path:
+        return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
     return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
 
 
@@ -131,6 +131,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     its own, and the index holds those of the tasks that succeeded, so a task
     that runs twice does no harm.
     """
+    folder = qualified(pages.sparkSession, folder)
     payload = F.encode(F.coalesce(html_col, F.lit("")), "UTF-8")
     rows = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).cast("string").alias("url"), payload.alias("payload"))
     rows = rows.withColumn("digest", F.unhex(F.sha1("payload")))
