@@ -4,6 +4,9 @@ Every report first rolls plays up to the coarsest grain it needs (usually per
 show and country) with a map-side combined aggregate, and only then joins
 show attributes, explodes genres or ranks. Ranking windows therefore run over
 aggregated rows whose groups are bounded by the catalogue, not by plays.
+
+Reports of views and hours alone take ``viewing``: the daily fact, whose rows
+have the number of plays in ``views`` and their hours in ``view_hours``.
 """
 
 from __future__ import annotations
@@ -30,9 +33,9 @@ def _genres(shows: DataFrame) -> DataFrame:
     return shows.select(F.col("id").alias("show_id"), unpack_genres("genres").alias("genres"))
 
 
-def genre_hours_by_country(plays_with_show: DataFrame, shows: DataFrame, k: int = 5) -> DataFrame:
+def genre_hours_by_country(viewing: DataFrame, shows: DataFrame, k: int = 5) -> DataFrame:
     """Genres ranked by hours within each viewer country; a show counts toward each genre."""
-    per_show = _known(plays_with_show).groupBy("country", "show_id").agg(_hours().alias("hours"))
+    per_show = _known(viewing).groupBy("country", "show_id").agg(_hours().alias("hours"))
     exploded = per_show.join(checked_broadcast(_genres(shows)), "show_id").select(
         "country", F.explode("genres").alias("genre"), "hours"
     )
@@ -42,10 +45,10 @@ def genre_hours_by_country(plays_with_show: DataFrame, shows: DataFrame, k: int
     )
 
 
-def genre_by_daypart(plays_with_show: DataFrame, episodes: DataFrame, shows: DataFrame) -> DataFrame:
+def genre_by_daypart(viewing: DataFrame, episodes: DataFrame, shows: DataFrame) -> DataFrame:
     """Views and hours by viewer country, genre and time of day of the broadcast."""
-    per_ep = _known(plays_with_show).groupBy("country", "show_id", "episode_id").agg(
-        F.count(F.lit(1)).alias("views"), _hours().alias("hours")
+    per_ep = _known(viewing).groupBy("country", "show_id", "episode_id").agg(
+        F.sum("views").alias("views"), _hours().alias("hours")
     )
     slots = episodes.select(F.col("id").alias("episode_id"), daypart("airtime").alias("daypart"))
     timed = per_ep.join(checked_broadcast(slots), "episode_id", "left").withColumn(
@@ -62,10 +65,10 @@ def genre_by_daypart(plays_with_show: DataFrame, episodes: DataFrame, shows: Dat
     )
 
 
-def popularity_after_end(plays_with_show: DataFrame, shows: DataFrame, days: int = 14) -> DataFrame:
+def popularity_after_end(viewing: DataFrame, shows: DataFrame, days: int = 14) -> DataFrame:
     """For ended shows: hours in the ``days`` up to the end date against the ``days`` after."""
     ended = shows.where(F.col("ended").isNotNull()).select(F.col("id").alias("show_id"), "ended")
-    per_day = _known(plays_with_show).groupBy("show_id", "view_date").agg(_hours().alias("hours"))
+    per_day = _known(viewing).groupBy("show_id", "view_date").agg(_hours().alias("hours"))
     lag = F.datediff("view_date", "ended")
     zero = F.lit(0).cast(HOURS_SUM)
     sums = per_day.join(checked_broadcast(ended), "show_id").groupBy("show_id").agg(
@@ -212,10 +215,10 @@ def unknown_episode_plays(unknown: DataFrame) -> DataFrame:
     )
 
 
-def catch_up_share(plays_with_show: DataFrame, episodes: DataFrame) -> DataFrame:
+def catch_up_share(viewing: DataFrame, episodes: DataFrame) -> DataFrame:
     """Per show: plays on the air date, in the week after, later, before, or undated."""
-    per_day = _known(plays_with_show).groupBy("show_id", "episode_id", "view_date").agg(
-        F.count(F.lit(1)).alias("n")
+    per_day = _known(viewing).groupBy("show_id", "episode_id", "view_date").agg(
+        F.sum("views").alias("n")
     )
     aired = episodes.select(F.col("id").alias("episode_id"), F.col("airdate").alias("aired"))
     lag = F.datediff("view_date", "aired")
@@ -251,9 +254,9 @@ def show_weekly_trend(weekly: DataFrame) -> DataFrame:
     ).select("show_id", "week_start", "hours", "prev_hours", "change")
 
 
-def top_shows_by_country(plays_with_show: DataFrame, k: int = 10) -> DataFrame:
+def top_shows_by_country(viewing: DataFrame, k: int = 10) -> DataFrame:
     """Per week and viewer country, the ``k`` shows with the most hours."""
-    per_show = _known(plays_with_show).groupBy(
+    per_show = _known(viewing).groupBy(
         week_start("view_date").alias("week_start"), "country", "show_id"
     ).agg(_hours().alias("hours"))
     return rank_within(per_show, ["week_start", "country"], [F.desc("hours"), F.asc("show_id")], k).select(
@@ -261,10 +264,10 @@ def top_shows_by_country(plays_with_show: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def language_hours_by_country(plays_with_show: DataFrame, shows: DataFrame) -> DataFrame:
+def language_hours_by_country(viewing: DataFrame, shows: DataFrame) -> DataFrame:
     """Views and hours per viewer country by show language, with the language's share."""
-    per_show = _known(plays_with_show).groupBy("country", "show_id").agg(
-        F.count(F.lit(1)).alias("views"), _hours().alias("hours")
+    per_show = _known(viewing).groupBy("country", "show_id").agg(
+        F.sum("views").alias("views"), _hours().alias("hours")
     )
     lang = shows.select(F.col("id").alias("show_id"), "language")
     per_lang = (

@@ -61,6 +61,20 @@ def user_show_hourly(plays: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
+def known_views(per_day: DataFrame, episodes: DataFrame) -> DataFrame:
+    """The daily fact from sums per (viewdate, episode, country): those of known episodes, with their show."""
+    emap = episodes.select(F.col("id").alias("episode"), "show_id")
+    return join_dimension(per_day, emap, "episode", "inner").select(
+        "viewdate",
+        "episode",
+        "show_id",
+        "country",
+        "views",
+        F.round("view_time", 0).cast("long").alias("hours_watched"),
+        "view_time",
+    )
+
+
 def daily_views(plays: DataFrame, episodes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The daily fact and its rejects.
 
@@ -73,16 +87,6 @@ def daily_views(plays: DataFrame, episodes: DataFrame) -> tuple[DataFrame, DataF
     per_day = plays.groupBy(F.col("view_date").alias("viewdate"), F.col("episode_id").alias("episode"), "country").agg(
         *_measures()
     )
-    emap = episodes.select(F.col("id").alias("episode"), "show_id")
-    fact = join_dimension(per_day, emap, "episode", "inner").select(
-        "viewdate",
-        "episode",
-        "show_id",
-        "country",
-        "views",
-        F.round("view_time", 0).cast("long").alias("hours_watched"),
-        "view_time",
-    )
     known = episodes.select(F.col("id").alias("episode_id"))
     rejects = join_dimension(plays, known, "episode_id", "left_anti")
-    return fact, rejects
+    return known_views(per_day, episodes), rejects

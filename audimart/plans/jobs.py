@@ -312,6 +312,19 @@ def load_dimensions_query(spark: SparkSession, root: str) -> DataFrame:
     return load_dimensions_job(spark, root, session.run_dir(spark, "load_dimensions"))
 
 
+def load_all_days_job(spark: SparkSession, root: str, work: str) -> DataFrame:
+    """Build the all-days snapshot and load it into a mart under ``work``; loading it again adds nothing."""
+    snapshots = f"{work}/snapshots"
+    all_days_dimension_job(spark, root, snapshots)
+    store = seed_mart(spark, root, f"{work}/mart")
+    shows, episodes = read_snapshots(spark, f"{snapshots}/all_days", all_days=True)
+    return load_dimensions(store, shows.where("id is not null"), episodes, f"{work}/quarantine/dimensions")
+
+
+def load_all_days_query(spark: SparkSession, root: str) -> DataFrame:
+    return load_all_days_job(spark, root, session.run_dir(spark, "load_all_days"))
+
+
 # -- weekly audience ---------------------------------------------------------
 
 
@@ -387,19 +400,15 @@ def period_mart(spark: SparkSession, root: str, start=None, end=None, prefix: st
 
     Views: ``<prefix>daily_views``, ``<prefix>episodes`` (merged episodes the
     facts use), ``<prefix>shows`` (current shows of those episodes) and
-    ``<prefix>show_types``. Plays are read only from receipt partitions that
-    can hold the range: a play is received on or after its view date.
+    ``<prefix>show_types``. Facts come from the stored daily fact, so queries
+    on the mart don't go over plays.
     """
     m = Viewership.shared(spark, root)
-    events = m.tables.play_events()
-    if start is not None:
-        events = events.where(F.col("dt") >= F.lit(start).cast("date"))
-    valid = plays.valid_plays(events)
+    fact = m.stored_daily_views
     if start is not None:
-        valid = valid.where(F.col("view_date") >= F.lit(start).cast("date"))
+        fact = fact.where(F.col("viewdate") >= F.lit(start).cast("date"))
     if end is not None:
-        valid = valid.where(F.col("view_date") <= F.lit(end).cast("date"))
-    fact, _ = rollups.daily_views(valid, m.episode_map)
+        fact = fact.where(F.col("viewdate") <= F.lit(end).cast("date"))
     episodes = m.merged_episodes.join(fact.select(F.col("episode").alias("id")).distinct(), "id", "left_semi")
     shows = m.current_shows.join(fact.select(F.col("show_id").alias("id")).distinct(), "id", "left_semi")
     fact.createOrReplaceTempView(f"{prefix}daily_views")

@@ -11,7 +11,6 @@ feed, and their size check is a cheap count of stored rows.
 
 from __future__ import annotations
 
-import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +29,7 @@ class Viewership:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = session.configure(spark)
         self.tables = Tables(spark, root)
+        self._stored_fact: tuple | None = None
 
     _shared: dict = {}
 
@@ -42,8 +42,7 @@ class Viewership:
         (a handful) with size and time of change: a changed feed or dimension gives a fresh model. Play
         events, and all that derives from them, are never kept: every query lists their files afresh.
         """
-        listing = hashlib.sha256(repr(Tables(spark, root).file_states(DIMENSION_SOURCES)).encode())
-        key = (spark.sparkContext.applicationId, root, listing.hexdigest())
+        key = (spark.sparkContext.applicationId, root, Tables(spark, root).file_state(DIMENSION_SOURCES))
         model = cls._shared.get(key)
         if model is None:
             model = cls._shared[key] = cls(spark, root)
@@ -134,6 +133,21 @@ class Viewership:
     def daily_views(self) -> DataFrame:
         return self.daily_views_and_rejects[0]
 
+    @property
+    def stored_daily_views(self) -> DataFrame:
+        """The daily fact in the shared folder, stored anew when play events have changed."""
+        state = self.tables.file_state(["play_events"])
+        if self._stored_fact is None or self._stored_fact[0] != state:
+            self._stored_fact = state, materialize(self.daily_views, "daily-views")
+        return self._stored_fact[1]
+
+    @property
+    def viewing(self) -> DataFrame:
+        """The stored daily fact with the column names of plays: what reports of views and hours add up."""
+        return self.stored_daily_views.select(
+            F.col("viewdate").alias("view_date"), F.col("episode").alias("episode_id"), "show_id", "country", "views", F.col("view_time").alias("view_hours")
+        )
+
     @property
     def weekly_detail(self) -> DataFrame:
         return audience.weekly_detail(self.plays_with_show)

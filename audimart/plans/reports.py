@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from audimart.operators import dimensions, forecast, insights, overlap, plays, rollups, schedule, segments, sketches
+from audimart.functions.columns import week_start
+from audimart.operators import dimensions, forecast, insights, overlap, plays, recommend, returning, rollups, schedule, segments, sketches, viewing
 from audimart.plans.model import Viewership
 from audimart.session import materialize
 
@@ -155,17 +156,17 @@ def show_viewers(spark: SparkSession, root: str) -> DataFrame:
 
 def genre_hours_by_country(spark: SparkSession, root: str) -> DataFrame:
     m = _m(spark, root)
-    return insights.genre_hours_by_country(m.plays_with_show, m.current_shows)
+    return insights.genre_hours_by_country(m.viewing, m.current_shows)
 
 
 def genre_by_daypart(spark: SparkSession, root: str) -> DataFrame:
     m = _m(spark, root)
-    return insights.genre_by_daypart(m.plays_with_show, m.episode_map, m.current_shows)
+    return insights.genre_by_daypart(m.viewing, m.episode_map, m.current_shows)
 
 
 def popularity_after_end(spark: SparkSession, root: str) -> DataFrame:
     m = _m(spark, root)
-    return insights.popularity_after_end(m.plays_with_show, m.current_shows)
+    return insights.popularity_after_end(m.viewing, m.current_shows)
 
 
 def multilingual_favourites(spark: SparkSession, root: str) -> DataFrame:
@@ -181,7 +182,7 @@ def binge_rate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def regional_hits(spark: SparkSession, root: str) -> DataFrame:
-    return insights.regional_hits(_m(spark, root).daily_views)
+    return insights.regional_hits(_m(spark, root).stored_daily_views)
 
 
 def cancellation_impact(spark: SparkSession, root: str) -> DataFrame:
@@ -203,20 +204,25 @@ def unknown_episode_plays(spark: SparkSession, root: str) -> DataFrame:
 
 def catch_up_share(spark: SparkSession, root: str) -> DataFrame:
     m = _m(spark, root)
-    return insights.catch_up_share(m.plays_with_show, m.episode_map)
+    return insights.catch_up_share(m.viewing, m.episode_map)
 
 
 def show_weekly_trend(spark: SparkSession, root: str) -> DataFrame:
-    return insights.show_weekly_trend(_m(spark, root).user_show_weekly)
+    return insights.show_weekly_trend(_weekly_hours(spark, root))
+
+
+def _weekly_hours(spark: SparkSession, root: str) -> DataFrame:
+    fact = _m(spark, root).stored_daily_views
+    return fact.select("show_id", week_start("viewdate").alias("week_start"), "view_time")
 
 
 def top_shows_by_country(spark: SparkSession, root: str) -> DataFrame:
-    return insights.top_shows_by_country(_m(spark, root).plays_with_show)
+    return insights.top_shows_by_country(_m(spark, root).viewing)
 
 
 def language_hours_by_country(spark: SparkSession, root: str) -> DataFrame:
     m = _m(spark, root)
-    return insights.language_hours_by_country(m.plays_with_show, m.current_shows)
+    return insights.language_hours_by_country(m.viewing, m.current_shows)
 
 
 def network_hours_by_country(spark: SparkSession, root: str) -> DataFrame:
@@ -265,5 +271,41 @@ def viewer_segments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def show_hours_forecast(spark: SparkSession, root: str) -> DataFrame:
-    hours = insights.stored_weekly_hours(_m(spark, root).user_show_weekly)
+    hours = insights.stored_weekly_hours(_weekly_hours(spark, root))
     return forecast.show_hours_forecast(hours, insights.weeks_present(hours))
+
+
+def recommend_shows(spark: SparkSession, root: str) -> DataFrame:
+    return recommend.recommend_shows(_m(spark, root).plays_with_show)
+
+
+def viewer_return_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return returning.viewer_return_forecast(_m(spark, root).valid_plays)
+
+
+# -- viewing by attributes and moves between shows ----------------------------
+
+
+def viewership_cube(spark: SparkSession, root: str) -> DataFrame:
+    m = _m(spark, root)
+    return viewing.viewership_cube(m.stored_daily_views, m.current_shows, m.show_types)
+
+
+def viewing_by_show_version(spark: SparkSession, root: str) -> DataFrame:
+    m = _m(spark, root)
+    return viewing.viewing_by_show_version(m.viewing, materialize(dimensions.show_history(m.feed), "show-history"))
+
+
+def episode_drop_off(spark: SparkSession, root: str) -> DataFrame:
+    m = _m(spark, root)
+    return viewing.episode_drop_off(m.plays_with_show, m.feed, m.tables.dim_episode())
+
+
+def ended_show_successors(spark: SparkSession, root: str) -> DataFrame:
+    m = _m(spark, root)
+    return viewing.ended_show_successors(m.plays_with_show, m.current_shows)
+
+
+def catalogue_cut_curve(spark: SparkSession, root: str) -> DataFrame:
+    m = _m(spark, root)
+    return viewing.catalogue_cut_curve(m.plays_with_show, m.current_shows)

@@ -116,13 +116,14 @@ class Tables:
         except AnalysisException:
             return []
 
-    def file_states(self, names: list[str]) -> list[tuple]:
-        """Path, size and modification time of each data file now stored for the named tables."""
+    def file_state(self, names: list[str]) -> tuple:
+        """A value that changes with path, size or modification time of any data file of the named tables."""
         paths = [self.path(name) for name in names if self.input_files(name)]
         if not paths:
-            return []
+            return ()
         files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
-        return sorted(tuple(r) for r in files.select("path", "length", "modificationTime").collect())
+        mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+        return tuple(files.agg(F.count(F.lit(1)), F.sum(mark)).first())
 
     def play_events(self, dt: date | str | None = None, hour: int | None = None) -> DataFrame:
         """Landed play events, optionally only one receipt date and hour.
