@@ -7,64 +7,32 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from audimart.llm.recurrent_model import RecurrentModel
 from audimart.session import materialize
 
 # Labelled documents of each label used for fitting at most, drawn by a hash of
-# the id whatever their length, and bytes of text read from all of them together.
-# Texts are read whole while they fit. Beyond that the longest give runs of RUN
-# bytes (about six windows) from evenly spread places: with 3,000 long texts, 16
-# runs or about 100 windows of each. Scoring has no such limits.
+# the id whatever their length, and bytes of text after which no more are drawn.
+# Each is read whole. Scoring has no such limits.
 FIT_ROWS = 1500
-FIT_BYTES = 24_000_000
-RUN = 500
+FIT_BYTES = 12_000_000
 
 # Characters of text scored together.
 BATCH_CHARS = 3_000_000
 
 
-def _longest_share(sizes: np.ndarray, total: int) -> int:
-    """The most bytes each text may give so that all together give ``total`` at most."""
-    left = total
-    for k, size in enumerate(np.sort(sizes).tolist()):
-        share = left // (len(sizes) - k)
-        if size > share:
-            return share
-        left -= size
-    return total
-
-
-def _spread_runs(text: str, most: int) -> str:
-    """The text, or runs of it from beginning to end with ``most`` bytes at most where it is longer."""
-    data = text.encode()
-    if len(data) <= most:
-        return text
-    size = min(RUN, most)
-    starts = np.linspace(0, len(data) - size, max(1, (most + 1) // (size + 1))).astype(int).tolist()
-    # Words cut at either end of a run are left out.
-    runs = (data[at : at + size].split(b" ", 1)[-1].rsplit(b" ", 1)[0] for at in starts)
-    return b" ".join(runs).decode(errors="ignore")
-
-
 def _sample(docs: DataFrame, labels: DataFrame, may_learn) -> tuple[list[str], np.ndarray]:
     """Texts and labels for fitting. Documents are drawn by id and digest, so only the drawn texts leave the scan."""
     known = labels.where("id is not null and label is not null").groupBy("id").agg(F.max("label").cast("int").alias("label"))
     usable = docs.where(may_learn(F.col("id")) & F.col("text").isNotNull()).withColumn("digest", F.xxhash64("text"))
     keys = materialize(usable.select("id", "digest", F.octet_length("text").alias("size")).join(known, "id").distinct(), "labelled-keys")
     halves = [keys.where(F.col("label") == value).orderBy(F.xxhash64("id"), "digest").limit(FIT_ROWS) for value in (0, 1)]
-    drawn = halves[0].union(halves[1])
-    most = _longest_share(drawn.select("size").toArrow().column(0).to_numpy(), FIT_BYTES)
-
-    def shortened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = pa.array([_spread_runs(text, most) for text in batch.column("text").to_pylist()], pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], texts], ["id", "digest", "label", "text"])
-
-    rows = usable.join(F.broadcast(drawn.drop("size")), ["id", "digest"]).select("id", "digest", "label", "text")
-    rows = rows.mapInArrow(shortened, "id long, digest long, label int, text string").dropDuplicates(["id", "digest"])
+    so_far = Window.partitionBy("label").orderBy(F.xxhash64("id"), "digest")
+    drawn = halves[0].union(halves[1]).withColumn("before", F.sum("size").over(so_far) - F.col("size")).where(F.col("before") < FIT_BYTES)
+    rows = usable.join(F.broadcast(drawn.select("id", "digest", "label")), ["id", "digest"]).select("id", "digest", "label", "text")
+    rows = rows.dropDuplicates(["id", "digest"])
     rows = rows.orderBy("label", F.xxhash64("id"), "digest").select("text", "label").toArrow()
     texts, values = rows.column("text").to_pylist(), rows.column("label").to_pylist()
     order = np.random.default_rng(3).permutation(len(texts))

@@ -166,15 +166,13 @@ def test_toxicity_learns_from_long_labelled_texts(spark, monkeypatch, long_label
     assert len(scores) == 240 and np.mean([(r.score >= 0.5) == r.id % 2 for r in scores]) > 0.95
 
 
-def test_fitting_reads_long_texts_from_end_to_end_within_its_bytes():
-    assert toxicity._longest_share(np.array([5, 100, 10]), 200) == 200
-    assert toxicity._longest_share(np.array([5, 100, 10, 90]), 75) == 30
-    text = " ".join(f"é{i}" for i in range(9000))
-    runs = toxicity._spread_runs(text, 8000)
-    numbers = [int(w[1:]) for w in runs.split()]
-    assert 7000 < len(runs.encode()) <= 8000 and numbers == sorted(numbers) and numbers[0] < 10 and numbers[-1] > 8990
-    assert set(runs.split()) <= set(text.split()) and toxicity._spread_runs(text, 10**6) == text
-    assert len(toxicity._spread_runs("字" * 9000, 8000).encode()) <= 8000
+def test_drawn_texts_are_read_whole(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "FIT_BYTES", 30_000)
+    # Made-up texts whose telling word comes last, long after any prefix.
+    rows = [(i, "word " * 2000 + f"end{i}", i % 2) for i in range(40)]
+    docs = spark.createDataFrame(rows, "id long, text string, label int")
+    texts, labels = toxicity._sample(docs.drop("label"), docs.drop("text"), lambda doc_id: F.lit(True))
+    assert set(texts) <= {t for _, t, _ in rows} and sorted(labels) == [0] * 3 + [1] * 3
 
 
 @pytest.mark.parametrize("text, want", [
