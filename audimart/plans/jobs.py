@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from audimart import schemas, session
 from audimart.operators import audience, dimensions, plays, rollups, schedule
 from audimart.plans.model import Viewership
+from audimart.sources.play_csv import read_records
 from audimart.sources.sinks import (
     VersionedStore,
     fingerprint,
@@ -122,6 +123,24 @@ def hourly_user_show_query(spark: SparkSession, root: str) -> DataFrame:
     return hourly_user_show_job(spark, root, session.run_dir(spark, "hourly_user_show"))
 
 
+def import_csv_hours_job(spark: SparkSession, files: str, out: str) -> DataFrame:
+    """Import hourly CSV files of play events, laid out as ``dt=.../hour=...`` under ``files``.
+
+    Valid plays go to ``<out>/play_events.parquet``, so that the hourly jobs can
+    take ``out`` as their data folder. All other records go to
+    ``<out>/quarantine/play_csv`` with their raw text and reason. Only the hours
+    among the files are replaced. Returns the imported plays of these hours.
+    """
+    session.configure(spark)
+    records = session.materialize(read_records(spark, files), "csv-records")
+    valid = records.where("reason is null").drop("raw", "reason")
+    stored = valid.withColumns({"view_hours": F.col("view_hours").cast("string"), "received_ts": F.lit(None).cast("timestamp")})
+    hours = ["dt", "hour"]
+    replace_covered(stored.select(*schemas.PLAY_EVENTS.names), records, f"{out}/play_events.parquet", hours, many=True)
+    replace_covered(records.where("reason is not null").select("raw", "reason", *hours), records, f"{out}/quarantine/play_csv", hours, many=True)
+    return valid
+
+
 # -- dimension snapshots -----------------------------------------------------
 
 

@@ -558,6 +558,98 @@ comp AS (SELECT src AS show_id, min(dst) AS component FROM reach GROUP BY ALL)
 SELECT show_id, component, CAST(count(*) OVER (PARTITION BY component) AS BIGINT) AS size FROM comp
 """
 
+VIEWERSHIP_CUBE = """
+WITH rows AS (
+  SELECT CAST(date_trunc('week', f.viewdate) AS DATE) AS week_start, f.country, coalesce(t.code, 'unknown') AS show_type,
+         coalesce(s.language, 'unknown') AS language, f.views, f.view_time
+  FROM daily_views_fact f LEFT JOIN current_shows s ON s.id = f.show_id LEFT JOIN show_types t ON t.id = s.show_type)
+SELECT concat_ws('+', CASE WHEN grouping(week_start) = 0 THEN 'week_start' END, CASE WHEN grouping(country) = 0 THEN 'country' END,
+                 CASE WHEN grouping(show_type) = 0 THEN 'show_type' END, CASE WHEN grouping(language) = 0 THEN 'language' END) AS grain,
+       week_start, country, show_type, language, CAST(sum(views) AS BIGINT) AS views, CAST(sum(view_time) AS DECIMAL(18,2)) AS hours
+FROM rows GROUP BY CUBE (week_start, country, show_type, language)
+"""
+
+VIEWING_BY_SHOW_VERSION = f"""
+WITH history AS ({SHOW_HISTORY}),
+dated AS (
+  SELECT p.show_id, h.valid_from, count(*) AS views, sum(p.view_hours) AS hours
+  FROM known_plays p LEFT JOIN history h
+    ON h.show_id = p.show_id AND p.view_date >= h.valid_from AND (h.valid_to IS NULL OR p.view_date < h.valid_to)
+  GROUP BY ALL)
+SELECT h.show_id, h.valid_from, h.valid_to, h.name, h.status, CAST(coalesce(d.views, 0) AS BIGINT) AS views,
+       CAST(coalesce(d.hours, 0) AS DECIMAL(18,2)) AS hours
+FROM history h LEFT JOIN dated d ON d.show_id = h.show_id AND d.valid_from = h.valid_from
+UNION ALL
+SELECT show_id, NULL, NULL, NULL, NULL, CAST(views AS BIGINT), CAST(hours AS DECIMAL(18,2)) FROM dated WHERE valid_from IS NULL
+"""
+
+EPISODE_DROP_OFF = """
+WITH listed AS (
+  SELECT id, season, number FROM schedule_feed QUALIFY row_number() OVER (PARTITION BY id ORDER BY dt, feed_pos) = 1),
+numbered AS (
+  SELECT id, CAST(season AS BIGINT) AS season, CAST(number AS DECIMAL(20,1)) AS number FROM listed
+  UNION ALL
+  SELECT id, CAST(season AS BIGINT), CAST(ep_num AS DECIMAL(20,1)) FROM dim_episode WHERE id NOT IN (SELECT id FROM listed)),
+watched AS (
+  SELECT DISTINCT p.viewer_id, p.show_id, n.season, n.number FROM known_plays p JOIN numbered n ON n.id = p.episode_id
+  WHERE n.season IS NOT NULL AND n.number IS NOT NULL),
+sizes AS (
+  SELECT show_id, season, number, count(*) AS viewers,
+         lead(number) OVER (PARTITION BY show_id, season ORDER BY number) AS next_number
+  FROM watched GROUP BY show_id, season, number)
+SELECT s.show_id, s.season, s.number, CAST(s.viewers AS BIGINT) AS viewers, s.next_number,
+       CASE WHEN s.next_number IS NOT NULL THEN CAST(count(b.viewer_id) AS BIGINT) END AS continued,
+       CASE WHEN s.next_number IS NOT NULL THEN count(b.viewer_id) / CAST(s.viewers AS DOUBLE) END AS rate
+FROM sizes s
+JOIN watched a ON a.show_id = s.show_id AND a.season = s.season AND a.number = s.number
+LEFT JOIN watched b ON b.viewer_id = a.viewer_id AND b.show_id = s.show_id AND b.season = s.season AND b.number = s.next_number
+GROUP BY s.show_id, s.season, s.number, s.viewers, s.next_number
+"""
+
+ENDED_SHOW_SUCCESSORS = """
+WITH followers AS (
+  SELECT DISTINCT s.id AS ended_show, s.ended, p.viewer_id FROM current_shows s JOIN known_plays p ON p.show_id = s.id
+  WHERE p.view_date BETWEEN s.ended - 13 AND s.ended),
+moved AS (
+  SELECT f.ended_show, p.show_id, coalesce(sum(p.view_hours) FILTER (WHERE p.view_date BETWEEN f.ended - 13 AND f.ended), 0) AS before,
+         coalesce(sum(p.view_hours) FILTER (WHERE p.view_date BETWEEN f.ended + 1 AND f.ended + 14), 0) AS after
+  FROM followers f JOIN known_plays p ON p.viewer_id = f.viewer_id AND p.show_id <> f.ended_show GROUP BY ALL)
+SELECT ended_show AS show_id, show_id AS successor_id,
+       CAST(row_number() OVER (PARTITION BY ended_show ORDER BY after - before DESC, show_id) AS INTEGER) AS rank,
+       CAST(before AS DECIMAL(18,2)) AS hours_before, CAST(after AS DECIMAL(18,2)) AS hours_after,
+       CAST(after - before AS DECIMAL(18,2)) AS gain
+FROM moved WHERE after > before QUALIFY rank <= 5
+"""
+
+CATALOGUE_CUT_CURVE = """
+WITH ids AS (SELECT id AS show_id FROM current_shows WHERE id IS NOT NULL UNION SELECT show_id FROM known_plays),
+watched AS (SELECT show_id, sum(view_hours) AS hours, count(DISTINCT viewer_id) AS viewers FROM known_plays GROUP BY ALL),
+places AS (
+  SELECT i.show_id, coalesce(w.hours, 0) AS hours, coalesce(w.viewers, 0) AS viewers,
+         row_number() OVER (ORDER BY coalesce(w.hours, 0), i.show_id) AS step
+  FROM ids i LEFT JOIN watched w ON w.show_id = i.show_id),
+last_cut AS (
+  SELECT p.viewer_id, max(c.step) AS step FROM known_plays p JOIN places c ON c.show_id = p.show_id GROUP BY ALL),
+curve AS (SELECT *, (SELECT count(*) FROM last_cut l WHERE l.step = p.step) AS lost FROM places p)
+SELECT step, show_id, CAST(hours AS DECIMAL(18,2)) AS hours, CAST(viewers AS BIGINT) AS viewers, CAST(lost AS BIGINT) AS lost,
+       CAST(sum(hours) OVER (ORDER BY step) AS DECIMAL(18,2)) AS hours_cut, CAST(sum(lost) OVER (ORDER BY step) AS BIGINT) AS lost_total
+FROM curve
+"""
+
+RECOMMEND_SHOWS = """
+WITH seen AS (SELECT DISTINCT viewer_id, show_id FROM known_plays),
+sizes AS (SELECT show_id, count(*) AS n FROM seen GROUP BY ALL),
+alike AS (
+  SELECT a.show_id AS seen, b.show_id AS other, count(*) / sqrt(any_value(x.n) * any_value(y.n)) AS similarity
+  FROM seen a JOIN seen b ON a.viewer_id = b.viewer_id AND a.show_id <> b.show_id
+  JOIN sizes x ON x.show_id = a.show_id JOIN sizes y ON y.show_id = b.show_id GROUP BY ALL),
+scores AS (
+  SELECT s.viewer_id, m.other AS show_id, sum(m.similarity) AS score FROM seen s JOIN alike m ON m.seen = s.show_id GROUP BY ALL)
+SELECT viewer_id, show_id, score,
+       CAST(row_number() OVER (PARTITION BY viewer_id ORDER BY round(score, 9) DESC, show_id) AS INTEGER) AS rank
+FROM scores WHERE (viewer_id, show_id) NOT IN (SELECT (viewer_id, show_id) FROM seen) QUALIFY rank <= 10
+"""
+
 REPORTS = {
     "scan_play_events": SCAN_PLAY_EVENTS,
     "play_event_rejects": PLAY_EVENT_REJECTS,
@@ -608,6 +700,12 @@ REPORTS = {
     "feed_snapshot_diff": FEED_SNAPSHOT_DIFF,
     "show_audience_overlap": SHOW_AUDIENCE_OVERLAP,
     "show_overlap_components": SHOW_OVERLAP_COMPONENTS,
+    "viewership_cube": VIEWERSHIP_CUBE,
+    "viewing_by_show_version": VIEWING_BY_SHOW_VERSION,
+    "episode_drop_off": EPISODE_DROP_OFF,
+    "ended_show_successors": ENDED_SHOW_SUCCESSORS,
+    "catalogue_cut_curve": CATALOGUE_CUT_CURVE,
+    "recommend_shows": RECOMMEND_SHOWS,
 }
 
 # Entry-point jobs whose returned rows equal another query's.
