@@ -45,5 +45,8 @@ def test_hour_and_period_reads_prune_partitions(spark, scratch):
     whole = Tables(spark, data_dir("sf0.001")).play_events().where("dt = DATE'2026-03-02' AND hour = 6")
     assert one_hour.count() == whole.count() > 0
     fact = jobs.period_mart(spark, root, "2026-03-20", "2026-03-22")
-    scan = [line for line in _plan(fact).splitlines() if "FileScan parquet [episode_id" in line]
-    assert scan and "dt#" in scan[0].split("PartitionFilters: [")[1] and "2026-03-20" in scan[0]
+    # A period's mart reads the stored daily fact, no plays, and the period reaches its scan.
+    scans = [line for line in _plan(fact).splitlines() if "FileScan parquet" in line]
+    assert len(scans) == 1 and "viewdate" in scans[0] and "2026-03-20" in scans[0].split("PushedFilters: [")[1]
+    days = {str(r.viewdate) for r in fact.select("viewdate").distinct().collect()}
+    assert days == {"2026-03-20", "2026-03-21", "2026-03-22"}

@@ -68,5 +68,5 @@ def test_a_file_replaced_under_its_name_is_noticed(spark, scratch):
         with open(path, "wb") as target:
             target.write(content)
         os.utime(path, (moment, moment))
-        states.append(tables.file_states([name, "dim_show"]))
-    assert len(states[0]) == len(states[1]) == 1 and states[0] != states[1]
+        states.append(tables.file_state([name, "dim_show"]))
+    assert states[0][0] == states[1][0] == 1 and states[0] != states[1]
