@@ -17,21 +17,23 @@ from audimart.schemas import HOURS_SUM
 
 
 def weekly_detail(plays_with_show: DataFrame) -> DataFrame:
-    """Per (week_start, viewer, show): views, exact hours and the greatest country seen.
+    """Per (week_start, viewer, show): views, exact hours and the greatest country seen."""
+    return weekly_sums(plays_with_show.withColumns({"views": F.lit(1), "view_time": F.col("view_hours")}))
 
-    Plays are first summed per country too: the greatest text of a group needs
+
+def weekly_sums(viewing: DataFrame) -> DataFrame:
+    """:func:`weekly_detail` from rows that already sum up some plays, as ``views`` and ``view_time``.
+
+    Rows are first summed per country too: the greatest text of a group needs
     sorted rows, and this way only the few sums are sorted, not the plays.
     """
+    measures = [F.sum("views").cast("long").alias("views"), F.sum("view_time").cast(HOURS_SUM).alias("view_time")]
     per_country = (
-        plays_with_show.where(F.col("show_id").isNotNull())
+        viewing.where(F.col("show_id").isNotNull())
         .groupBy(week_start("view_date").alias("week_start"), "viewer_id", "show_id", "country")
-        .agg(F.count(F.lit(1)).alias("views"), F.sum("view_hours").cast(HOURS_SUM).alias("view_time"))
-    )
-    return per_country.groupBy("week_start", "viewer_id", "show_id").agg(
-        F.sum("views").cast("long").alias("views"),
-        F.sum("view_time").cast(HOURS_SUM).alias("view_time"),
-        F.max("country").alias("country"),
+        .agg(*measures)
     )
+    return per_country.groupBy("week_start", "viewer_id", "show_id").agg(*measures, F.max("country").alias("country"))
 
 
 def user_show_weekly(detail: DataFrame) -> DataFrame:

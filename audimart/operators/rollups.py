@@ -30,6 +30,11 @@ def view_stats_hourly(plays: DataFrame) -> DataFrame:
     )
 
 
+def viewer_stats_hourly(plays: DataFrame) -> DataFrame:
+    """Per receipt (dt, hour): views and hours by view date, viewer, episode and country."""
+    return plays.groupBy("dt", "hour", "view_date", "viewer_id", "episode_id", "country").agg(*_measures())
+
+
 def plays_with_show(plays: DataFrame, episodes: DataFrame) -> DataFrame:
     """Each valid play with the show of its episode, null when the episode is unknown.
 

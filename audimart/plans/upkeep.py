@@ -1,10 +1,12 @@
 """Keeping the mart up to date from stored roll-ups, so that raw plays can be discarded.
 
-A mart folder holds hourly view stats per source (``view_stats`` of landed play
-events, ``stream_view_stats`` of stream records), the daily fact and the plays
-of unknown episodes. A run looks for what is missing by comparing totals, so
-it mends whatever an earlier run left unfinished, and changes nothing if there
-is nothing new.
+A mart folder holds hourly roll-ups per source (``view_stats`` and
+``viewer_stats`` of landed play events, ``stream_view_stats`` and
+``stream_viewer_stats`` of stream records) and what is built from them: the
+daily fact and the plays of unknown episodes, audiences of shows by day, and
+the three weekly tables. A run looks for what is missing by comparing totals,
+so it mends whatever an earlier run left unfinished, and changes nothing if
+there is nothing new.
 """
 
 from __future__ import annotations
@@ -13,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audimart import session
-from audimart.operators import rollups
+from audimart.functions.columns import week_start
+from audimart.operators import audience, reach, rollups
+from audimart.operators.joins import join_dimension
 from audimart.plans import stream_jobs
 from audimart.plans.model import Viewership
 from audimart.schemas import HOURS_SUM
@@ -21,8 +25,17 @@ from audimart.sources.sinks import replace_covered, write_partitions
 
 HOUR = ["dt", "hour"]
 VIEW_STATS = "date date, episode long, country string, views long, view_time decimal(18,2), dt date, hour int"
+VIEWER_STATS = (
+    "view_date date, viewer_id long, episode_id long, country string, views long, view_time decimal(18,2), dt date, hour int"
+)
 REJECTS = "viewdate date, episode long, country string, views long, view_time decimal(18,2)"
 FACT = "viewdate date, episode long, show_id long, country string, views long, hours_watched long, view_time decimal(18,2)"
+SHOW_MEASURES = ["viewer_count", "mhpv", "vch", "vcl", "vcml", "mnsw", "vss", "vms"]
+SHOW_VIEWERS = (
+    "week_start date, show_id long, country string, viewer_count long, mhpv decimal(4,1), vch long, vcl long, vcml long, "
+    "mnsw decimal(4,1), vss long, vms long"
+)
+AUDIENCES = "show_id long, block long, viewers long, views long, view_time decimal(18,2), view_date date"
 
 
 def _stored(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -30,17 +43,15 @@ def _stored(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path) if session.exists(spark, path) else spark.createDataFrame([], schema)
 
 
-def _stats(spark: SparkSession, path: str) -> DataFrame:
-    return _stored(spark, path, VIEW_STATS)
-
-
-def roll_up_hours(plays: DataFrame, path: str, complete: bool = False) -> None:
-    """Store the view stats of the receipt hours that have valid ``plays`` but no up-to-date stats at ``path``.
+def roll_up_hours(
+    plays: DataFrame, path: str, complete: bool = False, build=rollups.view_stats_hourly, schema: str = VIEW_STATS
+) -> None:
+    """Store the stats of the receipt hours that have valid ``plays`` but no up-to-date stats at ``path``.
 
     An hour's stats are up to date when their views are as many as its plays;
     with ``complete``, hours never change once they are there.
     """
-    stored = _stats(plays.sparkSession, path).groupBy(*HOUR).agg(F.sum("views").alias("stored"))
+    stored = _stored(plays.sparkSession, path, schema).groupBy(*HOUR).agg(F.sum("views").alias("stored"))
     if complete:
         hours = plays.select(*HOUR).distinct().join(stored, HOUR, "left_anti")
     else:
@@ -48,10 +59,22 @@ def roll_up_hours(plays: DataFrame, path: str, complete: bool = False) -> None:
         hours = counts.join(stored, HOUR, "left").where(~F.col("n").eqNullSafe(F.col("stored"))).select(*HOUR)
     due = plays.sparkSession.createDataFrame(hours.collect(), hours.schema)  # One row per hour.
     if not due.isEmpty():
-        stats = rollups.view_stats_hourly(plays.join(F.broadcast(due), HOUR, "left_semi"))
+        stats = build(plays.join(F.broadcast(due), HOUR, "left_semi"))
         write_partitions(stats, path, HOUR, many=True)
 
 
+def roll_up_sources(spark: SparkSession, root: str, mart: str, name: str, build, schema: str) -> DataFrame:
+    """Land the play stream and store hourly roll-ups of play events and of stream records; returns both together.
+
+    Hours of play events are rolled up once; after that their raw plays aren't read.
+    """
+    m = Viewership.shared(spark, root)
+    if m.tables.input_files("play_events"):
+        roll_up_hours(m.valid_plays, f"{mart}/{name}", True, build, schema)
+    roll_up_hours(stream_jobs.land(spark, root, f"{mart}/stream"), f"{mart}/stream_{name}", False, build, schema)
+    return _stored(spark, f"{mart}/{name}", schema).unionByName(_stored(spark, f"{mart}/stream_{name}", schema))
+
+
 def refresh_daily_views(spark: SparkSession, stats: DataFrame, episodes: DataFrame, mart: str) -> DataFrame:
     """Bring the daily fact under ``mart`` in line with hourly view stats; returns the whole fact.
 
@@ -84,17 +107,95 @@ def refresh_daily_views(spark: SparkSession, stats: DataFrame, episodes: DataFra
 def refresh_daily_views_job(spark: SparkSession, root: str, mart: str) -> DataFrame:
     """Land the play stream, roll up the hours it changed and bring the daily fact up to date.
 
-    The fact covers landed play events and stream records together. Hours of
-    play events are rolled up once; after that their raw plays aren't read.
+    The fact covers landed play events and stream records together.
     """
-    m = Viewership.shared(spark, root)
-    sources = {"view_stats": f"{mart}/view_stats", "stream_view_stats": f"{mart}/stream_view_stats"}
-    if m.tables.input_files("play_events"):
-        roll_up_hours(m.valid_plays, sources["view_stats"], complete=True)
-    roll_up_hours(stream_jobs.land(spark, root, f"{mart}/stream"), sources["stream_view_stats"])
-    stats = _stats(spark, sources["view_stats"]).unionByName(_stats(spark, sources["stream_view_stats"]))
-    return refresh_daily_views(spark, stats, m.episode_map, mart)
+    stats = roll_up_sources(spark, root, mart, "view_stats", rollups.view_stats_hourly, VIEW_STATS)
+    return refresh_daily_views(spark, stats, Viewership.shared(spark, root).episode_map, mart)
 
 
 def refresh_daily_views_query(spark: SparkSession, root: str) -> DataFrame:
     return refresh_daily_views_job(spark, root, session.run_dir(spark, "refreshed_mart"))
+
+
+# -- audiences ---------------------------------------------------------------
+
+
+def _viewing(spark: SparkSession, root: str, mart: str) -> DataFrame:
+    """Who watched what, from stored hourly roll-ups, with the show of every known episode."""
+    stats = roll_up_sources(spark, root, mart, "viewer_stats", rollups.viewer_stats_hourly, VIEWER_STATS)
+    episodes = Viewership.shared(spark, root).episode_map.select(F.col("id").alias("episode_id"), "show_id")
+    return join_dimension(stats, episodes.where("show_id is not null"), "episode_id", "inner")
+
+
+def _states(per_show: DataFrame, period: str) -> DataFrame:
+    """One number per ``period`` that changes with any of its rows; brought to the driver, one row per day or week."""
+    mark = F.xxhash64(*per_show.columns).cast("decimal(38,0)")
+    states = per_show.groupBy(period).agg(F.sum(mark).alias("state"))
+    return per_show.sparkSession.createDataFrame(states.collect(), states.schema)
+
+
+def _outdated(states: DataFrame, path: str) -> DataFrame:
+    """The periods whose state is not the one noted at ``path`` when their tables were last written."""
+    noted = _stored(states.sparkSession, path, states.schema)
+    differ = states.subtract(noted).union(noted.subtract(states)).select(states.columns[0]).distinct()
+    return states.sparkSession.createDataFrame(differ.collect(), differ.schema)
+
+
+def _per_show(viewing: DataFrame, period: str) -> DataFrame:
+    return viewing.groupBy(period, "show_id").agg(F.sum("views").alias("views"), F.sum("view_time").cast(HOURS_SUM).alias("view_time"))
+
+
+def refresh_audiences(viewing: DataFrame, mart: str) -> DataFrame:
+    """Bring the stored audiences of shows by view date in line with ``viewing``; returns them all.
+
+    Only dates with new plays are written. :func:`audimart.operators.reach.period_reach`
+    gives the exact reach of any selection of dates.
+    """
+    path, noted = f"{mart}/audiences", f"{mart}/audience_states"
+    states = _states(_per_show(viewing, "view_date"), "view_date")
+    changed = _outdated(states, noted)
+    if not changed.isEmpty():
+        audiences = reach.daily_audiences(viewing.join(F.broadcast(changed), "view_date", "left_semi"))
+        replace_covered(session.materialize(audiences, "changed-audiences"), changed, path, ["view_date"])
+        states.coalesce(1).write.mode("overwrite").parquet(noted)  # Last: an unfinished run is repeated.
+    return _stored(viewing.sparkSession, path, AUDIENCES)
+
+
+def refresh_show_reach_job(spark: SparkSession, root: str, mart: str) -> DataFrame:
+    """Land the play stream, update the audiences of the dates it changed; returns each show's reach of 1, 7 and 28 days."""
+    return reach.rolling_reach(refresh_audiences(_viewing(spark, root, mart), mart))
+
+
+def refresh_show_reach_query(spark: SparkSession, root: str) -> DataFrame:
+    return refresh_show_reach_job(spark, root, session.run_dir(spark, "refreshed_reach"))
+
+
+def refresh_weekly_audience(viewing: DataFrame, shows: DataFrame, mart: str) -> DataFrame:
+    """Bring weekly viewing, profiles and the show-viewers fact in line with ``viewing``; returns the whole fact.
+
+    A week is written anew as a whole when it has new plays or one of its shows
+    changed its language: either can change the rows of every show that the
+    same viewers watched.
+    """
+    spark, noted = viewing.sparkSession, f"{mart}/week_states"
+    viewing = viewing.withColumn("week_start", week_start("view_date"))
+    languages = shows.select(F.col("id").alias("show_id"), F.coalesce("language", F.lit("")).alias("language"))
+    states = _states(join_dimension(_per_show(viewing, "week_start"), languages, "show_id", "left"), "week_start")
+    changed = _outdated(states, noted)
+    if not changed.isEmpty():
+        due = viewing.join(F.broadcast(changed), "week_start", "left_semi").drop("week_start")
+        detail = session.materialize(audience.weekly_sums(due), "changed-weeks")
+        replace_covered(audience.user_show_weekly(detail), changed, f"{mart}/user_show_weekly", ["week_start"])
+        replace_covered(audience.viewer_profiles(detail, shows), changed, f"{mart}/viewer_profiles", ["week_start"])
+        replace_covered(audience.show_viewers(detail, shows), changed, f"{mart}/show_viewers", ["week_start"])
+        states.coalesce(1).write.mode("overwrite").parquet(noted)  # Last: an unfinished run is repeated.
+    return _stored(spark, f"{mart}/show_viewers", SHOW_VIEWERS).select("week_start", "show_id", "country", *SHOW_MEASURES)
+
+
+def refresh_weekly_audience_job(spark: SparkSession, root: str, mart: str) -> DataFrame:
+    """Land the play stream and bring the weeks it changed up to date, from stored viewer-level roll-ups."""
+    return refresh_weekly_audience(_viewing(spark, root, mart), Viewership.shared(spark, root).current_shows, mart)
+
+
+def refresh_weekly_audience_query(spark: SparkSession, root: str) -> DataFrame:
+    return refresh_weekly_audience_job(spark, root, session.run_dir(spark, "refreshed_weeks"))
