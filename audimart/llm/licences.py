@@ -26,7 +26,8 @@ from audimart.llm.rows import free_name
 
 # Known licence sentences by identifier, as they stand in licence texts and notices.
 # One that starts with "..." may begin with any words, such as a holder's name.
-SENTENCES = {
+# A tuple holds wordings that say the same.
+SENTENCES: dict[str, str | tuple[str, ...]] = {
     "mit-released": "Released under the MIT License.",
     "mit-licensed": "Licensed under the MIT License.",
     "mit-title": "The MIT License (MIT)",
@@ -157,8 +158,39 @@ def _add_gnu_notices() -> None:
                 RULES.append((f"{licence}-only", (f"{key}-{version}-text",)))
 
 
+# How notices in one's own words call a licence.
+_NAMES = {
+    "MIT": ["MIT", "MIT License", "MIT Licence"],
+    "Apache-2.0": ["Apache 2.0", "Apache-2.0", "Apache 2.0 License", "Apache License 2.0", "Apache License v2.0", "Apache License, Version 2.0"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "BSD-2-Clause License", "2-Clause BSD License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "BSD-3-Clause License", "3-Clause BSD License", "New BSD License"],
+    "ISC": ["ISC License"],
+    "Unlicense": ["Unlicense"],
+    "MPL-2.0": ["MPL 2.0", "MPL-2.0", "Mozilla Public License 2.0", "Mozilla Public License v2.0", "Mozilla Public License, Version 2.0"],
+}
+
+
+def _add_own_words() -> None:
+    """One sentence identifier and rule per licence for notices such as "This project is licensed under the MIT License"."""
+    names = dict(_NAMES)
+    for _, short, name, versions in _GNU:
+        for version in versions:
+            full = version if "." in version else f"{version}.0"
+            forms = [f"{name}{link}{number}" for link in (" v", " version ") for number in {version, full}]
+            names.setdefault(f"{short}-{full}-only", []).extend([*forms, f"{short} v{version}", f"{short}-{full}", f"GNU {short} v{version}"])
+    for licence, called in names.items():
+        SENTENCES[f"{licence.lower()}-own-words"] = tuple(f"Licensed under {name}" for name in called)
+        RULES.append((licence, (f"{licence.lower()}-own-words",)))
+
+
 _add_gnu_notices()
+_add_own_words()
 
+# Normalised notices in one's own words; what they have in common with others is the name in the middle.
+_OWN_WORDS = re.compile(
+    r"(?:(?:this|the) (?:project|software|library|program|package|code|repository|work) is |it is )?"
+    r"(?:licensed|released|distributed|available) under (?:the )?(.+?)(?: see (?:the )?licen[cs]e\b.*)?"
+)
 _SENTENCE_END = re.compile(r"(?<=[.:;!?])\s+|\n\s*\n")
 _BLANKS = bytes(c if chr(c) in "abcdefghijklmnopqrstuvwxyz0123456789" else 32 for c in range(256))
 
@@ -170,11 +202,27 @@ def normalised(sentence: str) -> str:
 class LicenceScanner:
     """Known sentences and rules, ready to match texts."""
 
-    def __init__(self, sentences: dict[str, str] = SENTENCES, rules: list[tuple[str, tuple[str, ...]]] = RULES):
-        self._known = {normalised(text): name for name, text in sentences.items() if not text.startswith("...")}
-        self._endings = {normalised(text): name for name, text in sentences.items() if text.startswith("...")}
+    def __init__(self, sentences: dict[str, str | tuple[str, ...]] = SENTENCES, rules: list[tuple[str, tuple[str, ...]]] = RULES):
+        self._known, self._endings = {}, {}
+        for name, texts in sentences.items():
+            for text in (texts,) if isinstance(texts, str) else texts:
+                # Where two identifiers share a wording, the first has it.
+                (self._endings if text.startswith("...") else self._known).setdefault(normalised(text), name)
         self._rules = sorted(rules, key=lambda rule: -len(rule[1]))
-        self._longest = max(map(len, self._known), default=0)
+        self._longest = max(map(len, self._known), default=0) + 3
+
+    def _name(self, sentence: str) -> str | None:
+        """The identifier of a normalised sentence, which may stand behind a list mark such as "1)", "(a)" or "ii)".
+
+        Notices in one's own words are looked up as "licensed under" and the licence's name.
+        """
+        name = self._known.get(sentence)
+        if not name and 0 < (mark := sentence.find(" ", 0, 3)):
+            name = self._known.get(sentence[mark + 1 :])
+        if not name and " under " in sentence:
+            notice = _OWN_WORDS.fullmatch(sentence)
+            name = self._known.get(f"licensed under {notice[1]}") if notice else None
+        return name
 
     def sentences(self, text: str) -> list[str]:
         """Identifiers of the known sentences of a text, in order.
@@ -188,9 +236,9 @@ class LicenceScanner:
             at, left = 0, sum(map(len, lines)) + len(lines) - 1
             while at < len(lines):
                 # Longer rests are not joined, so time stays linear in texts without sentence ends.
-                name, end = self._known.get(" ".join(lines[at:])) if left <= self._longest else None, len(lines)
+                name, end = self._name(" ".join(lines[at:])) if left <= self._longest else None, len(lines)
                 if not name:
-                    name, end = self._known.get(lines[at]), at + 1
+                    name, end = self._name(lines[at]), at + 1
                 if name:
                     found.append(name)
                 left -= len(lines[at]) + 1

@@ -179,6 +179,7 @@ def test_drawn_texts_are_read_whole(spark, monkeypatch):
     ("Some prose\nReleased under the MIT License.\nMore", ["MIT"]),
     ("/* Licensed under the Apache License,\nVersion 2.0. */ code", ["Apache-2.0"]),
     ("Licensed under the Apache License,\nVersion 2.0.", ["Apache-2.0"]),
+    ("This project is not licensed under the MIT License.", []),
     (licences.SENTENCES["mit-notice"] + " " + licences.SENTENCES["mit-grant"], []),
     (licences.SENTENCES["mit-grant"] + "\n\n" + licences.SENTENCES["mit-notice"], ["MIT"]),
     (None, []),
@@ -220,6 +221,13 @@ ADVERTISING = "3. All advertising materials mentioning features or use of this s
     )).replace("terms of the GNU General", "terms of the GNU Affero General"), "AGPL-3.0-only"),
     (LICENCE_TEXTS["BSD-3-Clause"].replace("the University", "Foo Widgets, Inc."), "BSD-3-Clause"),
     (LICENCE_TEXTS["BSD-3-Clause"].replace("3. Neither", ADVERTISING), "BSD-4-Clause"),
+    (LICENCE_TEXTS["BSD-3-Clause"].replace("1. ", "1) ").replace("2. ", "2) ").replace("3. ", "3) "), "BSD-3-Clause"),
+    (LICENCE_TEXTS["BSD-3-Clause"].replace("1. ", "(a) ").replace("2. ", "(b) ").replace("3. ", "(c) "), "BSD-3-Clause"),
+    ("This project is licensed under the MIT License.", "MIT"),
+    ("## License\n\nThis project is licensed under the MIT License - see the [LICENSE.md](LICENSE.md) file for details", "MIT"),
+    ("The software is released under\nthe Apache License 2.0.", "Apache-2.0"),
+    ("This library is distributed under the 3-Clause BSD License.", "BSD-3-Clause"),
+    ("This program is licensed under the GNU General Public License v3.0.", "GPL-3.0-only"),
 ])
 def test_licence_notices_differ_by_name_and_version(text, want):
     assert [name for name, _ in licences.LicenceScanner().scan(text)] == [want]
