@@ -1,11 +1,11 @@
 """A small bidirectional gated recurrent network with attention pooling, in numpy.
 
-Input to each step is a word: a learned vector of the word itself, one built
-from its character triples (so that unseen spellings still say something), and
-how much more often labelled-1 texts had the word and its most telling run of
-characters. Texts are read as windows of
-:data:`WINDOW` words, each half covered by the next one, and a text scores as
-its highest window. Only texts carry labels, so training repeats two steps:
+Input to each step is a word: how much more often labelled-1 texts had the
+word itself, and how much more often they had words that begin with the same
+characters, for several numbers of characters. Vectors learned for each word
+would be more usual, but with a few thousand labelled texts they learn those
+by heart. Texts are read as windows of :data:`WINDOW` words, each half covered
+by the next one, and a text scores as its highest window. Only texts carry labels, so training repeats two steps:
 find each text's highest window, then fit the network to those windows.
 """
 
@@ -20,10 +20,15 @@ import xxhash
 WINDOW = 24
 STRIDE = 12
 HIDDEN = 8
-WORD_ROWS, CHAR_ROWS, WIDTH = 1 << 15, 1 << 12, 6
 
-# Bytes in a run of characters, the sign before a word included, and rows of their table.
-RUNS, RUN_ROWS = (5, 8), 1 << 17
+# Bytes at a word's start that count as its stem; inflected and compound words share them.
+STEMS = range(4, 9)
+
+# An odd number that spreads the bytes of a stem over its digest.
+MIX = np.uint64(0x9E3779B97F4A7C15)
+
+# Standard errors by which log odds are drawn towards 0.
+DOUBT = 2.5
 
 # Windows scored in one numpy step.
 BATCH = 4096
@@ -45,19 +50,16 @@ class Words:
         self.lengths = np.array([len(r) for r in rows], np.int64)
         self.flat = np.fromiter(chain.from_iterable(rows), np.int32, int(self.lengths.sum()))
         self.names = list(number)
-        self.rows = np.fromiter((xxhash.xxh3_64_intdigest(w) % WORD_ROWS for w in number), np.int64, len(number))
-        letters = np.frombuffer(b"\0" + b"".join(w + b"\0" for w in number) + bytes(max(RUNS)), np.uint8).astype(np.int64)
-        middle = np.flatnonzero(letters[1:]) + 1
-        self.triples = (letters[middle - 1] * 7919 + letters[middle] * 104729 + letters[middle + 1] * 1299709) % CHAR_ROWS
-        self.spans = np.array([len(w) - w.count(b"\0") for w in number], np.int64)
-        # Runs start with the byte before each character and end with its word.
-        run, sign, runs = letters[middle - 1] * 31 + letters[middle], letters[middle], []
-        for k in range(1, max(RUNS) - 1):
-            sign = np.where(sign > 0, letters[middle + k], 0)
-            run = run * 1_000_003 + sign
-            if k + 2 in RUNS:
-                runs.append((run ^ run >> 17) % RUN_ROWS)
-        self.runs = np.stack(runs)
+        # Digests of each word and of its first characters, or 0 where it has fewer.
+        letters = np.frombuffer(b"".join(w + b"\0" for w in number), np.uint8).astype(np.uint64)
+        sizes = np.fromiter(map(len, number), np.int64, len(number))
+        first, stem = np.cumsum(sizes + 1) - (sizes + 1), np.zeros(len(number), np.uint64)
+        parts = [np.fromiter(map(xxhash.xxh3_64_intdigest, number), np.uint64, len(number))]
+        for k in range(max(STEMS)):
+            stem = (stem ^ letters[first + np.minimum(k, sizes)]) * MIX
+            if k + 1 in STEMS:
+                parts.append(np.where(k < sizes, stem ^ stem >> np.uint64(29), 0))
+        self.parts = np.stack(parts)
         # Windows start every STRIDE words until one reaches the text's end; a text without words has one empty window.
         per_text = np.maximum(1, -(-(self.lengths - WINDOW) // STRIDE) + 1)
         self.text = np.repeat(np.arange(len(texts)), per_text)
@@ -83,6 +85,16 @@ def _gate(x: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * x)
 
 
+def _sure_odds(without: np.ndarray, have: np.ndarray, prior: float) -> np.ndarray:
+    """Log odds of label 1, less ``DOUBT`` standard errors and 0 where that leaves nothing.
+
+    Chance alone gives a word seen in three texts higher odds than a telling one seen in a hundred.
+    """
+    without, have = without + 0.5, have + 0.5
+    odds = np.log(have / without * (1 - prior) / prior)
+    return (np.sign(odds) * np.maximum(0, np.abs(odds) - DOUBT * np.sqrt(1 / have + 1 / without))).astype(np.float32)
+
+
 class RecurrentModel:
     """Weights, scoring and training."""
 
@@ -92,11 +104,8 @@ class RecurrentModel:
         def some(*shape, scale):
             return (draw.standard_normal(shape) * scale).astype(np.float32)
 
-        inputs = 2 * WIDTH + 2
         self.weights = {
-            "word": some(WORD_ROWS, WIDTH, scale=0.05),
-            "char": some(CHAR_ROWS, WIDTH, scale=0.05),
-            "in": some(inputs, 6 * HIDDEN, scale=0.3),
+            "in": some(1 + len(STEMS), 6 * HIDDEN, scale=0.3),
             "bias": np.zeros(6 * HIDDEN, np.float32),
             "forth": some(HIDDEN, 3 * HIDDEN, scale=0.3),
             "back": some(HIDDEN, 3 * HIDDEN, scale=0.3),
@@ -104,21 +113,15 @@ class RecurrentModel:
             "out": some(2 * HIDDEN, scale=0.3),
             "level": np.zeros(1, np.float32),
         }
-        self.odds, self.run_odds = np.zeros(WORD_ROWS, np.float32), np.zeros(RUN_ROWS, np.float32)
+        self.telling, self.odds = np.zeros(1, np.uint64), np.zeros(1, np.float32)
         self.scale, self.shift = 1.0, 0.0
 
     def _inputs(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Input vector per distinct word, and the steps' share of it; row 0 stands for no word."""
-        w = self.weights
-        spelled = np.zeros((len(words.rows), WIDTH + 1), np.float32)
-        full = np.flatnonzero(words.spans)
-        if len(full):
-            starts = (np.cumsum(words.spans) - words.spans)[full]
-            spelled[full, :WIDTH] = np.add.reduceat(w["char"][words.triples], starts) / words.spans[full, None]
-            spelled[full, WIDTH] = np.maximum.reduceat(self.run_odds[words.runs].max(0), starts)
-        vectors = np.zeros((len(words.rows) + 1, 2 * WIDTH + 2), np.float32)
-        vectors[1:] = np.hstack([w["word"][words.rows], spelled, self.odds[words.rows, None]])
-        return vectors, vectors @ w["in"] + w["bias"]
+        vectors = np.zeros((len(words.names) + 1, 1 + len(STEMS)), np.float32)
+        place = np.minimum(np.searchsorted(self.telling, words.parts), len(self.telling) - 1)
+        vectors[1:] = np.where(self.telling[place] == words.parts, self.odds[place], 0).T
+        return vectors, vectors @ self.weights["in"] + self.weights["bias"]
 
     def _run(self, steps: np.ndarray, hidden: np.ndarray, keep: list | None) -> np.ndarray:
         """States after each step; ``steps`` is (time, window, 3 * HIDDEN)."""
@@ -197,36 +200,40 @@ class RecurrentModel:
         to_projected = np.zeros_like(projected)
         np.add.at(to_projected, numbers.T, np.concatenate(to_steps, axis=2))
         found |= {"in": vectors.T @ to_projected, "bias": to_projected.sum(0)}
-        to_vectors = (to_projected @ w["in"].T)[1:]
-        found["word"], found["char"] = np.zeros_like(w["word"]), np.zeros_like(w["char"])
-        np.add.at(found["word"], words.rows, to_vectors[:, :WIDTH])
-        spread = to_vectors[:, WIDTH : 2 * WIDTH] / np.maximum(1, words.spans)[:, None]
-        np.add.at(found["char"], words.triples, np.repeat(spread, words.spans, axis=0))
         return found
 
-    def fit(self, texts: list[str | None], labels: np.ndarray, turns: int = 5, steps: int = 40, batch: int = 256) -> RecurrentModel:
-        """Train on texts with labels 0 and 1; every fourth text only calibrates the scores."""
+    def fit(self, texts: list[str | None], labels: np.ndarray, turns: int = 5, steps: int = 80, batch: int = 256) -> RecurrentModel:
+        """Train on texts with labels 0 and 1; every fourth of each label only calibrates the scores."""
         labels = labels.astype(np.float32)
         if len(set(labels.tolist())) < 2:
             self.scale, self.shift = 0.0, float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)))
             return self
-        learn, check = np.flatnonzero(np.arange(len(texts)) % 4 > 0), np.flatnonzero(np.arange(len(texts)) % 4 == 0)
+        place = np.where(labels > 0, np.cumsum(labels > 0), np.cumsum(labels == 0))
+        learn, check = np.flatnonzero(place % 4 > 0), np.flatnonzero(place % 4 == 0)
         self._count([texts[i] for i in learn], labels[learn])
         words = Words([texts[i] for i in learn])
         wanted = labels[learn]
-        strength = self._inputs(words)[0][:, 2 * WIDTH :].max(1)
-        best_first = np.concatenate([strength[words.windows(np.arange(k, min(k + BATCH, len(words.start))))].max(1) for k in range(0, len(words.start), BATCH)])
-        draw = np.random.default_rng(11)
+        strength = self._inputs(words)[0].max(1)
+        best_first = np.concatenate(
+            [
+                np.partition(strength[words.windows(np.arange(k, min(k + BATCH, len(words.start))))], -2, axis=1)[:, -2:].sum(1)
+                for k in range(0, len(words.start), BATCH)
+            ]
+        )
+        draw, halves = np.random.default_rng(11), np.repeat(np.float32([0, 1]), batch // 2)
         moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.weights.items()}
-        done = 0
+        done, clean = 0, []
         for turn in range(turns):
             scores = best_first if turn == 0 else self.window_scores(words)
             order = np.lexsort((scores, words.text))
             top = words.window_texts(order[np.r_[words.first_window[1:], len(order)] - 1])
+            # Windows of clean texts stay, so that none that once misled the network does so again.
+            clean += [window for window, label in zip(top, wanted, strict=True) if label == 0]
+            marked = [window for window, label in zip(top, wanted, strict=True) if label == 1]
             for _ in range(steps):
                 done += 1
-                part = np.concatenate([draw.choice(np.flatnonzero(wanted == v), batch // 2) for v in (0, 1)])
-                for name, g in self._gradients(Words([top[k] for k in part]), wanted[part]).items():
+                part = [pool[k] for pool in (clean, marked) for k in draw.integers(len(pool), size=batch // 2)]
+                for name, g in self._gradients(Words(part), halves).items():
                     first, second = moments[name]
                     first += 0.1 * (g - first)
                     second += 0.01 * (g * g - second)
@@ -235,16 +242,17 @@ class RecurrentModel:
         return self
 
     def _count(self, texts: list[str | None], labels: np.ndarray) -> None:
-        """Log odds of label 1 for words and runs, by the texts that have them, drawn towards 0."""
-        prior = labels.mean()
-        counts = [np.zeros((2, WORD_ROWS)), np.zeros((2, RUN_ROWS))]
+        """Keep the words and stems that say something about the label, by the texts that have them."""
+        seen = [[np.empty(0, np.uint64)], [np.empty(0, np.uint64)]]
         for text, label in zip(texts, labels.astype(int).tolist(), strict=True):
-            words = Words([text])
-            for count, seen in zip(counts, (words.rows, words.runs), strict=True):
-                count[label, np.unique(seen)] += 1
-        self.odds, self.run_odds = (
-            np.log((c[1] + 4 * prior) / (c[0] + 4 * (1 - prior)) * (1 - prior) / prior).astype(np.float32) * (c.sum(0) > 0) for c in counts
-        )
+            seen[label].append(np.unique(Words([text]).parts))
+        digests, which = np.unique(np.concatenate(seen[0] + seen[1]), return_inverse=True)
+        split = sum(map(len, seen[0]))
+        counts = [np.bincount(part, minlength=len(digests)) for part in (which[:split], which[split:])]
+        odds = _sure_odds(*counts, labels.mean())
+        kept = np.flatnonzero((odds != 0) & (digests > 0))
+        if len(kept):
+            self.telling, self.odds = digests[kept], odds[kept]
 
     def _calibrate(self, texts: list[str | None], labels: np.ndarray) -> None:
         """Fit scale and shift of the raw scores by Newton steps, held near 1 and 0."""

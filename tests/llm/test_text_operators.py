@@ -149,6 +149,31 @@ def test_toxicity_model_learns_words_from_labelled_texts():
     assert ((scores[:400] >= 0.5) == labels).mean() > 0.95 and np.isfinite(scores).all()
 
 
+def test_toxicity_model_learns_stems_that_only_tell_in_pairs():
+    """Made-up words: one with the stem "grimbol" also occurs in clean texts, two close together only in marked ones."""
+    draw = np.random.default_rng(4)
+
+    def text(marked: bool) -> str:
+        words = ["".join(draw.choice(list("aeioklmnrst"), draw.integers(2, 8))) for _ in range(int(draw.integers(30, 300)))]
+        start = int(draw.integers(len(words) - 12))
+        for place in draw.choice(12, 2 if marked else int(draw.random() < 0.2), replace=False):
+            words[start + place] = "grimbol" + "".join(draw.choice(list("aeioklmnrst"), 3))
+        return " ".join(words)
+
+    labels = np.arange(1200) % 4 == 0
+    model = RecurrentModel().fit([text(v) for v in labels], labels)
+    found = model.score([text(v) for v in labels[:400]]) >= 0.7
+    assert found[labels[:400]].mean() > 0.9
+    assert found[~labels[:400]].mean() < 0.05
+
+
+@pytest.mark.parametrize("texts", [["bad", "good"], ["", None], ["bad"] + ["good"] * 7])
+def test_toxicity_model_takes_very_few_texts(texts):
+    model = RecurrentModel().fit(texts, np.array([1] + [0] * (len(texts) - 1)))
+    scores = model.score([None, "", "bad", "\x00 \x00a", "x" * 100_000])
+    assert ((scores >= 0) & (scores <= 1)).all()
+
+
 @pytest.mark.parametrize("long_labels", [(0, 1), (1,)])
 @pytest.mark.parametrize("fit_bytes", [toxicity.FIT_BYTES, 1_500_000])
 def test_toxicity_learns_from_long_labelled_texts(spark, monkeypatch, long_labels, fit_bytes):
