@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from audimart.operators.components import connected_components
 from audimart.session import materialize
 
-# Pairs of shows accumulated per numpy batch inside one block.
+# Pairs of shows collected inside one block before they are counted.
 _PAIR_BATCH = 2_000_000
 
 # Target (show, viewer) rows per viewer block handed to one pandas call.
@@ -39,41 +39,26 @@ def _block_pairs(keys: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
     pdf = pdf.sort_values(["viewer_id", "show_id"], kind="stable")
     shows, local = np.unique(pdf["show_id"].to_numpy(dtype=np.int64), return_inverse=True)
     n_local = np.int64(len(shows))
-    viewers = pdf["viewer_id"].to_numpy()
+    local, viewers = local.astype(np.int64), pdf["viewer_id"].to_numpy()
     starts = np.flatnonzero(np.r_[True, viewers[1:] != viewers[:-1]])
     sizes = np.diff(np.r_[starts, len(viewers)])
+    end = np.repeat(starts + sizes, sizes)
     codes: list[np.ndarray] = []
     pending = 0
     done_codes: list[np.ndarray] = []
     done_counts: list[np.ndarray] = []
 
-    def flush():
-        nonlocal codes, pending
-        if codes:
+    # Each step pairs every row with the one ``gap`` rows on, for all viewers who have that many shows.
+    at = np.arange(len(viewers))
+    for gap in range(1, int(sizes.max())):
+        at = at[at + gap < end[at]]
+        codes.append(local[at] * n_local + local[at + gap])
+        pending += len(at)
+        if pending >= _PAIR_BATCH or gap == sizes.max() - 1:
             u, c = np.unique(np.concatenate(codes), return_counts=True)
             done_codes.append(u)
-            done_counts.append(c.astype(np.int64))
-        codes, pending = [], 0
-
-    for start, size in zip(starts.tolist(), sizes.tolist()):
-        if size < 2:
-            continue
-        s = local[start : start + size].astype(np.int64)
-        # All pairs i < j of this viewer's shows; a viewer who alone exceeds a
-        # batch is walked one row of the upper triangle at a time.
-        if size * (size - 1) // 2 <= _PAIR_BATCH:
-            i, j = np.triu_indices(size, k=1)
-            codes.append(s[i] * n_local + s[j])
-            pending += len(i)
-        else:
-            for i in range(size - 1):
-                codes.append(s[i] * n_local + s[i + 1 :])
-                pending += size - 1 - i
-                if pending >= _PAIR_BATCH:
-                    flush()
-        if pending >= _PAIR_BATCH:
-            flush()
-    flush()
+            done_counts.append(c)
+            codes, pending = [], 0
     if not done_codes:
         return pd.DataFrame({"show_a": [], "show_b": [], "shared": []}).astype("int64")
     code, inverse = np.unique(np.concatenate(done_codes), return_inverse=True)

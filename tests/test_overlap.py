@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
+import pandas as pd
 import pytest
 
 from audimart.operators import overlap
@@ -36,6 +37,16 @@ def test_co_viewing_blocks_equal_pair_counts(spark):
     assert got == dict(want)
 
 
+def test_pairs_counted_in_many_steps_equal_plain_counts(monkeypatch):
+    """One viewer watched everything, some a single show, the rest a few."""
+    monkeypatch.setattr(overlap, "_PAIR_BATCH", 50)
+    watched = {0: range(60), **{v: range(v % 7, v % 7 + v % 5) for v in range(1, 40)}}
+    rows = pd.DataFrame([(v, 3 * s) for v, shows in watched.items() for s in shows], columns=["viewer_id", "show_id"])
+    expected = Counter(pair for shows in watched.values() for pair in combinations([3 * s for s in shows], 2))
+    found = overlap._block_pairs((), rows.sample(frac=1, random_state=1))
+    assert {(a, b): n for a, b, n in found.itertuples(index=False)} == expected
+
+
 def test_overlap_components_match_union_find(spark):
     pws, aud = _audiences(spark, "sf0.001")
     parent = {s: s for s in aud}
