@@ -106,6 +106,18 @@ def test_similar_vectors_match_all_pairs(spark):
     assert {r.id: (r.n_links, r.component_id) for r in vector_join.similar_vectors(vectors).collect()} == want
 
 
+def test_blocks_of_vectors_meet_without_being_copied(spark, monkeypatch):
+    monkeypatch.setattr(vector_join, "BLOCK_LEAST", 8)
+    monkeypatch.setattr(vector_join, "BLOCK_MOST", 8)
+    values = np.random.default_rng(5).normal(size=(100, 8))
+    values[50:] = values[:50] + 1e-3
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)], "row long, vector array<double>")
+    links = vector_join._links_of_length(rows, 100, 0.99)
+    assert "Exchange" not in links._jdf.queryExecution().executedPlan().toString()
+    unit = values / np.linalg.norm(values, axis=1, keepdims=True)
+    assert links.agg({"n": "sum"}).first()[0] == (unit @ unit.T >= 0.99).sum() - 100
+
+
 def test_archives_give_back_every_page(spark, scratch):
     # Made-up pages: equal payloads, a null page and url, and text with the signs that end headers.
     rows = [(1, "http://a", "same"), (2, None, "same"), (3, "http://c", None), (4, "http://d", ""), (5, "http://e\r\nX: 1", "é\r\n\r\nWARC/1.1\r\n"), (None, "http://f", "x")]
