@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from audimart import schemas
+from audimart.operators import plays
 from audimart.plans import jobs, reports
 from audimart.sources.tables import Tables
 from tests.conftest import data_dir
@@ -50,3 +52,11 @@ def test_hour_and_period_reads_prune_partitions(spark, scratch):
     assert len(scans) == 1 and "viewdate" in scans[0] and "2026-03-20" in scans[0].split("PushedFilters: [")[1]
     days = {str(r.viewdate) for r in fact.select("viewdate").distinct().collect()}
     assert days == {"2026-03-20", "2026-03-21", "2026-03-22"}
+
+
+def test_groups_of_a_row_or_two_are_not_aggregated_where_they_are_read(spark):
+    events = spark.createDataFrame([], schemas.PLAY_EVENTS)
+    for report in [plays.quality_report(events)]:
+        steps = _plan(report).splitlines()
+        first = max(k for k, line in enumerate(steps) if "HashAggregate" in line)
+        assert any("Exchange" in line for line in steps[first:])
