@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from audimart import schemas
-from audimart.operators import plays
+from audimart.operators import insights, plays
 from audimart.plans import jobs, reports
 from audimart.sources.tables import Tables
 from tests.conftest import data_dir
@@ -56,7 +58,8 @@ def test_hour_and_period_reads_prune_partitions(spark, scratch):
 
 def test_groups_of_a_row_or_two_are_not_aggregated_where_they_are_read(spark):
     events = spark.createDataFrame([], schemas.PLAY_EVENTS)
-    for report in [plays.quality_report(events)]:
+    watched = events.withColumn("show_id", F.col("episode_id"))
+    for report in (plays.quality_report(events), insights.binge_rate(watched)):
         steps = _plan(report).splitlines()
         first = max(k for k, line in enumerate(steps) if "HashAggregate" in line)
         assert any("Exchange" in line for line in steps[first:])
