@@ -8,6 +8,8 @@ stages over the whole profile table; only the k centres live on the driver.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -16,6 +18,9 @@ from pyspark.sql import functions as F
 
 FEATURES = ["views", "hours", "n_shows", "n_languages"]
 
+# Profiles that one task of the training holds.
+TASK_ROWS = 500_000
+
 
 def viewer_segments(profiles: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 20) -> DataFrame:
     """Each weekly profile with its segment (0 .. k-1), numbered by ascending mean hours.
@@ -33,7 +38,7 @@ def viewer_segments(profiles: DataFrame, k: int = 4, seed: int = 7, max_iter: in
     assembler = VectorAssembler(inputCols=[f"_f_{c}" for c in FEATURES], outputCol="_raw")
     scaler = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True)
     kmeans = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="_features", predictionCol="_cluster")
-    model = Pipeline(stages=[assembler, scaler, kmeans]).fit(logged)
+    model = Pipeline(stages=[assembler, scaler, kmeans]).fit(_spread(logged))
     assigned = model.transform(logged)
     order = (
         assigned.groupBy("_cluster")
@@ -46,6 +51,16 @@ def viewer_segments(profiles: DataFrame, k: int = 4, seed: int = 7, max_iter: in
     )
 
 
+def _spread(profiles: DataFrame) -> DataFrame:
+    """``profiles`` over more tasks if these would hold more than ``TASK_ROWS`` rows on average.
+
+    Training goes over its rows many times and keeps them as vectors, which
+    take up many times the room of the compressed files they are read from.
+    """
+    tasks = math.ceil(profiles.count() / TASK_ROWS)
+    return profiles.repartition(tasks, "week_start", "viewer_id") if tasks > profiles.rdd.getNumPartitions() else profiles
+
+
 def _by_mean_hours():
     from pyspark.sql import Window
 

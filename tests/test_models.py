@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from audimart.operators import forecast, segments
 
 
@@ -60,3 +62,11 @@ def test_backtest_runs_on_the_viewing_tables(spark):
     weekly = reports.user_show_weekly(spark, data_dir("sf0.01"))
     r = forecast.backtest(weekly, weeks_present(weekly)).first()
     assert r.shows > 0 and r.trend_mae >= 0 and r.naive_mae >= 0
+
+
+def test_segment_training_holds_a_bounded_number_of_profiles_in_a_task(spark, monkeypatch):
+    monkeypatch.setattr(segments, "TASK_ROWS", 100)
+    profiles = spark.range(0, 4000, 1, 2).selectExpr("date'2026-03-30' as week_start", "id as viewer_id")
+    sizes = segments._spread(profiles).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in sizes) == 4000
+    assert max(r["count"] for r in sizes) < 200
