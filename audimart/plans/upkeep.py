@@ -49,18 +49,23 @@ def roll_up_hours(
     """Store the stats of the receipt hours that have valid ``plays`` but no up-to-date stats at ``path``.
 
     An hour's stats are up to date when their views are as many as its plays;
-    with ``complete``, hours never change once they are there.
+    with ``complete``, hours never change once they are there. Plays are read
+    and checked once: where nothing is stored yet, every hour is due.
     """
-    stored = _stored(plays.sparkSession, path, schema).groupBy(*HOUR).agg(F.sum("views").alias("stored"))
-    if complete:
-        hours = plays.select(*HOUR).distinct().join(stored, HOUR, "left_anti")
-    else:
-        counts = plays.groupBy(*HOUR).agg(F.count(F.lit(1)).alias("n"))
-        hours = counts.join(stored, HOUR, "left").where(~F.col("n").eqNullSafe(F.col("stored"))).select(*HOUR)
-    due = plays.sparkSession.createDataFrame(hours.collect(), hours.schema)  # One row per hour.
-    if not due.isEmpty():
-        stats = build(plays.join(F.broadcast(due), HOUR, "left_semi"))
-        write_partitions(stats, path, HOUR, many=True)
+    spark, plays = plays.sparkSession, plays.dropna(subset=HOUR)
+    if session.exists(spark, path):
+        stored = _stored(spark, path, schema).groupBy(*HOUR).agg(F.sum("views").alias("stored"))
+        if complete:
+            held = spark.createDataFrame(stored.collect(), stored.schema)  # One row per hour.
+            plays = plays.join(F.broadcast(held), HOUR, "left_anti")
+        else:
+            counts = plays.groupBy(*HOUR).agg(F.count(F.lit(1)).alias("n"))
+            hours = counts.join(stored, HOUR, "left").where(~F.col("n").eqNullSafe(F.col("stored"))).select(*HOUR)
+            due = spark.createDataFrame(hours.collect(), hours.schema)  # One row per hour.
+            if due.isEmpty():
+                return
+            plays = plays.join(F.broadcast(due), HOUR, "left_semi")
+    write_partitions(build(plays), path, HOUR, many=True)
 
 
 def roll_up_sources(spark: SparkSession, root: str, mart: str, name: str, build, schema: str) -> DataFrame:
@@ -88,7 +93,8 @@ def refresh_daily_views(spark: SparkSession, stats: DataFrame, episodes: DataFra
     want = stats.groupBy(F.col("date").alias("viewdate")).agg(*measures)
     differ = want.subtract(have.select(want.columns)).select("viewdate")
     known = rejects.join(episodes.select(F.col("id").alias("episode")), "episode", "left_semi").select("viewdate")
-    dates = differ.union(known).distinct()
+    # Without a stored fact every date is new, and no totals are needed to tell.
+    dates = differ.union(known).distinct() if session.exists(spark, fact_path) else want.select("viewdate")
     changed = spark.createDataFrame(dates.collect(), dates.schema)  # One row per day.
     if not changed.isEmpty():
         per_day = (

@@ -58,6 +58,30 @@ def test_late_plays_change_their_own_dates_alone(spark, scratch):
     assert spark.read.parquet(f"{scratch}/rejects/daily_views").count() == 0
 
 
+def test_plays_are_checked_once_and_stored_hours_stay(spark, scratch):
+    checked = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def check(viewer):
+        checked.add(1)
+        return viewer > 0
+
+    def plays(hours):
+        rows = spark.range(1, 41).select(
+            F.lit(7).cast("long").alias("episode_id"), F.lit("2026-03-02").cast("date").alias("view_date"), F.lit("NA").alias("country"),
+            F.lit("0.50").cast("decimal(8,2)").alias("view_hours"), F.col("id").alias("viewer_id"),
+            F.lit("2026-03-02").cast("date").alias("dt"), (F.col("id") % hours).cast("int").alias("hour"),
+        )
+        return rows.where(check("viewer_id"))
+
+    upkeep.roll_up_hours(plays(2), f"{scratch}/stats", complete=True)
+    assert checked.value == 40
+    before = _files(f"{scratch}/stats")
+    upkeep.roll_up_hours(plays(4), f"{scratch}/stats", complete=True)
+    assert before.items() <= _files(f"{scratch}/stats").items()
+    assert {(r.hour, r.views) for r in spark.read.parquet(f"{scratch}/stats").collect()} == {(0, 20), (1, 20), (2, 10), (3, 10)}
+
+
 def test_loading_all_days_again_adds_nothing(spark, scratch):
     root = data_dir("sf0.001")
     first = {r.mart_table: r for r in jobs.load_all_days_job(spark, root, scratch).collect()}
