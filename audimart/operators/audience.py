weekly_audience_job deals weekly viewing by viewer only once

Symptom: weekly_audience_job shuffled the same weekly viewing again for viewer profiles and for the show-viewers fact.
Evidence: over 6.06 million plays it wrote 561 MB of shuffle data; two of its shuffles moved rows that an earlier one had just grouped by viewer, week and show.
Fix: weekly sums are dealt by viewer and week, which is how profiles and the fact group them, so both use them where they are. Sums per country still come first, so a very busy viewer sends few rows.
Effect: at 1 GB of input CPU 1200 -> 866 s, shuffle 5.30 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 2.61 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 604 -> 503 MB; at 6 GB of input CPU 5031 -> 3693 s, shuffle 31.33 -> 18.23 GB, spill 0.00 -> 0.00 GB, read 18.55 -> 15.55 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 505 -> 505 MB; with hot keys, at 1 GB of input CPU 1055 -> 866 s, shuffle 4.64 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 2.76 -> 2.34 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 604 -> 537 MB.

@@ -25,7 +25,9 @@ def weekly_sums(viewing: DataFrame) -> DataFrame:
     """:func:`weekly_detail` from rows that already sum up some plays, as ``views`` and ``view_time``.
 
     Rows are first summed per country too: the greatest text of a group needs
-    sorted rows, and this way only the few sums are sorted, not the plays.
+    sorted rows, and this way only the few sums are sorted, not the plays. The
+    sums are then dealt by viewer and week, as profiles and the show-viewers
+    fact need them, so that neither has to shuffle them again.
     """
     measures = [F.sum("views").cast("long").alias("views"), F.sum("view_time").cast(HOURS_SUM).alias("view_time")]
     per_country = (
@@ -33,7 +35,8 @@ def weekly_sums(viewing: DataFrame) -> DataFrame:
         .groupBy(week_start("view_date").alias("week_start"), "viewer_id", "show_id", "country")
         .agg(*measures)
     )
-    return per_country.groupBy("week_start", "viewer_id", "show_id").agg(*measures, F.max("country").alias("country"))
+    by_viewer = per_country.repartition("week_start", "viewer_id")
+    return by_viewer.groupBy("week_start", "viewer_id", "show_id").agg(*measures, F.max("country").alias("country"))
 
 
 def user_show_weekly(detail: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from audimart import schemas
-from audimart.operators import insights, plays
+from audimart.operators import audience, insights, plays
 from audimart.plans import jobs, reports
 from audimart.sources.tables import Tables
 from tests.conftest import data_dir
@@ -63,3 +63,23 @@ def test_groups_of_a_row_or_two_are_not_aggregated_where_they_are_read(spark):
         steps = _plan(report).splitlines()
         first = max(k for k, line in enumerate(steps) if "HashAggregate" in line)
         assert any("Exchange" in line for line in steps[first:])
+
+
+def test_weekly_viewing_is_dealt_by_viewer_once_for_profiles_and_audience(spark):
+    watched = spark.createDataFrame([], "view_date date, viewer_id long, show_id long, country string, view_hours decimal(8,2)")
+    detail = audience.weekly_detail(watched)
+    shows = spark.createDataFrame([], "id long, language string")
+    by_country, by_viewer = 1, 1
+    assert _plan(audience.viewer_profiles(detail, shows)).count("Exchange hashpartitioning") == by_country + by_viewer
+    # The fact is summed up by show after that.
+    assert _plan(audience.show_viewers(detail, shows)).count("Exchange hashpartitioning") == by_country + by_viewer + 1
+
+
+def test_weekly_sums_keep_null_texts_and_repeated_rows(spark):
+    # Made-up viewing: a viewer without an id, a play without a country and one that comes twice.
+    rows = spark.sql(
+        "select date'2026-03-03' view_date, viewer_id, show_id, country, 1.50BD view_hours from values"
+        " (7L, 1L, 'NL'), (7L, 1L, 'NL'), (7L, 1L, 'US'), (7L, 2L, null), (null, 1L, null), (null, 1L, 'BE'), (7L, null, 'NL') t(viewer_id, show_id, country)"
+    )
+    got = {(r.viewer_id, r.show_id, r.views, str(r.view_time), r.country) for r in audience.weekly_detail(rows).collect()}
+    assert got == {(7, 1, 3, "4.50", "US"), (7, 2, 1, "1.50", None), (None, 1, 2, "3.00", "BE")}
