@@ -11,6 +11,7 @@ there is nothing new.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -151,6 +152,34 @@ def _per_show(viewing: DataFrame, period: str) -> DataFrame:
     return viewing.groupBy(period, "show_id").agg(F.sum("views").alias("views"), F.sum("view_time").cast(HOURS_SUM).alias("view_time"))
 
 
+def _refresh_changed(viewing: DataFrame, period: str, noted: str, totals, sum_up, write) -> None:
+    """Sum up the periods of ``viewing`` that differ from the states noted at ``noted``, and ``write`` them.
+
+    ``totals`` gives a period's rows per show, the same from viewing as from
+    what ``sum_up`` makes of it. So if no states are noted yet, every period is
+    due, and viewing is read only once. Viewing without a period or a show is
+    left out.
+    """
+    changed, viewing = None, viewing.dropna(subset=[period, "show_id"])
+    if session.exists(viewing.sparkSession, noted):
+        states = _states(totals(viewing), period)
+        changed = _outdated(states, noted)
+        if changed.isEmpty():
+            return
+        viewing = viewing.join(F.broadcast(changed), period, "left_semi")
+    # Kept on the executors' disks: several tables come from these sums, and tasks keep their memory.
+    sums = sum_up(viewing).persist(StorageLevel.DISK_ONLY)
+    try:
+        if changed is None:
+            states = _states(totals(sums), period)
+            changed = states.select(period)
+        if not changed.isEmpty():
+            write(sums, changed)
+            states.coalesce(1).write.mode("overwrite").parquet(noted)  # Last: an unfinished run is repeated.
+    finally:
+        sums.unpersist()
+
+
 def refresh_audiences(viewing: DataFrame, mart: str) -> DataFrame:
     """Bring the stored audiences of shows by view date in line with ``viewing``; returns them all.
 
@@ -183,19 +212,19 @@ def refresh_weekly_audience(viewing: DataFrame, shows: DataFrame, mart: str) ->
     changed its language: either can change the rows of every show that the
     same viewers watched.
     """
-    spark, noted = viewing.sparkSession, f"{mart}/week_states"
-    viewing = viewing.withColumn("week_start", week_start("view_date"))
     languages = shows.select(F.col("id").alias("show_id"), F.coalesce("language", F.lit("")).alias("language"))
-    states = _states(join_dimension(_per_show(viewing, "week_start"), languages, "show_id", "left"), "week_start")
-    changed = _outdated(states, noted)
-    if not changed.isEmpty():
-        due = viewing.join(F.broadcast(changed), "week_start", "left_semi").drop("week_start")
-        detail = session.materialize(audience.weekly_sums(due), "changed-weeks")
+
+    def totals(rows: DataFrame) -> DataFrame:
+        return join_dimension(_per_show(rows, "week_start"), languages, "show_id", "left")
+
+    def write(detail: DataFrame, changed: DataFrame) -> None:
         replace_covered(audience.user_show_weekly(detail), changed, f"{mart}/user_show_weekly", ["week_start"])
         replace_covered(audience.viewer_profiles(detail, shows), changed, f"{mart}/viewer_profiles", ["week_start"])
         replace_covered(audience.show_viewers(detail, shows), changed, f"{mart}/show_viewers", ["week_start"])
-        states.coalesce(1).write.mode("overwrite").parquet(noted)  # Last: an unfinished run is repeated.
-    return _stored(spark, f"{mart}/show_viewers", SHOW_VIEWERS).select("week_start", "show_id", "country", *SHOW_MEASURES)
+
+    viewing = viewing.withColumn("week_start", week_start("view_date"))
+    _refresh_changed(viewing, "week_start", f"{mart}/week_states", totals, audience.weekly_sums, write)
+    return _stored(viewing.sparkSession, f"{mart}/show_viewers", SHOW_VIEWERS).select("week_start", "show_id", "country", *SHOW_MEASURES)
 
 
 def refresh_weekly_audience_job(spark: SparkSession, root: str, mart: str) -> DataFrame:

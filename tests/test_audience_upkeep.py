@@ -100,3 +100,36 @@ def test_only_weeks_with_changes_are_written(spark, scratch):
     got = upkeep.refresh_weekly_audience(rows.union(late), named, scratch).collect()
     assert sorted((str(r.week_start), r.vcml) for r in got) == [("2026-03-02", 1), ("2026-03-02", 1), ("2026-03-09", 0)]
     assert _files(f"{scratch}/show_viewers/week_start=2026-03-09") == second_week
+
+
+def _counted(spark, rows):
+    """``rows``, and a count of how many of them have been read."""
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def count(views):
+        read.add(1)
+        return True
+
+    return rows.where(count("views")), read
+
+
+def _odd_viewing(spark):
+    # Made-up viewing: a row that comes twice, and rows without a viewer, show, country or date.
+    return spark.sql(
+        "select date(day) view_date, viewer_id, show_id, country, 1L views, 1.50BD view_time from values"
+        " ('2026-03-03', 7L, 1L, 'NL'), ('2026-03-03', 7L, 1L, 'NL'), ('2026-03-04', 7L, 2L, null), ('2026-03-04', null, 1L, 'US'),"
+        " ('2026-03-10', 7L, null, 'NL'), ('2026-03-17', null, 1L, 'NL'), (null, 7L, 1L, 'NL') t(day, viewer_id, show_id, country)"
+    )
+
+
+def test_first_weeks_are_built_in_one_pass_over_viewing(spark, scratch):
+    shows = spark.createDataFrame([(1, "English"), (2, None)], "id long, language string")
+    rows, read = _counted(spark, _odd_viewing(spark).repartition(2))
+    got = upkeep.refresh_weekly_audience(rows, shows, scratch).collect()
+    assert read.value == 5  # Those with a date and a show.
+    assert {(str(r.week_start), r.show_id, r.country, r.viewer_count) for r in got} == {
+        ("2026-03-02", 1, "NL", 1), ("2026-03-02", 1, "US", 1), ("2026-03-02", 2, "NL", 1), ("2026-03-16", 1, "NL", 1)
+    }
+    before = _files(scratch)
+    assert upkeep.refresh_weekly_audience(rows, shows, scratch).count() == len(got) and _files(scratch) == before
