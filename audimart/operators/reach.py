@@ -41,15 +41,18 @@ def period_reach(audiences: DataFrame) -> DataFrame:
     )
 
 
-def rolling_reach(audiences: DataFrame, days: tuple[int, ...] = (1, 7, 28)) -> DataFrame:
+def rolling_reach(audiences: DataFrame, days: tuple[int, ...] = (1, 7, 28), last: int | None = None) -> DataFrame:
     """Per show and date, distinct viewers of the last ``days`` days, that date included.
 
     There is a row for every date up to the last one of ``audiences`` whose
     longest period holds any viewer. Periods overlap, yet no viewer is copied
     into every date they count for: only the dates on which viewers enter and
     leave a period are found, and a running total per show gives the rest.
+    Where the ``last`` date is known, give it as days since 1970-01-01: it is
+    looked up otherwise.
     """
-    last = audiences.agg(F.unix_date(F.max("view_date"))).first()[0]  # One number.
+    if last is None:
+        last = audiences.agg(F.unix_date(F.max("view_date"))).first()[0]  # One number.
     block = Window.partitionBy("show_id", "block").orderBy("day")
     seen = F.col("viewers")
 

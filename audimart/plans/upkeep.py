@@ -186,19 +186,24 @@ def refresh_audiences(viewing: DataFrame, mart: str) -> DataFrame:
     Only dates with new plays are written. :func:`audimart.operators.reach.period_reach`
     gives the exact reach of any selection of dates.
     """
-    path, noted = f"{mart}/audiences", f"{mart}/audience_states"
-    states = _states(_per_show(viewing, "view_date"), "view_date")
-    changed = _outdated(states, noted)
-    if not changed.isEmpty():
-        audiences = reach.daily_audiences(viewing.join(F.broadcast(changed), "view_date", "left_semi"))
-        replace_covered(session.materialize(audiences, "changed-audiences"), changed, path, ["view_date"])
-        states.coalesce(1).write.mode("overwrite").parquet(noted)  # Last: an unfinished run is repeated.
+    path, viewing = f"{mart}/audiences", viewing.dropna(subset=["viewer_id"])
+
+    def totals(rows: DataFrame) -> DataFrame:
+        return _per_show(rows, "view_date")
+
+    def write(audiences: DataFrame, changed: DataFrame) -> None:
+        replace_covered(audiences, changed, path, ["view_date"])
+
+    _refresh_changed(viewing, "view_date", f"{mart}/audience_states", totals, reach.daily_audiences, write)
     return _stored(viewing.sparkSession, path, AUDIENCES)
 
 
 def refresh_show_reach_job(spark: SparkSession, root: str, mart: str) -> DataFrame:
     """Land the play stream, update the audiences of the dates it changed; returns each show's reach of 1, 7 and 28 days."""
-    return reach.rolling_reach(refresh_audiences(_viewing(spark, root, mart), mart))
+    audiences = refresh_audiences(_viewing(spark, root, mart), mart)
+    # States are noted for each stored date, so the last one is found without going over the audiences.
+    last = _stored(spark, f"{mart}/audience_states", "view_date date").agg(F.unix_date(F.max("view_date"))).first()[0]
+    return reach.rolling_reach(audiences, last=last)
 
 
 def refresh_show_reach_query(spark: SparkSession, root: str) -> DataFrame:

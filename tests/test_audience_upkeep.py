@@ -133,3 +133,14 @@ def test_first_weeks_are_built_in_one_pass_over_viewing(spark, scratch):
     }
     before = _files(scratch)
     assert upkeep.refresh_weekly_audience(rows, shows, scratch).count() == len(got) and _files(scratch) == before
+
+
+def test_first_audiences_are_built_in_one_pass_over_viewing(spark, scratch):
+    rows, read = _counted(spark, _odd_viewing(spark).repartition(2))
+    got = upkeep.refresh_audiences(rows, scratch).collect()
+    assert read.value == 3  # Those with a date, a show and a viewer.
+    assert {(str(r.view_date), r.show_id, r.block, r.viewers, r.views) for r in got} == {
+        ("2026-03-03", 1, 0, 1 << 7, 2), ("2026-03-04", 2, 0, 1 << 7, 1)
+    }
+    before = _files(scratch)
+    assert upkeep.refresh_audiences(rows, scratch).count() == len(got) and _files(scratch) == before
